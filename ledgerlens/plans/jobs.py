@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS
-from ledgerlens.operators import activity, cohorts, customers, funnel, quality, reports
+from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, quality, reports, spending
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
 
 
@@ -203,8 +203,81 @@ def activity_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.activity_before_signup(m.stg_users, m.stg_app_events, m.stg_transactions, m.stg_cards)
 
 
-# Activity metrics ------------------------------------------------------------
+# Engagement ------------------------------------------------------------------
 
 
-def active_days_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.active_days(_models(spark, data_dir).int_user_activity)
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.daily_active_users(_models(spark, data_dir).int_user_activity)
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.monthly_active_users(_models(spark, data_dir).int_user_activity)
+
+
+def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.approx_monthly_active_users(_models(spark, data_dir).int_user_activity)
+
+
+def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.rolling_7day_active_users(_models(spark, data_dir).int_user_activity)
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.growth_accounting(_models(spark, data_dir).int_user_activity)
+
+
+def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.activity_streaks(_models(spark, data_dir).int_user_activity)
+
+
+def support_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return engagement.support_contact_rate(m.stg_users, m.stg_app_events, m.int_user_activity)
+
+
+def platform_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return engagement.platform_mismatch(m.stg_users, m.stg_app_events)
+
+
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.app_sessions(_models(spark, data_dir).stg_app_events)
+
+
+# Spending --------------------------------------------------------------------
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.amount_histogram(_models(spark, data_dir).stg_transactions)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.approx_amount_quantiles(_models(spark, data_dir).stg_transactions)
+
+
+def transaction_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.transaction_status_mix(_models(spark, data_dir).stg_transactions)
+
+
+def currency_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.currency_volume(_models(spark, data_dir).stg_transactions)
+
+
+def merchant_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.merchant_category_volume(_models(spark, data_dir).stg_transactions)
+
+
+def user_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.user_monthly_spend(_models(spark, data_dir).stg_transactions)
+
+
+def inter_transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.inter_transaction_gaps(_models(spark, data_dir).stg_transactions)
+
+
+def pareto_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.pareto_volume_share(_models(spark, data_dir).stg_transactions)
+
+
+def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.volume_rollup(_models(spark, data_dir).fct_transactions)

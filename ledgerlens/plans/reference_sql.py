@@ -11,7 +11,7 @@ only strings them together.
 
 from __future__ import annotations
 
-from ledgerlens.operators import activity, cohorts, customers, funnel, quality, reports, staging
+from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, quality, reports, spending, staging
 from ledgerlens.plans.models import DEFAULT_AS_OF
 
 
@@ -37,6 +37,9 @@ def _over_models(body: str, *extra_ctes: str, as_of=DEFAULT_AS_OF) -> str:
     ctes = model_ctes(as_of)
     if extra_ctes:
         ctes = ctes.rstrip() + ",\n" + ",\n".join(c.strip().rstrip(",") for c in extra_ctes) + "\n"
+    body = body.strip()
+    if body[:4].upper() == "WITH":
+        return ctes.rstrip() + ",\n" + body[4:]
     return ctes + body
 
 
@@ -88,4 +91,20 @@ def reference_statements(as_of=DEFAULT_AS_OF) -> dict[str, str]:
         "conflicting_user_rows": quality.CONFLICTING_USER_ROWS_SQL,
         "activity_before_signup": m(quality.ACTIVITY_BEFORE_SIGNUP_SQL),
         "validate_and_quarantine_raw": quality.REJECTED_RAW_ROWS_SQL,
+        "daily_active_users": m(engagement.DAILY_ACTIVE_USERS_SQL),
+        "monthly_active_users": m(engagement.MONTHLY_ACTIVE_USERS_SQL),
+        "rolling_7day_active_users": m(engagement.ROLLING_ACTIVE_USERS_SQL),
+        "growth_accounting": m(engagement.GROWTH_ACCOUNTING_SQL),
+        "activity_streaks": m(engagement.ACTIVITY_STREAKS_SQL),
+        "support_contact_rate": m(engagement.SUPPORT_CONTACT_RATE_SQL),
+        "platform_mismatch": m(engagement.PLATFORM_MISMATCH_SQL),
+        "app_sessions": m(engagement.APP_SESSIONS_SQL),
+        "amount_histogram": m(spending.AMOUNT_HISTOGRAM_SQL),
+        "transaction_status_mix": m(spending.TRANSACTION_STATUS_MIX_SQL),
+        "currency_volume": m(spending.CURRENCY_VOLUME_SQL),
+        "merchant_category_volume": m(spending.MERCHANT_CATEGORY_VOLUME_SQL),
+        "user_monthly_spend": m(spending.USER_MONTHLY_SPEND_SQL),
+        "inter_transaction_gaps": m(spending.INTER_TRANSACTION_GAPS_SQL),
+        "pareto_volume_share": m(spending.PARETO_VOLUME_SHARE_SQL),
+        "volume_rollup": m(spending.VOLUME_ROLLUP_SQL),
     }
