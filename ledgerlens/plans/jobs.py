@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS
 from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, quality, reports, spending
+from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
+from ledgerlens.sources.raw import load_raw_tables_from
+from ledgerlens.sources.storage import new_run_folder
 
 
 def _models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> BankModels:
@@ -281,3 +284,42 @@ def pareto_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.volume_rollup(_models(spark, data_dir).fct_transactions)
+
+
+# Stored tables ----------------------------------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.load_raw_tables(wh, load_raw_tables_from(spark, data_dir))
+
+
+def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.build_marts(wh, load_raw_tables_from(spark, data_dir), as_of)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fail_on_check_failure=False) -> DataFrame:
+    """The nightly batch over the exports in ``data_dir``.
+
+    The exports are dirty by nature, so by default failed assertions are
+    stored with the verdicts rather than raised; pass
+    ``fail_on_check_failure=True`` to make the run fail on them.
+    """
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.refresh_marts(wh, load_raw_tables_from(spark, data_dir), as_of, fail_on_check_failure)
+
+
+def export_marts_csv(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    marts = {name: df for name, (_, df) in _models(spark, data_dir, as_of).marts().items()}
+    return warehouse.export_marts_csv(marts, target or new_run_folder(spark, "csv-export"))
+
+
+def merge_new_transactions(spark: SparkSession, data_dir: str, cutoff="2024-07-01 00:00:00") -> DataFrame:
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.merge_new_transactions(wh, load_raw_tables_from(spark, data_dir), cutoff)
+
+
+def validate_and_quarantine_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.validate_and_quarantine_raw(wh, load_raw_tables_from(spark, data_dir))
