@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS
-from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, quality, reports, spending
+from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, models, quality, reports, spending
 from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
 from ledgerlens.sources.raw import load_raw_tables_from
@@ -323,3 +323,39 @@ def merge_new_transactions(spark: SparkSession, data_dir: str, cutoff="2024-07-0
 def validate_and_quarantine_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse.Warehouse.on_shared_storage(spark)
     return warehouse.validate_and_quarantine_raw(wh, load_raw_tables_from(spark, data_dir))
+
+
+# Models ------------------------------------------------------------------------
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str, cutoff="2024-09-01", horizon_end="2024-10-30") -> DataFrame:
+    """Train on non-holdout users, store the model and its holdout AUC, return every user's score."""
+    m = _models(spark, data_dir)
+    training = models.churn_training_set(m.stg_users, m.stg_cards, m.int_user_activity, cutoff, horizon_end)
+    fitted = models.fit_churn_model(training)
+    folder = new_run_folder(spark, "churn-model")
+    fitted.write().save(f"{folder}/model")
+    scores = models.score_churn(fitted, training)
+    auc = models.holdout_auc(scores)
+    spark.createDataFrame([(str(cutoff), float(auc))], "cutoff string, holdout_auc double").write.parquet(
+        f"{folder}/metrics"
+    )
+    return scores
+
+
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return models.transaction_anomaly_scores(m.stg_transactions, m.stg_users)
+
+
+def user_behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    m = _models(spark, data_dir)
+    features = models.user_behaviour_features(m.dim_users, m.int_user_activity)
+    fitted = models.fit_user_clusters(features, k=k)
+    fitted.write().save(f"{new_run_folder(spark, 'cluster-model')}/model")
+    return models.assign_clusters(fitted, features)
+
+
+def ltv_forecast(spark: SparkSession, data_dir: str, score_date="2024-10-02", horizon_days: int = 90) -> DataFrame:
+    m = _models(spark, data_dir)
+    return models.ltv_forecast(m.stg_users, m.stg_transactions, m.int_user_activity, score_date, horizon_days)
