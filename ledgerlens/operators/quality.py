@@ -10,7 +10,7 @@ activity dated before signup, quarantine of rejected rows) live here too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,23 +160,30 @@ def run_quality_checks(relations: dict[str, DataFrame]) -> DataFrame:
 
     failures counts NULL rows for not_null, duplicated values for unique,
     distinct offending values for accepted_values and orphan rows for
-    relationships.  All assertions are evaluated even when some fail.
+    relationships.  All assertions are evaluated even when some fail: each
+    is a global aggregate over its offending rows (one row even when there
+    are none), and the not-null counts of a relation share one aggregation.
     """
-    unique = unique_violations(relations).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-    unique_all = _with_zero_rows(unique, UNIQUE_KEYS, "unique", relations)
-    not_null = null_counts(relations).select(
-        "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
-    )
-    accepted = accepted_value_violations(relations).groupBy("model", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
-    )
-    accepted_all = _with_zero_rows(accepted, [(m, c) for m, c, _ in ACCEPTED_VALUES], "accepted_values", relations)
-    orphans = relationship_violations(relations).groupBy("model", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
+
+    def verdict(model: str, column: str, check: str, offending: DataFrame) -> DataFrame:
+        return offending.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
+        )
+
+    parts = [verdict(m, c, "unique", check_unique(relations[m], c)) for m, c in UNIQUE_KEYS]
+    parts.append(
+        null_counts(relations).select(
+            "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
+        )
     )
-    orphans_all = _with_zero_rows(orphans, [(c, col) for c, col, _, _ in RELATIONSHIPS], "relationships", relations)
-    verdicts = _union([unique_all, not_null, accepted_all, orphans_all])
-    return verdicts.select(
+    parts += [
+        verdict(m, c, "accepted_values", check_accepted_values(relations[m], c, values)) for m, c, values in ACCEPTED_VALUES
+    ]
+    parts += [
+        verdict(child, column, "relationships", check_relationship(relations[child], column, relations[parent], key))
+        for child, column, parent, key in RELATIONSHIPS
+    ]
+    return _union(parts).select(
         "model",
         "column_name",
         "check_name",
@@ -193,18 +200,6 @@ def assert_checks_pass(verdicts: DataFrame) -> None:
         raise QualityCheckFailed(f"{len(failed)} data-quality assertions failed: {names}")
 
 
-def _with_zero_rows(found: DataFrame, pairs: Iterable[tuple[str, str]], check_name: str, relations) -> DataFrame:
-    """Every declared (model, column) with its failure count, 0 where nothing was found."""
-    spark = next(iter(relations.values())).sparkSession
-    declared = spark.createDataFrame(list(pairs), "model string, column_name string")
-    return declared.join(found, ["model", "column_name"], "left").select(
-        "model",
-        "column_name",
-        F.lit(check_name).alias("check_name"),
-        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
-    )
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:

@@ -180,6 +180,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Codes such as 'completed ' keep their stray spaces, as in the marts.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
