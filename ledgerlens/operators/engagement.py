@@ -226,10 +226,14 @@ def app_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     piece's session and which session start to carry in.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    # One exchange by (user, day) serves both the removal of identical rows
+    # (all columns include user and day) and the ordering inside each piece.
     events = (
         staged_events.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .withColumn("piece", F.col("created_at").cast("date"))
+        .repartition("user_id", "piece")
         .distinct()
-        .select("user_id", "created_at", "event_type", F.col("created_at").cast("date").alias("piece"))
+        .select("user_id", "created_at", "event_type", "piece")
     )
     in_piece = Window.partitionBy("user_id", "piece").orderBy("created_at")
     local = events.withColumn("prev_at", F.lag("created_at").over(in_piece))

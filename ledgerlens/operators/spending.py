@@ -115,8 +115,10 @@ def inter_transaction_gaps(staged_transactions: DataFrame) -> DataFrame:
     rows = (
         completed(staged_transactions)
         .filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .withColumn("piece", F.col("created_at").cast("date"))
+        .repartition("user_id", "piece")
         .distinct()
-        .select("user_id", "created_at", F.col("created_at").cast("date").alias("piece"))
+        .select("user_id", "created_at", "piece")
         .withColumn("t", F.unix_micros(F.col("created_at").cast("timestamp")) / F.lit(1_000_000.0))
     )
     in_piece = Window.partitionBy("user_id", "piece").orderBy("t")
