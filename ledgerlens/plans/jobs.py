@@ -15,7 +15,7 @@ from ledgerlens.operators import activity, cohorts, customers, engagement, funne
 from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
 from ledgerlens.sources.raw import load_raw_tables_from
-from ledgerlens.sources.storage import new_run_folder
+from ledgerlens.sources.storage import new_run_folder, shared_root
 
 
 def _models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> BankModels:
@@ -328,10 +328,23 @@ def validate_and_quarantine_raw(spark: SparkSession, data_dir: str) -> DataFrame
 # Models ------------------------------------------------------------------------
 
 
+def _reliable(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Model fitting passes over its input many times; cutting the lineage here
+    means a lost executor costs a re-read of the written rows, not a rebuild
+    of the features from the raw tables.
+    """
+    shared_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def churn_propensity_model(spark: SparkSession, data_dir: str, cutoff="2024-09-01", horizon_end="2024-10-30") -> DataFrame:
     """Train on non-holdout users, store the model and its holdout AUC, return every user's score."""
     m = _models(spark, data_dir)
-    training = models.churn_training_set(m.stg_users, m.stg_cards, m.int_user_activity, cutoff, horizon_end)
+    training = _reliable(
+        spark, models.churn_training_set(m.stg_users, m.stg_cards, m.int_user_activity, cutoff, horizon_end)
+    )
     fitted = models.fit_churn_model(training)
     folder = new_run_folder(spark, "churn-model")
     fitted.write().save(f"{folder}/model")
@@ -350,7 +363,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     m = _models(spark, data_dir)
-    features = models.user_behaviour_features(m.dim_users, m.int_user_activity)
+    features = _reliable(spark, models.user_behaviour_features(m.dim_users, m.int_user_activity))
     fitted = models.fit_user_clusters(features, k=k)
     fitted.write().save(f"{new_run_folder(spark, 'cluster-model')}/model")
     return models.assign_clusters(fitted, features)
