@@ -272,6 +272,30 @@ def app_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def weekly_active_users(activity: DataFrame) -> DataFrame:
+    """Per week (Monday first): active users, users also active the week before, and their share.
+
+    Each user's distinct active weeks (about a hundred at most) are ordered
+    to find the previous active week; last week's total comes from joining
+    the weekly counts to themselves shifted by seven days.
+    """
+    weeks = active_days(activity).select("user_id", F.date_trunc("week", "activity_date").cast("date").alias("week")).distinct()
+    per_user = Window.partitionBy("user_id").orderBy("week")
+    marked = weeks.withColumn("prev_week", F.lag("week").over(per_user))
+    counts = marked.groupBy("week").agg(
+        F.count(F.lit(1)).cast("long").alias("active_users"),
+        F.count_if(F.col("prev_week") == F.date_sub("week", 7)).cast("long").alias("retained_users"),
+    )
+    previous = counts.select(F.date_add("week", 7).alias("week"), F.col("active_users").alias("prev_active"))
+    joined = counts.join(previous, "week", "left")
+    return joined.select(
+        "week",
+        "active_users",
+        "retained_users",
+        percent("retained_users", "prev_active").alias("retained_share"),
+    )
+
+
 # Reference SQL (DuckDB) over the staged relations and int_user_activity.
 KNOWN_ACTIVITY_SQL = "SELECT * FROM int_user_activity WHERE user_id IS NOT NULL AND activity_date IS NOT NULL"
 
@@ -365,3 +389,12 @@ SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end
        count(DISTINCT event_type) AS n_event_types
 FROM s GROUP BY user_id, sid
 """
+
+WEEKLY_ACTIVE_USERS_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', activity_date) AS DATE) AS week FROM ({KNOWN_ACTIVITY_SQL})),
+c AS (SELECT week, count(*) AS active_users FROM w GROUP BY 1),
+r AS (SELECT a.week, count(*) AS retained_users FROM w a JOIN w b ON a.user_id = b.user_id AND b.week = a.week - 7 GROUP BY 1)
+SELECT c.week, c.active_users, coalesce(r.retained_users, 0) AS retained_users,
+       round(100.0 * coalesce(r.retained_users, 0) / p.active_users, 2) AS retained_share
+FROM c LEFT JOIN r ON c.week = r.week LEFT JOIN c p ON p.week = c.week - 7
+"""

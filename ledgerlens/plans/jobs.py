@@ -233,6 +233,14 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.activity_streaks(_models(spark, data_dir).int_user_activity)
 
 
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.weekly_active_users(_models(spark, data_dir).int_user_activity)
+
+
+def kyc_conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.kyc_conversion_by_country(_models(spark, data_dir).stg_users)
+
+
 def support_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return engagement.support_contact_rate(m.stg_users, m.stg_app_events, m.int_user_activity)

@@ -107,4 +107,6 @@ def reference_statements(as_of=DEFAULT_AS_OF) -> dict[str, str]:
         "inter_transaction_gaps": m(spending.INTER_TRANSACTION_GAPS_SQL),
         "pareto_volume_share": m(spending.PARETO_VOLUME_SHARE_SQL),
         "volume_rollup": m(spending.VOLUME_ROLLUP_SQL),
+        "weekly_active_users": m(engagement.WEEKLY_ACTIVE_USERS_SQL),
+        "kyc_conversion_by_country": m("SELECT * FROM kyc_conversion_by_country", funnel.KYC_CONVERSION_SQL),
     }
