@@ -6,7 +6,7 @@ import os
 
 import pytest
 from comparison import assert_same_rows
-from conftest import data_root
+from datadirs import data_root
 
 from ledgerlens.plans import jobs
 from ledgerlens.plans.reference_sql import reference_statements
