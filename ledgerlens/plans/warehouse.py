@@ -286,3 +286,31 @@ def validate_and_quarantine_raw(warehouse: Warehouse, raw: RawTables) -> DataFra
     )
     warehouse.store(summary, QUALITY_NAMESPACE, "quarantine_counts")
     return rejected
+
+
+# Report queries --------------------------------------------------------------
+
+
+class ReportQueries:
+    """Parameterised SQL over the stored marts, with results kept for repeated page views.
+
+    Parameters are bound by name (``:plans``-style markers with ``args``), never
+    pasted into the SQL text.  A result is computed once per (statement,
+    arguments), persisted, and served from there until ``clear`` is called, for
+    example after the nightly refresh replaced the marts.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._results: dict[tuple, DataFrame] = {}
+
+    def run(self, sql: str, **args) -> DataFrame:
+        key = (sql, tuple(sorted((k, repr(v)) for k, v in args.items())))
+        if key not in self._results:
+            self._results[key] = self.spark.sql(sql, args=args or None).persist()
+        return self._results[key]
+
+    def clear(self) -> None:
+        for df in self._results.values():
+            df.unpersist()
+        self._results.clear()

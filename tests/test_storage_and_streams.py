@@ -147,3 +147,22 @@ def test_late_event_report_accounts_for_every_event(spark, small_dir, root):
     assert totals[0] == staged.count()
     closed = report.filter(F.col("status") == "closed").agg(F.sum("n_events"), F.sum("n_counted"), F.sum("n_dropped_late")).first()
     assert closed[0] == closed[1] + closed[2]
+
+
+def test_report_queries_bind_parameters_and_reuse_results(spark, small_dir, root):
+    wh = warehouse.Warehouse(spark, f"{root}/wh-reports")
+    warehouse.build_marts(wh, load_raw_tables_from(spark, small_dir)).collect()
+    queries = warehouse.ReportQueries(spark)
+    sql = (
+        "SELECT count(*) AS total_users FROM product.dim_users "
+        "WHERE array_contains(:plans, plan_type) AND array_contains(:countries, country)"
+    )
+    plans, countries = ["free", "smart", "metal"], ["de", "at", "es", "fr"]
+    first = queries.run(sql, plans=F.array(*map(F.lit, plans)), countries=F.array(*map(F.lit, countries)))
+    again = queries.run(sql, plans=F.array(*map(F.lit, plans)), countries=F.array(*map(F.lit, countries)))
+    assert first is again
+    expected = BankModels(load_raw_tables_from(spark, small_dir)).dim_users.filter(
+        F.col("plan_type").isin(plans) & F.col("country").isin(countries)
+    ).count()
+    assert first.first()["total_users"] == expected
+    queries.clear()
