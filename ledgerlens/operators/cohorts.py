@@ -166,10 +166,12 @@ def cohort_retention_curve(
 
 
 def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Cohort retention with HyperLogLog++ distinct counts, no per-user shuffle.
+    """Cohort retention with HyperLogLog++ distinct counts.
 
-    The cohort key set is exact; the counts are sketches merged map-side, so
-    a refresh needs a single aggregation over the probe rows.
+    The cohort key set is exact.  The counts are sketches merged map-side,
+    so the exact version's per-(cohort, user) aggregation level disappears:
+    one aggregation over the user and probe rows, whose state per cohort is
+    a fixed-size sketch however large the cohort.
     """
     days = RETENTION_DAYS
     users = verified_users(staged_users).select(*COHORT, "user_id", "signup_date")

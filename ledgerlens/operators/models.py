@@ -79,7 +79,8 @@ def churn_training_set(
 
     Eligible: verified, signed up at least ``min_tenure_days`` before the
     cutoff, and active at least once before it.  label = 1 when the user has
-    no activity from the cutoff through ``horizon_end``.
+    no activity from the cutoff through ``horizon_end``.  Features use only
+    activity and cards dated before the cutoff, plus the user's attributes.
     """
     c = as_date(cutoff)
     users = (
@@ -91,8 +92,10 @@ def churn_training_set(
             F.max(F.when(F.col("plan_type").isin("smart", "metal"), 1.0).otherwise(0.0)).alias("is_paying_plan"),
         )
     )
-    cards = staged_cards.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("double").alias("total_cards")
+    cards = (
+        staged_cards.filter(F.col("user_id").isNotNull() & (F.col("issued_date") < c))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).cast("double").alias("total_cards"))
     )
     later = (
         active_days(activity)
