@@ -3,8 +3,10 @@
 The jobs rely on adaptive execution for three things: coalescing small
 shuffle partitions, splitting the partitions of very busy users in joins,
 and choosing broadcast joins only after measuring the actual size of a side.
-``tune`` switches those on and sizes shuffles from the input volume, leaving
-alone anything the cluster configuration already sets explicitly.
+``tune`` switches those on, sizes shuffles from the input volume and keeps
+streaming state in RocksDB, leaving alone anything the cluster configuration
+already sets explicitly.  Apply it before a streaming query first starts: a
+checkpoint keeps the state store it was created with.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ def recommended_settings(total_cores: int, input_bytes: int | None = None) -> di
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
+        # Streaming state (per user-day activity keeps every key) lives in RocksDB on local disk,
+        # not on the JVM heap, and is checkpointed incrementally.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
