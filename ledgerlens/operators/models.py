@@ -120,14 +120,14 @@ def churn_training_set(
 
 def fit_churn_model(training: DataFrame) -> PipelineModel:
     """Standardised logistic regression on the non-holdout users."""
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     )
-    return pipeline.fit(training.filter(~F.col("is_holdout")))
+    return estimator.fit(training.filter(~F.col("is_holdout")))
 
 
 def score_churn(model: PipelineModel, training: DataFrame) -> DataFrame:
@@ -226,14 +226,14 @@ def user_behaviour_features(customers: DataFrame, activity: DataFrame) -> DataFr
 
 def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50) -> PipelineModel:
     """Standardise the features, then run k-means (Lloyd iterations until the centres settle)."""
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=1e-6),
         ]
     )
-    return pipeline.fit(features)
+    return estimator.fit(features)
 
 
 def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
