@@ -10,7 +10,9 @@ counts) are written by ``foreachBatch`` as versioned updates: every
 micro-batch appends the keys it changed, tagged with its batch id, into a
 folder of its own attempt.  Readers keep the latest version of each key, so a
 micro-batch replayed after a failure writes the same rows again and nothing
-is counted twice, and no file is ever deleted.
+is counted twice, and no file is ever deleted.  ``compact_versioned_updates``
+writes a snapshot of the latest versions so that readers skip the older
+folders.
 """
 
 from __future__ import annotations
@@ -33,25 +35,62 @@ def _read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: in
     return reader.parquet(folder)
 
 
+UPDATE_ATTEMPT_PREFIX = "run-"
+SNAPSHOT_ATTEMPT_PREFIX = "snapshot-"
+
+
 def _write_versioned_updates(out_dir: str):
     """A foreachBatch writer appending the batch's changed keys under batch id and attempt."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
+        attempt = f"{UPDATE_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
 
-def _latest_versions(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The last written version of every key (NULL-safe keys)."""
+def _live_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The update rows a reader needs: the newest snapshot, if any, and every batch after it.
+
+    The snapshot folder and the newer batches are picked by their folder
+    names (partition pruning), so older versions are not read again.
+    """
     updates = spark.read.parquet(out_dir)
+    is_snapshot = F.col("attempt").startswith(SNAPSHOT_ATTEMPT_PREFIX)
+    through = updates.filter(is_snapshot).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return updates
+    return updates.filter((F.col("batch_id") > through) | ((F.col("batch_id") == through) & is_snapshot))
+
+
+def _latest_versions(spark: SparkSession, out_dir: str, keys: list[str], keep_version: bool = False) -> DataFrame:
+    """The last written version of every key (NULL keys form their own groups)."""
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.col("attempt").desc())
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank", "batch_id", "attempt")
+    latest = _live_versions(spark, out_dir).withColumn("_rank", F.row_number().over(newest))
+    latest = latest.filter(F.col("_rank") == 1).drop("_rank")
+    return latest if keep_version else latest.drop("batch_id", "attempt")
+
+
+def compact_versioned_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
+    """Write the latest version of every key as a snapshot at the newest batch id; returns that id.
+
+    Readers then start from the snapshot and the batches after it.  Earlier
+    folders stay where they are (nothing is deleted); a retention policy on
+    the storage can expire them.
+    """
+    latest = _latest_versions(spark, out_dir, keys, keep_version=True)
+    through = latest.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    attempt = f"{SNAPSHOT_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    latest.drop("batch_id", "attempt").write.mode("errorifexists").parquet(
+        f"{out_dir}/batch_id={through}/attempt={attempt}"
     )
+    return int(through)
+
+
+ACTIVITY_STATE_KEYS = ["user_id", "activity_date", "side"]
+HOURLY_STATE_KEYS = ["window_start", "event_type", "user_id"]
 
 
 def _run_available(query) -> None:
@@ -127,7 +166,7 @@ def stream_hourly_event_counts(
 
 
 def hourly_counts_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    latest = _latest_versions(spark, updates_dir, ["window_start", "event_type", "user_id"])
+    latest = _latest_versions(spark, updates_dir, HOURLY_STATE_KEYS)
     hourly = latest.groupBy("window_start", "event_type").agg(
         F.sum("n_events").cast("long").alias("n_events"), F.count("user_id").cast("long").alias("n_users")
     )
@@ -181,7 +220,7 @@ def stream_user_activity(
 
 
 def user_activity_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    latest = _latest_versions(spark, updates_dir, ["user_id", "activity_date", "side"])
+    latest = _latest_versions(spark, updates_dir, ACTIVITY_STATE_KEYS)
     return latest.select(
         "user_id",
         "activity_date",

@@ -166,3 +166,33 @@ def test_report_queries_bind_parameters_and_reuse_results(spark, small_dir, root
     ).count()
     assert first.first()["total_users"] == expected
     queries.clear()
+
+
+def test_compacted_updates_resume_and_match_batch(spark, small_dir, root):
+    events = spark.read.parquet(f"{small_dir}/app_events.parquet").withColumn("_i", F.monotonically_increasing_id())
+    tx = spark.read.parquet(f"{small_dir}/bank_transactions.parquet").withColumn("_i", F.monotonically_increasing_id())
+    landing, out = f"{root}/landing-compact", f"{root}/stream-compact"
+
+    def land(df, table, part, lo, hi):
+        df.filter((F.col("_i") >= lo) & (F.col("_i") < hi)).drop("_i").coalesce(1).write.parquet(
+            f"{landing}/{table}/part-{part}"
+        )
+
+    half_e, half_t = events.count() // 2, tx.count() // 2
+    land(events, "app_events", 0, 0, half_e)
+    land(tx, "bank_transactions", 0, 0, half_t)
+    def run():
+        return streams.stream_user_activity(
+            spark, f"{landing}/app_events/part-*", f"{landing}/bank_transactions/part-*", f"{out}/u", f"{out}/c"
+        )
+
+    run()
+    through = streams.compact_versioned_updates(spark, f"{out}/u", streams.ACTIVITY_STATE_KEYS)
+    assert through is not None
+    land(events, "app_events", 1, half_e, 10**18)
+    land(tx, "bank_transactions", 1, half_t, 10**18)
+    result = run()
+    batch = BankModels(load_raw_tables_from(spark, small_dir)).int_user_activity
+    assert _rows(result) == _rows(batch)
+    live = streams._live_versions(spark, f"{out}/u")
+    assert live.filter(F.col("batch_id") < through).count() == 0
