@@ -241,6 +241,11 @@ def kyc_conversion_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.kyc_conversion_by_country(_models(spark, data_dir).stg_users)
 
 
+def card_activation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return funnel.card_activation_lag(m.stg_cards, m.stg_app_events)
+
+
 def support_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return engagement.support_contact_rate(m.stg_users, m.stg_app_events, m.int_user_activity)

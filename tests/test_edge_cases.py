@@ -185,3 +185,36 @@ def test_engagement_bands(spark):
         "medium",
         "high",
     ]
+
+
+def test_card_activation_lag_crosses_months(spark):
+    from ledgerlens.operators import funnel, staging
+    from ledgerlens.sources.schemas import APP_EVENTS_SCHEMA, CARDS_SCHEMA
+
+    # Made-up cards and activation events for four users.
+    def day(text):
+        return dt.datetime.fromisoformat(text)
+
+    cards = [
+        ("c1", "a", day("2024-01-30T10:00:00"), "virtual", "active", "free"),
+        ("c2", "b", day("2024-03-10T09:00:00"), "virtual", "active", "free"),
+        ("c3", "c", day("2024-04-10T09:00:00"), "virtual", "active", "free"),
+        ("c4", "d", day("2024-05-20T09:00:00"), "physical", "active", "metal"),
+    ]
+    events = [
+        ("e1", "a", day("2024-02-03T08:00:00"), "card_activated", "ios"),
+        ("e2", "b", day("2024-03-10T20:00:00"), "card_activated", "ios"),
+        ("e3", "c", day("2024-04-01T08:00:00"), "card_activated", "ios"),
+        ("e4", "d", day("2024-08-02T08:00:00"), "card_activated", "ios"),
+        ("e5", "d", day("2024-09-02T08:00:00"), "card_activated", "ios"),
+    ]
+    result = funnel.card_activation_lag(
+        staging.stg_cards(spark.createDataFrame(cards, CARDS_SCHEMA)),
+        staging.stg_app_events(spark.createDataFrame(events, APP_EVENTS_SCHEMA)),
+    )
+    rows = {(r["card_type"], r["plan_type"]): r for r in result.collect()}
+    virtual = rows[("virtual", "free")]
+    assert (virtual["n_cards"], virtual["activated_cards"], virtual["median_lag_days"]) == (3, 2, 2.0)
+    assert virtual["activated_within_7d_share"] == 66.67
+    physical = rows[("physical", "metal")]
+    assert (physical["activated_cards"], physical["median_lag_days"], physical["activated_within_7d_share"]) == (1, 74.0, 0.0)
