@@ -146,7 +146,8 @@ def holdout_auc(scores: DataFrame) -> float:
 # Transaction anomaly scores ------------------------------------------------------
 
 ROBUST_Z_THRESHOLD = 3.5
-MAD_TO_SIGMA = 1.4826
+# A normal distribution's interquartile range is 1.349 standard deviations.
+IQR_TO_SIGMA = 1.349
 
 
 def transaction_anomaly_scores(
@@ -155,40 +156,34 @@ def transaction_anomaly_scores(
     """Score each completed transaction by how far its amount is from its user's usual amounts.
 
     The score is a robust z-score of log amounts: distance from the user's
-    median in units of the user's median absolute deviation (scaled to a
-    standard deviation).  Medians are ``percentile_approx`` sketches, so the
-    busiest user's statistics cost bounded memory.  Users with fewer than
-    ``min_history`` transactions are scored against the population of their
-    plan instead.  Known users only bring their plan.
+    median in units of the user's spread, the interquartile range scaled to a
+    standard deviation.  Quartiles come from one ``percentile_approx`` pass
+    per baseline (a mergeable sketch, so the busiest user's statistics cost
+    bounded memory and no second pass over the transactions is needed).
+    Users with fewer than ``min_history`` transactions are scored against
+    the population of their plan instead; unknown users form their own plan
+    group.
     """
     tx = completed(staged_transactions).withColumn("log_amount", F.log1p(F.col("amount").cast("double")))
-    plans = staged_users.select("user_id", "plan_type").dropDuplicates(["user_id"])
-    tx = tx.join(plans, "user_id", "left")
-
-    def robust(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        med = df.groupBy(*keys).agg(
-            F.percentile_approx("log_amount", 0.5, accuracy).alias(f"{prefix}_median"),
-            F.count(F.lit(1)).alias(f"{prefix}_n"),
-        )
-        spread = (
-            df.join(med, keys)
-            .groupBy(*keys)
-            .agg(F.percentile_approx(F.abs(F.col("log_amount") - F.col(f"{prefix}_median")), 0.5, accuracy).alias(f"{prefix}_mad"))
+    plans = staged_users.filter(F.col("user_id").isNotNull()).select("user_id", "plan_type").dropDuplicates(["user_id"])
+    tx = tx.join(plans, "user_id", "left").withColumn("plan_key", F.coalesce("plan_type", F.lit("")))
+
+    def quartiles(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        q = F.percentile_approx("log_amount", [0.25, 0.5, 0.75], accuracy)
+        stats = df.groupBy(key).agg(q.alias("q"), F.count(F.lit(1)).alias(f"{prefix}_n"))
+        return stats.select(
+            key,
+            f"{prefix}_n",
+            F.col("q")[1].alias(f"{prefix}_median"),
+            ((F.col("q")[2] - F.col("q")[0]) / F.lit(IQR_TO_SIGMA)).alias(f"{prefix}_sigma"),
         )
-        return med.join(spread, keys)
-
-    known = tx.filter(F.col("user_id").isNotNull())
-    per_user = robust(known, ["user_id"], "user")
-    per_plan = robust(tx.withColumn("plan_key", F.coalesce("plan_type", F.lit(""))), ["plan_key"], "plan")
-    joined = (
-        tx.withColumn("plan_key", F.coalesce("plan_type", F.lit("")))
-        .join(per_user, "user_id", "left")
-        .join(per_plan, "plan_key", "left")
-    )
-    use_user = F.col("user_n") >= min_history
+
+    per_user = quartiles(tx.filter(F.col("user_id").isNotNull()), "user_id", "user")
+    per_plan = quartiles(tx, "plan_key", "plan")
+    joined = tx.join(per_user, "user_id", "left").join(per_plan, "plan_key", "left")
+    use_user = F.coalesce(F.col("user_n"), F.lit(0)) >= min_history
     median = F.when(use_user, F.col("user_median")).otherwise(F.col("plan_median"))
-    mad = F.when(use_user, F.col("user_mad")).otherwise(F.col("plan_mad"))
-    sigma = F.greatest(mad * F.lit(MAD_TO_SIGMA), F.lit(0.05))
+    sigma = F.greatest(F.when(use_user, F.col("user_sigma")).otherwise(F.col("plan_sigma")), F.lit(0.05))
     score = F.abs(F.col("log_amount") - median) / sigma
     return joined.select(
         "transaction_id",
