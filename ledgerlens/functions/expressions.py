@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 # Signup cohort: the grouping of the retention, churn and funnel marts.
@@ -110,9 +110,29 @@ def as_timestamp(value) -> Column:
     return F.to_timestamp_ntz(F.lit(str(value)))
 
 
-def null_safe_join_condition(left, right, columns: Sequence[str]) -> Column:
-    cond = None
-    for c in columns:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+def distinct_counts_and_median(rows, keys, id_column: str, flags: dict, value: str, median_name: str):
+    """Per ``keys``: distinct ids, distinct ids with each 0/1 flag set, and the exact median of ``value`` over rows.
+
+    One pass instead of separate distinct-count and median aggregates: rows
+    are first counted per (keys, id, value), a window over each id's few
+    rows gives the id's flags and marks one of them, and the final
+    aggregation sums the marks and takes a frequency-weighted exact median
+    (NULL values skipped, repeated rows weighted by their count).
+    """
+    keys = list(keys)
+    per_value = rows.groupBy(*keys, id_column, value).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(col_of(source)).alias(f"_{name}") for name, source in flags.items()]
+    )
+    per_id = Window.partitionBy(*keys, id_column)
+    marked = per_value.select(
+        *keys,
+        value,
+        "_rows",
+        (F.row_number().over(per_id.orderBy(F.asc_nulls_first(value))) == 1).alias("_first"),
+        *[F.max(f"_{name}").over(per_id).alias(f"_{name}") for name in flags],
+    )
+    return marked.groupBy(*keys).agg(
+        F.count_if("_first").cast("long").alias("_ids"),
+        *[F.sum(F.when(F.col("_first"), F.col(f"_{name}"))).cast("long").alias(name) for name in flags],
+        F.percentile(F.col(value).cast("double"), F.lit(0.5), F.col("_rows")).alias(median_name),
+    )

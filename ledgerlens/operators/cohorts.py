@@ -47,18 +47,11 @@ def fct_retention(staged_users: DataFrame, activity: DataFrame, days=RETENTION_D
         F.explode(F.array(*[F.lit(n) for n in days])).alias("day_number"),
         "signup_date",
     ).withColumn("probe_date", F.date_add("signup_date", F.col("day_number")))
-    hits = (
-        probes.join(
-            active_days(activity).withColumnRenamed("activity_date", "probe_date"),
-            ["user_id", "probe_date"],
-            "left_semi",
-        )
-        .select(*COHORT, "user_id", "day_number")
-    )
-    # One row per user row (day_number NULL) plus one per hit day.
-    rows = users.select(*COHORT, "user_id", F.lit(None).cast("int").alias("day_number")).unionByName(hits)
-    per_user = rows.groupBy(*COHORT, "user_id").agg(
-        *[F.max(F.when(F.col("day_number") == n, 1).otherwise(0)).alias(f"d{n}") for n in days]
+    # Every user row keeps its probes (left join), so users never active still count in the cohort.
+    hits = active_days(activity).select("user_id", F.col("activity_date").alias("probe_date"), F.lit(1).alias("hit"))
+    probed = probes.join(hits, ["user_id", "probe_date"], "left")
+    per_user = probed.groupBy(*COHORT, "user_id").agg(
+        *[F.max(F.when((F.col("day_number") == n) & F.col("hit").isNotNull(), 1).otherwise(0)).alias(f"d{n}") for n in days]
     )
     counts = per_user.groupBy(*COHORT).agg(
         F.count(F.lit(1)).alias("cohort_size"),
@@ -181,18 +174,12 @@ def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, rsd: f
         F.explode(F.array(*[F.lit(n) for n in days])).alias("day_number"),
         "signup_date",
     ).withColumn("probe_date", F.date_add("signup_date", F.col("day_number")))
-    hits = probes.join(
-        active_days(activity).withColumnRenamed("activity_date", "probe_date"),
-        ["user_id", "probe_date"],
-        "left_semi",
-    ).select(*COHORT, "user_id", "day_number")
-    rows = users.select(*COHORT, "user_id", F.lit(None).cast("int").alias("day_number")).unionByName(hits)
-    counts = rows.groupBy(*COHORT).agg(
-        F.approx_count_distinct(F.when(F.col("day_number").isNull(), F.col("user_id")), rsd).alias("cohort_size"),
-        *[
-            F.approx_count_distinct(F.when(F.col("day_number") == n, F.col("user_id")), rsd).alias(f"retained_d{n}")
-            for n in days
-        ],
+    hits = active_days(activity).select("user_id", F.col("activity_date").alias("probe_date"), F.lit(1).alias("hit"))
+    probed = probes.join(hits, ["user_id", "probe_date"], "left")
+    hit_on = {n: F.when((F.col("day_number") == n) & F.col("hit").isNotNull(), F.col("user_id")) for n in days}
+    counts = probed.groupBy(*COHORT).agg(
+        F.approx_count_distinct("user_id", rsd).alias("cohort_size"),
+        *[F.approx_count_distinct(hit_on[n], rsd).alias(f"retained_d{n}") for n in days],
     )
     return counts.select(
         *COHORT,
