@@ -100,13 +100,19 @@ def rolling_7day_active_users(
     )
 
 
+GROWTH_COUNTS = ("active_users", "new_users", "retained_users", "resurrected_users", "churned_users")
+
+
 def growth_accounting(activity: DataFrame) -> DataFrame:
     """Monthly active users split into new, retained and resurrected, plus users lost.
 
-    Each user's distinct active months are ordered (a handful per user) to
-    find the previous and next active month; counts per month then follow from
-    one aggregation, and a gap-free month calendar from the earliest to the
-    latest active month is left-joined to them.
+    Each user's distinct active months (a handful per user) are ordered to
+    find the previous and next active month.  Every user-month then
+    contributes to its own month (active, and new, retained or resurrected)
+    and, when the user is not active the month after, a lost user to that
+    next month, so one aggregation yields all counts.  Months with nobody
+    active are filled in from the per-month table itself (a row per calendar
+    month, ordered in one partition), up to the latest active month.
     """
     months = (
         active_days(activity)
@@ -114,34 +120,58 @@ def growth_accounting(activity: DataFrame) -> DataFrame:
         .distinct()
     )
     per_user = Window.partitionBy("user_id").orderBy("month")
-    marked = months.select(
-        "user_id",
-        "month",
-        F.lag("month").over(per_user).alias("prev_month"),
-        F.lead("month").over(per_user).alias("next_month"),
-    )
+    prev_month = F.lag("month").over(per_user)
+    next_month = F.lead("month").over(per_user)
+    marked = months.select("month", prev_month.alias("prev_month"), next_month.alias("next_month"))
     last_month = F.add_months("month", -1)
-    states = marked.groupBy("month").agg(
-        F.count(F.lit(1)).alias("active_users"),
-        F.count_if(F.col("prev_month").isNull()).alias("new_users"),
-        F.count_if(F.col("prev_month") == last_month).alias("retained_users"),
-        F.count_if(F.col("prev_month") < last_month).alias("resurrected_users"),
-    )
-    lost = (
-        marked.filter(F.col("next_month").isNull() | (F.col("next_month") > F.add_months("month", 1)))
-        .groupBy(F.add_months("month", 1).alias("month"))
-        .agg(F.count(F.lit(1)).alias("churned_users"))
-    )
-    bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    joined = calendar.join(states, "month", "left").join(lost, "month", "left")
-    return joined.select(
-        "month",
-        *[
-            F.coalesce(c, F.lit(0)).cast("long").alias(c)
-            for c in ("active_users", "new_users", "retained_users", "resurrected_users", "churned_users")
-        ],
+    following = F.add_months("month", 1)
+
+    def contribution(month, active, new, retained, resurrected, churned):
+        return F.struct(
+            month.alias("month"),
+            *[c.cast("long").alias(name) for c, name in zip((active, new, retained, resurrected, churned), GROWTH_COUNTS)],
+        )
+
+    one, zero = F.lit(1), F.lit(0)
+    own = contribution(
+        F.col("month"),
+        one,
+        F.col("prev_month").isNull(),
+        F.coalesce(F.col("prev_month") == last_month, F.lit(False)),
+        F.coalesce(F.col("prev_month") < last_month, F.lit(False)),
+        zero,
+    )
+    lost = contribution(
+        following,
+        zero,
+        F.lit(False),
+        F.lit(False),
+        F.lit(False),
+        F.col("next_month").isNull() | (F.col("next_month") > following),
+    )
+    per_month = (
+        marked.select(F.inline(F.array(own, lost)))
+        .groupBy("month")
+        .agg(*[F.sum(c).alias(c) for c in GROWTH_COUNTS])
+    )
+    # One row per month with any activity or loss: bounded by the calendar span.
+    timeline = Window.orderBy("month")
+    whole = Window.partitionBy()
+    per_month = per_month.select(
+        "*",
+        F.lead("month").over(timeline).alias("_next"),
+        F.max(F.when(F.col("active_users") > 0, F.col("month"))).over(whole).alias("_last_active"),
     )
+    gap = F.when(
+        F.col("_next") > F.add_months("month", 1),
+        F.sequence(F.add_months("month", 1), F.add_months("_next", -1), F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+    filled = F.concat(
+        F.array(F.struct("month", *GROWTH_COUNTS)),
+        F.transform(gap, lambda m: F.struct(m.alias("month"), *[F.lit(0).cast("long").alias(c) for c in GROWTH_COUNTS])),
+    )
+    rows = per_month.select(F.inline(filled), "_last_active").filter(F.col("month") <= F.col("_last_active"))
+    return rows.select("month", *[F.col(c).cast("long").alias(c) for c in GROWTH_COUNTS])
 
 
 def activity_streaks(activity: DataFrame) -> DataFrame:
@@ -165,22 +195,34 @@ def activity_streaks(activity: DataFrame) -> DataFrame:
     )
 
 
-def support_contact_rate(staged_users: DataFrame, staged_events: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per month and plan: active users and the share of them who opened support that month."""
-    plans = staged_users.select("user_id", "plan_type").distinct()
-    active = active_days(activity).select("user_id", F.trunc("activity_date", "month").alias("month")).distinct()
-    support = (
-        staged_events.filter(
-            (F.col("event_type") == "support_opened") & F.col("user_id").isNotNull() & F.col("event_date").isNotNull()
+def support_contact_rate(staged_users: DataFrame, staged_events: DataFrame, staged_transactions: DataFrame) -> DataFrame:
+    """Per month and plan: active users and the share of them who opened support that month.
+
+    A user is active in a month with any staged event or completed
+    transaction dated in it (the days of the activity model); events and
+    completed transactions are read once, reduced to one row per user and
+    month with a support flag, then matched to the users' plans.
+    """
+    events = staged_events.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select(
+        "user_id",
+        F.trunc("event_date", "month").alias("month"),
+        (F.col("event_type") == "support_opened").cast("int").alias("opened_support"),
+    )
+    transactions = (
+        staged_transactions.filter(
+            (F.col("status") == "completed") & F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull()
         )
-        .select("user_id", F.trunc("event_date", "month").alias("month"))
-        .distinct()
-        .withColumn("opened_support", F.lit(1))
+        .select("user_id", F.trunc("transaction_date", "month").alias("month"), F.lit(0).alias("opened_support"))
+    )
+    user_months = (
+        events.unionByName(transactions)
+        .groupBy("user_id", "month")
+        .agg(F.max(F.coalesce("opened_support", F.lit(0))).alias("opened_support"))
     )
-    flagged = active.join(support, ["user_id", "month"], "left").join(plans, "user_id")
-    counts = flagged.groupBy("month", "plan_type").agg(
+    plans = staged_users.select("user_id", "plan_type").distinct()
+    counts = user_months.join(plans, "user_id").groupBy("month", "plan_type").agg(
         F.count(F.lit(1)).cast("long").alias("active_users"),
-        F.coalesce(F.sum("opened_support"), F.lit(0)).cast("long").alias("support_users"),
+        F.sum("opened_support").cast("long").alias("support_users"),
     )
     return counts.select(
         "month", "plan_type", "active_users", "support_users", percent("support_users", "active_users").alias("support_rate")
@@ -276,8 +318,8 @@ def weekly_active_users(activity: DataFrame) -> DataFrame:
     """Per week (Monday first): active users, users also active the week before, and their share.
 
     Each user's distinct active weeks (about a hundred at most) are ordered
-    to find the previous active week; last week's total comes from joining
-    the weekly counts to themselves shifted by seven days.
+    to find the previous active week; last week's total is read from the
+    weekly table itself (a row per active week, ordered in one partition).
     """
     weeks = active_days(activity).select("user_id", F.date_trunc("week", "activity_date").cast("date").alias("week")).distinct()
     per_user = Window.partitionBy("user_id").orderBy("week")
@@ -286,13 +328,13 @@ def weekly_active_users(activity: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("active_users"),
         F.count_if(F.col("prev_week") == F.date_sub("week", 7)).cast("long").alias("retained_users"),
     )
-    previous = counts.select(F.date_add("week", 7).alias("week"), F.col("active_users").alias("prev_active"))
-    joined = counts.join(previous, "week", "left")
-    return joined.select(
+    timeline = Window.orderBy("week")
+    prev_active = F.when(F.lag("week").over(timeline) == F.date_sub("week", 7), F.lag("active_users").over(timeline))
+    return counts.select(
         "week",
         "active_users",
         "retained_users",
-        percent("retained_users", "prev_active").alias("retained_share"),
+        percent("retained_users", prev_active).alias("retained_share"),
     )
 
 

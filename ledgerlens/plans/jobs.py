@@ -248,7 +248,7 @@ def card_activation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return engagement.support_contact_rate(m.stg_users, m.stg_app_events, m.int_user_activity)
+    return engagement.support_contact_rate(m.stg_users, m.stg_app_events, m.stg_transactions)
 
 
 def platform_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
