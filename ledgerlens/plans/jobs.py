@@ -74,7 +74,7 @@ def fct_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return funnel.funnel_by_platform(m.int_onboarding_funnel, m.stg_users)
+    return funnel.funnel_by_platform(m.stg_users, m.stg_app_events)
 
 
 def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
