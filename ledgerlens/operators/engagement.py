@@ -261,15 +261,15 @@ def app_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's app events, split where two events are more than ``gap_minutes`` apart.
 
     Ordering all events of a user in one task would put a very busy user's
-    whole history in one partition.  Instead events are ordered within
-    (user, day) pieces; a per-piece summary (first and last event time, last
-    session start inside the piece), ordered per user over at most one row per
-    day, tells each piece whether its first event continues the previous
-    piece's session and which session start to carry in.
+    whole history in one partition.  Instead events are shuffled once by
+    (user, day), which serves both the removal of identical rows and the
+    ordering inside each day: each (user, day) piece is cut into local
+    sessions.  Local sessions are then ordered per user — at most a few dozen
+    per day, so the ordering is bounded by the calendar, not by the event
+    count — and one that starts within ``gap_minutes`` of the previous one's
+    end continues it.  Events are read once and never joined back.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    # One exchange by (user, day) serves both the removal of identical rows
-    # (all columns include user and day) and the ordering inside each piece.
     events = (
         staged_events.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .withColumn("piece", F.col("created_at").cast("date"))
@@ -278,64 +278,29 @@ def app_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .select("user_id", "created_at", "event_type", "piece")
     )
     in_piece = Window.partitionBy("user_id", "piece").orderBy("created_at")
-    local = events.withColumn("prev_at", F.lag("created_at").over(in_piece))
-    local = local.withColumn("starts_local", F.col("prev_at").isNotNull() & (F.col("created_at") > F.col("prev_at") + gap))
-    pieces = local.groupBy("user_id", "piece").agg(
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
-        F.max(F.when(F.col("starts_local"), F.col("created_at"))).alias("last_local_start"),
-    )
-    per_user = Window.partitionBy("user_id").orderBy("piece")
-    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("prev_last_at", F.lag("last_at").over(per_user))
-    pieces = pieces.withColumn(
-        "first_starts", F.col("prev_last_at").isNull() | (F.col("first_at") > F.col("prev_last_at") + gap)
-    )
-    # The latest session start of a piece: a local start, else its first event if that starts a session.
-    pieces = pieces.withColumn(
-        "piece_last_start", F.coalesce("last_local_start", F.when(F.col("first_starts"), F.col("first_at")))
-    )
-    pieces = pieces.withColumn("carried_start", F.last("piece_last_start", ignorenulls=True).over(earlier))
-    pieces = pieces.select(
-        "user_id",
-        "piece",
-        F.when(F.col("first_starts"), F.col("first_at")).otherwise(F.col("carried_start")).alias("entry_start"),
-    )
-    # A range frame takes in rows tied on created_at, so tied events share a session.
-    running = in_piece.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    located = local.join(pieces, ["user_id", "piece"]).withColumn(
-        "session_start",
-        F.coalesce(F.max(F.when(F.col("starts_local"), F.col("created_at"))).over(running), F.col("entry_start")),
-    )
-    return located.groupBy("user_id", "session_start").agg(
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).cast("long").alias("n_events"),
-        F.count_distinct("event_type").cast("long").alias("n_event_types"),
-    )
-
-
-def weekly_active_users(activity: DataFrame) -> DataFrame:
-    """Per week (Monday first): active users, users also active the week before, and their share.
-
-    Each user's distinct active weeks (about a hundred at most) are ordered
-    to find the previous active week; last week's total is read from the
-    weekly table itself (a row per active week, ordered in one partition).
-    """
-    weeks = active_days(activity).select("user_id", F.date_trunc("week", "activity_date").cast("date").alias("week")).distinct()
-    per_user = Window.partitionBy("user_id").orderBy("week")
-    marked = weeks.withColumn("prev_week", F.lag("week").over(per_user))
-    counts = marked.groupBy("week").agg(
-        F.count(F.lit(1)).cast("long").alias("active_users"),
-        F.count_if(F.col("prev_week") == F.date_sub("week", 7)).cast("long").alias("retained_users"),
-    )
-    timeline = Window.orderBy("week")
-    prev_active = F.when(F.lag("week").over(timeline) == F.date_sub("week", 7), F.lag("active_users").over(timeline))
-    return counts.select(
-        "week",
-        "active_users",
-        "retained_users",
-        percent("retained_users", prev_active).alias("retained_share"),
-    )
+    prev_at = F.lag("created_at").over(in_piece)
+    starts = (prev_at.isNull() | (F.col("created_at") > prev_at + gap)).cast("int")
+    local = events.withColumn("starts", starts).withColumn(
+        "local_session", F.sum("starts").over(in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    local_sessions = local.groupBy("user_id", "piece", "local_session").agg(
+        F.min("created_at").alias("start"),
+        F.max("created_at").alias("end"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.collect_set("event_type").alias("types"),
+    )
+    per_user = Window.partitionBy("user_id").orderBy("start")
+    prev_end = F.lag("end").over(per_user)
+    opens = (prev_end.isNull() | (F.col("start") > prev_end + gap)).cast("int")
+    merged = local_sessions.withColumn("opens", opens).withColumn(
+        "session", F.sum("opens").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return merged.groupBy("user_id", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("n_events").cast("long").alias("n_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("long").alias("n_event_types"),
+    ).drop("session")
 
 
 # Reference SQL (DuckDB) over the staged relations and int_user_activity.
