@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS
-from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, models, quality, reports, spending
+from ledgerlens.operators import cohorts, customers, engagement, funnel, models, quality, reports, spending
 from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
 from ledgerlens.sources.raw import load_raw_tables_from
