@@ -160,29 +160,62 @@ def run_quality_checks(relations: dict[str, DataFrame]) -> DataFrame:
 
     failures counts NULL rows for not_null, duplicated values for unique,
     distinct offending values for accepted_values and orphan rows for
-    relationships.  All assertions are evaluated even when some fail: each
-    is a global aggregate over its offending rows (one row even when there
-    are none), and the not-null counts of a relation share one aggregation.
+    relationships.  All assertions are evaluated even when some fail, each
+    as a global aggregate (one row even when nothing offends).  Assertions
+    on the same relation share passes: a key's unique and not-null checks,
+    and the relation's other not-null columns, come from one count per key
+    value (the NULL group holds the NULL keys), and its accepted-value
+    columns from one count per combination of their values.
     """
 
-    def verdict(model: str, column: str, check: str, offending: DataFrame) -> DataFrame:
-        return offending.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
+    def labelled(model: str, column: str, check: str, failures) -> F.Column:
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.lit(check).alias("check_name"),
+            failures.cast("long").alias("failures"),
         )
 
-    parts = [verdict(m, c, "unique", check_unique(relations[m], c)) for m, c in UNIQUE_KEYS]
-    parts.append(
-        null_counts(relations).select(
-            "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
+    parts = []
+    for model, column in UNIQUE_KEYS:
+        # The relation's other not-null columns are counted in the same pass, per key value.
+        others = [c for m, c in NOT_NULL_COLUMNS if m == model and c != column]
+        per_value = relations[model].groupBy(column).agg(
+            F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]
         )
-    )
-    parts += [
-        verdict(m, c, "accepted_values", check_accepted_values(relations[m], c, values)) for m, c, values in ACCEPTED_VALUES
-    ]
-    parts += [
-        verdict(child, column, "relationships", check_relationship(relations[child], column, relations[parent], key))
-        for child, column, parent, key in RELATIONSHIPS
-    ]
+        verdicts = [labelled(model, column, "unique", F.count_if(F.col(column).isNotNull() & (F.col("n") > 1)))]
+        if (model, column) in NOT_NULL_COLUMNS:
+            nulls = F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0))
+            verdicts.append(labelled(model, column, "not_null", nulls))
+        verdicts += [labelled(model, c, "not_null", F.coalesce(F.sum(f"_null_{c}"), F.lit(0))) for c in others]
+        parts.append(per_value.agg(F.array(*verdicts).alias("v")).select(F.inline("v")))
+    keyed = {m for m, _ in UNIQUE_KEYS}
+    unkeyed_nulls = [(m, c) for m, c in NOT_NULL_COLUMNS if m not in keyed]
+    if unkeyed_nulls:
+        parts.append(
+            null_counts(relations, unkeyed_nulls).select(
+                "model", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").cast("long").alias("failures")
+            )
+        )
+    by_model: dict[str, list] = {}
+    for model, column, values in ACCEPTED_VALUES:
+        by_model.setdefault(model, []).append((column, values))
+    for model, rules in by_model.items():
+        columns = [c for c, _ in rules]
+        combos = relations[model].groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+        verdicts = [
+            labelled(
+                model,
+                column,
+                "accepted_values",
+                F.count_distinct(F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.col(column))),
+            )
+            for column, values in rules
+        ]
+        parts.append(combos.agg(F.array(*verdicts).alias("v")).select(F.inline("v")))
+    for child, column, parent, key in RELATIONSHIPS:
+        orphans = check_relationship(relations[child], column, relations[parent], key)
+        parts.append(orphans.agg(F.array(labelled(child, column, "relationships", F.count(F.lit(1)))).alias("v")).select(F.inline("v")))
     return _union(parts).select(
         "model",
         "column_name",
