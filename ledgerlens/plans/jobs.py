@@ -104,6 +104,11 @@ def card_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.card_portfolio(m.stg_cards, m.stg_users)
 
 
+def monthly_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return customers.monthly_card_activity(m.stg_cards, m.stg_transactions)
+
+
 # Reports ---------------------------------------------------------------------
 
 

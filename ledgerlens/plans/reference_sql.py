@@ -110,4 +110,5 @@ def reference_statements(as_of=DEFAULT_AS_OF) -> dict[str, str]:
         "weekly_active_users": m(engagement.WEEKLY_ACTIVE_USERS_SQL),
         "kyc_conversion_by_country": m("SELECT * FROM kyc_conversion_by_country", funnel.KYC_CONVERSION_SQL),
         "card_activation_lag": m("SELECT * FROM card_activation_lag", funnel.CARD_ACTIVATION_LAG_SQL),
+        "monthly_card_activity": m("SELECT * FROM monthly_card_activity", customers.MONTHLY_CARD_ACTIVITY_SQL),
     }

@@ -218,3 +218,57 @@ def test_card_activation_lag_crosses_months(spark):
     assert virtual["activated_within_7d_share"] == 66.67
     physical = rows[("physical", "metal")]
     assert (physical["activated_cards"], physical["median_lag_days"], physical["activated_within_7d_share"]) == (1, 74.0, 0.0)
+
+
+def test_monthly_card_activity_counts_holders_once_per_month(spark):
+    from ledgerlens.operators import customers, staging
+    from ledgerlens.sources.schemas import CARDS_SCHEMA, TRANSACTIONS_SCHEMA
+
+    # Made-up cards and transactions: a holder with two cards of one type, a card without a
+    # holder, a card without a type, a card without an issue date, and transactions before a
+    # card was issued, not completed, or in a month when no card was issued.
+    def day(text):
+        return dt.datetime.fromisoformat(text)
+
+    cards = [
+        ("c1", "a", day("2024-01-15T10:00:00"), "physical", "active", "free"),
+        ("c2", "a", day("2024-03-02T10:00:00"), "physical", "blocked", "free"),
+        ("c3", "b", day("2024-02-10T10:00:00"), "virtual", "cancelled", "smart"),
+        ("c4", None, day("2024-01-20T10:00:00"), "physical", "active", "free"),
+        ("c5", "c", day("2024-02-01T10:00:00"), None, "active", "metal"),
+        ("c6", "d", None, "virtual", "active", "free"),
+    ]
+
+    def txn(tid, user, when, status="completed"):
+        return (tid, user, day(when), 10.0, "EUR", "payment", "groceries", status, "DE")
+
+    transactions = [
+        txn("t1", "a", "2024-01-20T08:00:00"),
+        txn("t2", "a", "2024-01-25T08:00:00"),
+        txn("t3", "a", "2024-03-05T08:00:00"),
+        txn("t4", "b", "2024-01-05T08:00:00"),
+        txn("t5", "b", "2024-02-20T08:00:00", "failed"),
+        txn("t6", "b", "2024-04-01T08:00:00"),
+        txn("t7", "c", "2024-02-15T08:00:00"),
+        txn("t8", "d", "2024-02-01T08:00:00"),
+    ]
+    result = customers.monthly_card_activity(
+        staging.stg_cards(spark.createDataFrame(cards, CARDS_SCHEMA)),
+        staging.stg_transactions(spark.createDataFrame(transactions, TRANSACTIONS_SCHEMA)),
+    )
+    rows = {
+        (r["month"].isoformat(), r["card_type"]): (
+            r["cards_issued"],
+            r["cards_issued_to_date"],
+            r["now_blocked_or_cancelled"],
+            r["transacting_holders"],
+        )
+        for r in result.collect()
+    }
+    assert rows == {
+        ("2024-01-01", "physical"): (2, 2, 0, 1),
+        ("2024-03-01", "physical"): (1, 3, 1, 1),
+        ("2024-02-01", "virtual"): (1, 1, 1, 0),
+        ("2024-04-01", "virtual"): (0, 1, 0, 1),
+        ("2024-02-01", None): (1, 1, 0, 1),
+    }
