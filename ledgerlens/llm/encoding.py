@@ -10,16 +10,21 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 
-import numpy as np
-
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # A space followed by more white space (or by what some definition counts as such) belongs to a
 # longer run, which a byte-level tokenizer may keep as one token; such texts are encoded whole.
 _SPACE_RUN = re.compile(" (?=[\\s\x00-\x20\x7f-\xa0 ᠎ -‏ -  -⁤　﻿])")
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level tokenizers spell a text's UTF-8 bytes as visible characters: those of a space and of Latin letters.
+_BYTE_LETTERS = {32: "Ġ"} | {
+    c: "Ã" + ("Ń" if c == 0xED else chr(c - 0x40) if c > 0xE0 else chr(c - 0x40 - 0x80 + 0x122))
+    for c in range(0xC0, 0x100)
+}
 _encoders: dict[tuple[str, bool, int], TextEncoder] = {}
 
 
@@ -28,48 +33,65 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return name if os.path.isabs(name) else os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class TextEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
+class TextEncoder(dict):
+    """Ids of texts as little-endian unsigned 32-bit integers; as a dictionary, those of the parts seen so far.
 
     ``keeps_spaces`` says whether the tokenizer marks a word's leading space
-    (byte-level ones do) or drops white space altogether.  ``max_words`` bounds
+    (byte-level ones do) or drops white space and case.  ``max_words`` bounds
     the parts remembered; beyond it the memory starts afresh.
     """
 
     def __init__(self, path: str, keeps_spaces: bool, max_words: int = 600_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.keeps_spaces = keeps_spaces
+        self.lead = " " if keeps_spaces else ""
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            np.array(e.ids, dtype="<u4").tobytes()
-            for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        ]
+        self.stops = {stop: self._whole(stop) for stop in ".,"}
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, part: str) -> bytes:
+        # Letters and the stop or comma after them are always cut apart, so words share their ids with or without it.
+        # A word of plain letters needs no further cutting and goes straight to the merges.
+        if part[-1:] in self.stops and _LETTERS.fullmatch(part, 0, len(part) - 1):
+            return self[part[:-1]] + self.stops[part[-1]]
+        if _LETTERS.fullmatch(part):
+            word = part if self.keeps_spaces else part.lower()
+            ids = _packed([token.id for token in self.merges.tokenize(_as_byte_letters(self.lead + word))])
+        else:
+            ids = self._whole(self.lead + part)
+        self[part] = ids
+        return ids
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        known, results = self.known, []
+        if len(self) > self.max_words:
+            self.clear()
+        results = []
         for text in texts:
             if self.keeps_spaces and _SPACE_RUN.search(text):
-                results += self._whole([text])
-                continue
-            first, *parts = text.split(" ")
-            missing = [part for part in set(parts).difference(known)]
-            if missing:
-                lead = " " if self.keeps_spaces else ""
-                known.update(zip(missing, self._whole([lead + part for part in missing]), strict=True))
-            results.append(b"".join([*self._whole([first]), *map(known.__getitem__, parts)]))
+                results.append(self._whole(text))
+            else:
+                first, *parts = text.split(" ")
+                results.append(b"".join([self._whole(first), *map(self.__getitem__, parts)]))
         return results
 
 
+def _as_byte_letters(text: str) -> str:
+    return text.replace(" ", "Ġ") if text.isascii() else text.translate(_BYTE_LETTERS)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def encoder(name: str, keeps_spaces: bool, max_words: int = 600_000) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, loaded once."""
     key = (tokenizer_path(name), keeps_spaces, max_words)
