@@ -18,13 +18,15 @@ share an id are treated one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import documents_of
@@ -165,6 +167,17 @@ def banded_distance(segment: np.ndarray, text: np.ndarray, starts: np.ndarray, w
     return costs.min(axis=1)
 
 
+def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[Broadcast[Segments]]:
+    """The benchmark's index in blocks of about ``block_chars`` characters."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("length(text) > 0")
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    for block in range(blocks):
+        rows = numbered.filter(F.col("block") == block).toPandas()
+        ids = [None if pd.isna(i) else int(i) for i in rows["item_id"]]
+        yield benchmark.sparkSession.sparkContext.broadcast(Segments.of(ids, rows["text"].tolist()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each pair of a document and a benchmark item of which it holds at least one segment.
 
@@ -173,21 +186,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_C
     document's normalised text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("length(text) > 0")
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("length(text) > 0")
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    found = []
-    for block in range(blocks):
-        rows = numbered.filter(F.col("block") == block).toPandas()
-        ids = [None if pd.isna(i) else int(i) for i in rows["item_id"]]
-        index = docs.sparkSession.sparkContext.broadcast(Segments.of(ids, rows["text"].tolist()))
 
-        def search(frames, index=index):
+    def search(index):
+        def leaks(frames):
             for frame in small_batches(frames):
                 yield _leaks(index.value, frame)
 
-        found.append(texts.mapInPandas(search, _RESULT))
-    return reduce(DataFrame.unionAll, found)
+        return texts.mapInPandas(leaks, _RESULT)
+
+    return reduce(DataFrame.unionAll, map(search, benchmark_blocks(benchmark, block_chars)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The ``docs`` that hold no segment of the benchmark."""
+    for index in benchmark_blocks(benchmark, block_chars):
+        docs = docs.filter(_is_clean(index)("text"))
+    return docs
+
+
+def _is_clean(index: Broadcast[Segments]) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        rows = pd.DataFrame({"doc_id": range(len(texts)), "text": texts.to_numpy()})
+        leaking = [_leaks(index.value, part)["doc_id"] for part in small_batches([rows])]
+        return ~rows["doc_id"].isin(pd.concat(leaking) if leaking else [])
+
+    return clean
 
 
 def _leaks(index: Segments, frame: pd.DataFrame) -> pd.DataFrame:

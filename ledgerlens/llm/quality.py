@@ -218,15 +218,15 @@ def _calibrated(score: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(weights[0])), float(weights[1])
 
 
-def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with ``quality``: 0 to 1, higher for good texts (replacing a column of that name)."""
+def score_quality(docs: DataFrame, field: LineField, column: str = "quality") -> DataFrame:
+    """``docs`` with ``column``: 0 to 1, higher for good texts (replacing a column of that name)."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         parts = text_arrays.small_batches([texts.to_frame("text")])
         return pd.Series(np.concatenate([field.quality(part["text"].tolist()) for part in parts] or [np.empty(0)]))
 
-    return docs.withColumn("quality", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

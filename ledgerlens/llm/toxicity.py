@@ -185,14 +185,14 @@ def fit_grammar(sample: DataFrame) -> Grammar:
     return grammar
 
 
-def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``docs`` with ``toxicity``: 0 to 1, higher for toxic texts (replacing a column of that name)."""
+def score_toxicity(docs: DataFrame, grammar: Grammar, column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``: 0 to 1, higher for toxic texts (replacing a column of that name)."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(grammar.score(texts))
 
-    return docs.withColumn("toxicity", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -57,6 +57,9 @@ def test_leaks_in_documents(spark, make_docs):
             (0, 5, 2, 2), (1, 5, 2, 2), (5, 5, 2, 1), (6, 5, 2, 2),
         ]
         assert (rows[0]["edits"], rows[0]["first_at"]) == (0, pytest.approx(8, abs=13))
+        kept = dc.without_leaks(docs, benchmark, block_chars)
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4, 7]
     assert dc.find_leaks(make_docs([]), benchmark).count() == 0
     assert dc.find_leaks(docs, benchmark.limit(0)).count() == 0
 
