@@ -14,8 +14,9 @@ short prefix of them.  The join works on groups:
    similar joins up into components.
 3. Where a list still holds several components, one member of each is compared
    in the same way, until nothing joins up any more.
-4. What is left are pairs of different components that share a prefix n-gram.
-   All of them are compared, so no link that could join two components is lost.
+4. What is left are pairs of different components that share prefix n-grams.
+   All that share enough of them are compared, so no link that could join two
+   components is lost.
 
 Copies and near copies, however many, thus cost a few comparisons each instead
 of one for every pair.
@@ -38,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import text_arrays
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.storage import documents_of, stored
+from ledgerlens.llm.storage import documents_of, likely_among, stored
 
 CELL_BITS = 20
 _SLICES = 64
@@ -72,13 +73,13 @@ def gram_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         for frame in text_arrays.small_batches(frames):
             grams = np.concatenate(text_grams(frame["text"].tolist(), width))
             cells += np.bincount(grams >> np.uint64(64 - CELL_BITS), minlength=len(cells))
-        parts = np.split(cells.astype("<u8"), _SLICES)
+        parts = np.split(np.minimum(cells, 2**32 - 1).astype("<u4"), _SLICES)
         yield pd.DataFrame({"slice": range(_SLICES), "cells": [part.tobytes() for part in parts]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros((1 << CELL_BITS) // _SLICES, dtype="<u8")
         for part in frame["cells"]:
-            total += np.frombuffer(part, dtype="<u8")
+            total += np.frombuffer(part, dtype="<u4")
         return pd.DataFrame({"slice": frame["slice"].iloc[:1], "cells": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
     schema = "slice int, cells binary"
@@ -116,10 +117,10 @@ def prefixed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
-    """Those ``postings`` (``token``, ``n``, ``node``) whose token has several, each with the node to compare it with.
+    """Those ``postings`` (``token``, ``weight``, ``n``, ``node``) whose token has several, each with the node to compare it with.
 
-    That ``rep`` is the smallest node of the list that is large enough to be
-    similar, and null for such nodes themselves.  Lists are read in order, a row
+    That ``rep``, of size ``rep_n``, is the smallest node of the list that is large
+    enough to be similar, and null for such nodes themselves.  Lists are read in order, a row
     at a time, so their length doesn't matter.
     """
 
@@ -134,32 +135,55 @@ def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
             company[0] |= tokens[0] == token
             # Whether the last row has company only shows with the next frame.
             held, part = frame.iloc[-1:], frame.iloc[:-1][company[:-1]]
-            reps = []
+            reps, sizes = [], []
             for now, n, node in zip(part["token"].tolist(), part["n"].tolist(), part["node"].tolist(), strict=True):
                 if now == token and 100 * least >= percent * n:
                     reps.append(rep)
                 else:
                     token, rep, least = now, node, n
                     reps.append(None)
-            yield part.assign(rep=pd.array(reps, dtype="Int64"))
+                sizes.append(least)
+            yield part.assign(rep=pd.array(reps, dtype="Int64"), rep_n=sizes)
         if held is not None and held["token"].iloc[0] == token:
             similar = 100 * least >= percent * held["n"].iloc[0]
-            yield held.assign(rep=pd.array([rep if similar else None], dtype="Int64"))
+            yield held.assign(rep=pd.array([rep if similar else None], dtype="Int64"), rep_n=least)
 
-    ordered = postings.select("token", "n", "node").repartition("token").sortWithinPartitions("token", "n", "node")
-    return ordered.mapInPandas(read, "token long, n long, node long, rep long")
+    ordered = postings.select("token", "weight", "n", "node").repartition("token").sortWithinPartitions("token", "n", "node")
+    return ordered.mapInPandas(read, "token long, weight long, n long, node long, rep long, rep_n long")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose ``sets`` (``node``, ``grams``) are similar enough."""
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
+def promising_pairs(candidates: DataFrame, percent: int) -> DataFrame:
+    """Different pairs of ``candidates`` (``a``, ``a_n``, ``b``, ``b_n``, ``weight``) that share enough of their prefixes.
+
+    There is one candidate for each n-gram that two prefixes share.  Beyond the
+    prefix that ends first, two sets can share no more than what is left of that
+    set, so similar ones must share the rest inside.
+    """
+    beyond = F.ceil(percent * F.col("larger") / 100) - 1
     return (
-        pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-        .join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
+        candidates.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "greatest(a_n, b_n) AS larger", "a_n + b_n AS sizes", "weight")
+        .groupBy("a", "b", "larger", "sizes").agg(F.sum("weight").alias("shared"))
+        .filter((F.col("shared") + beyond) * (100 + percent) >= percent * F.col("sizes"))
+        .select("a", "b")
+    )
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose sets are similar enough, built anew from the texts of ``members``."""
+    pairs = stored(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    nodes = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+    sets = stored(_sets_of(docs, members.select("node", "doc_id").join(nodes, "node"), width), "compared-sets")
+    shared = F.size(F.array_intersect("a_grams", "b_grams"))
+    return stored(
+        pairs.join(sets.selectExpr("node AS b", "grams AS b_grams"), "b")
+        .join(sets.selectExpr("node AS a", "grams AS a_grams"), "a")
         .select("a", "b", shared.alias("both"), (F.size("a_grams") + F.size("b_grams")).alias("sizes"))
         .filter(f"100 * both >= {percent} * (sizes - both)")
         .select("a", "b")
+        .distinct(),
+        "similar",
     )
 
 
@@ -176,34 +200,32 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     firsts = members.groupBy("grp").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
     grouped = members.join(firsts, "grp").select("node", "n", "doc_id", "first", "size")
 
-    lists = stored(lists_with_company(groups.select(F.explode("prefix").alias("token"), "n", "node"), percent), "postings")
-    shared = lists.select(F.col("node").alias("first")).distinct().withColumn("listed", F.lit(True))
-    wanted = grouped.join(shared, "first", "left").filter("listed OR size > 1").select("doc_id", "node")
-    compared = stored(_sets_of(docs, wanted, width), "compared-sets")
+    tokens = groups.select(F.explode("prefix").alias("token"), F.lit(1).cast("long").alias("weight"), "n", "node")
+    lists = stored(lists_with_company(tokens, percent), "postings")
 
-    pairs = lists.filter("rep IS NOT NULL").selectExpr("node AS a", "rep AS b").unionAll(
-        grouped.filter("node <> first").selectExpr("node AS a", "first AS b")
-    )
-    links = stored(similar_pairs(pairs, compared, percent), "similar")
-    # From here on members speak for themselves.
-    postings = lists.select("token", F.col("node").alias("first")).join(grouped.select("first", "node", "n"), "first").drop("first")
-    # Members of one group are candidates for each other even if no other group shares their prefix.
-    own = grouped.filter("size > 1").select(F.col("first").alias("token"), "node", "n")
+    def by_rep(rows: DataFrame) -> DataFrame:
+        # A node's lists name different ones to compare it with, so a quarter of the n-grams is enough here.
+        told = rows.filter("rep IS NOT NULL").selectExpr("node AS a", "n AS a_n", "rep AS b", "rep_n AS b_n", "4 * weight AS weight")
+        return promising_pairs(told, percent)
+
+    pairs = by_rep(lists).unionAll(grouped.filter("node <> first").selectExpr("greatest(node, first) AS a", "least(node, first) AS b"))
+    links = similar_pairs(pairs, docs, members, width, percent)
+    # From here on members speak for themselves.  Those of one group share their whole prefix, be it in a list or not.
+    postings = lists.select("token", "weight", F.col("node").alias("first")).join(grouped.select("first", "node", "n"), "first").drop("first")
+    own = grouped.filter("size > 1").select(F.col("first").alias("token"), F.col("n").alias("weight"), "node", "n")
     postings = postings.unionByName(own)
     while True:
         components = connected_components(links)
         placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        speakers = placed.groupBy("token", "component").agg(F.min(F.struct("n", "node")).alias("least"), F.count(F.lit(1)).alias("size"))
-        mixed = stored(lists_with_company(speakers.select("token", "least.*"), percent), "mixed-lists")
-        found = stored(similar_pairs(mixed.filter("rep IS NOT NULL").selectExpr("node AS a", "rep AS b"), compared, percent), "similar")
+        speakers = placed.groupBy("token", "weight", "component").agg(F.min(F.struct("n", "node")).alias("least"), F.count(F.lit(1)).alias("size"))
+        mixed = stored(lists_with_company(speakers.select("token", "weight", "least.*"), percent), "mixed-lists")
+        found = similar_pairs(by_rep(mixed), docs, members, width, percent)
         if found.isEmpty():
             break
         links = links.unionAll(found)
     # Every pair of different components in a list has a side outside the list's largest component.
     largest = speakers.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
-    open_lists = stored(
-        placed.join(mixed.select("token").distinct(), "token").join(largest, "token"), "open-lists"
-    )
+    open_lists = stored(placed.join(mixed.select("token").distinct(), "token").join(largest, "token"), "open-lists")
     a, b = open_lists.filter("component <> largest").alias("a"), open_lists.alias("b")
     rest = a.join(
         b,
@@ -211,8 +233,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")),
-    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    found = stored(similar_pairs(rest, compared, percent), "similar")
+    ).selectExpr("a.node AS a", "a.n AS a_n", "b.node AS b", "b.n AS b_n", "a.weight")
+    found = similar_pairs(promising_pairs(rest, percent), docs, members, width, percent)
     if not found.isEmpty():
         components = connected_components(links.unionAll(found))
     owners = members.select("node", "doc_id").join(components, "node")
@@ -237,16 +259,21 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The n-grams of the ``wanted`` nodes, each from its own document."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    chosen = texts.join(wanted, texts["id"].eqNullSafe(wanted["doc_id"])).select("node", "text")
+    chosen = likely_among(texts, "id", wanted, "doc_id").join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("node", "text")
 
     def cut(frames):
+        done: set[int] = set()
         for frame in text_arrays.small_batches(frames):
+            # The join brought repeated rows together, so most repetitions end here.
+            frame = frame[~frame["node"].isin(done)].drop_duplicates()
             grams = text_grams(frame["text"].tolist(), width)
             # Rows that share an id but not their text don't belong to the node.
             real = [len(g) > 0 and _node(g) == node for g, node in zip(grams, frame["node"], strict=True)]
-            yield pd.DataFrame({"node": frame["node"][real], "grams": [g.view(np.int64) for g, good in zip(grams, real, strict=True) if good]})
+            found = pd.DataFrame({"node": frame["node"][real], "grams": [g.view(np.int64) for g, good in zip(grams, real, strict=True) if good]})
+            done.update(found["node"])
+            yield found
 
-    return chosen.mapInPandas(cut, "node long, grams array<long>").dropDuplicates(["node"])
+    return chosen.mapInPandas(cut, "node long, grams array<long>")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ is lost, a later pass reads the files again and recomputes nothing upstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import new_run_folder
 
@@ -22,3 +23,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = new_run_folder(spark, label)
     df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+FILTER_WORDS = 1 << 17
+
+
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't among ``wanted``, to shuffle less in a join that follows.
+
+    The wanted keys set bits in a table of at most ``FILTER_WORDS`` words, which
+    every executor gets.  The more keys there are, the fewer rows it keeps out; it
+    never drops a wanted one.
+    """
+
+    def word(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS))
+
+    def bit(column: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.lit(1), column), F.lit(64)).cast("int"))
+
+    bits = wanted.groupBy(word(wanted_key).alias("_word")).agg(F.bit_or(bit(wanted_key)).alias("_bits"))
+    marked = rows.withColumn("_own", word(key)).join(F.broadcast(bits), F.col("_own") == F.col("_word"))
+    return marked.filter(F.col("_bits").bitwiseAND(bit(key)) != 0).select(*rows.columns)
