@@ -7,7 +7,7 @@
 
 ``--data`` is the folder with users.parquet, bank_transactions.parquet,
 app_events.parquet and cards.parquet.  ``refresh --strict`` exits with an
-error when a data-quality assertion fails.
+error when a data-quality assertion fails, and so does ``checks``.
 """
 
 from __future__ import annotations
@@ -38,11 +38,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "build":
         result = jobs.build_marts(spark, args.data, args.as_of)
     elif args.command == "checks":
-        result = jobs.run_quality_checks(spark, args.data, args.as_of)
+        result = jobs.run_quality_checks(spark, args.data, args.as_of).persist()
     else:
         result = jobs.export_marts_csv(spark, args.data, args.as_of, args.target)
     result.show(100, truncate=False)
-    return 0
+    failed = args.command == "checks" and not result.filter("NOT passed").isEmpty()
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

@@ -136,3 +136,27 @@ def distinct_counts_and_median(rows, keys, id_column: str, flags: dict, value: s
         *[F.sum(F.when(F.col("_first"), F.col(f"_{name}"))).cast("long").alias(name) for name in flags],
         F.percentile(F.col(value).cast("double"), F.lit(0.5), F.col("_rows")).alias(median_name),
     )
+
+
+# Raw times have no time zone.  The functions below keep it that way: none of them depends on the session's zone.
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_seconds(time: Column) -> Column:
+    """Seconds from 1970-01-01 to a time without zone, to the microsecond."""
+    return (time - F.expr(_EPOCH)).cast("interval second").cast("decimal(20,6)")
+
+
+def hour_start(time: Column) -> Column:
+    """The beginning of the hour that holds a time without zone."""
+    return F.expr(_EPOCH) + F.floor(wall_seconds(time) / 3600).cast("long") * F.expr("INTERVAL '1' HOUR")
+
+
+def utc_instant(time: Column) -> Column:
+    """The instant at which clocks in UTC show a time without zone."""
+    return F.timestamp_micros((wall_seconds(time) * 1_000_000).cast("long"))
+
+
+def utc_hour(instant: Column) -> Column:
+    """The full hour that clocks in UTC show at an instant, as a time without zone."""
+    return F.expr(_EPOCH) + F.floor(F.unix_micros(instant) / 3_600_000_000).cast("long") * F.expr("INTERVAL '1' HOUR")

@@ -84,32 +84,3 @@ def active_days(activity: DataFrame) -> DataFrame:
     return activity.filter(F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()).select(
         "user_id", "activity_date"
     )
-
-
-# Reference SQL (DuckDB): the per user-day activity model, written as the
-# classic full outer join of the two daily aggregates.
-USER_ACTIVITY_SQL = """
-daily_events AS (
-    SELECT user_id, event_date AS activity_date, count(*) AS n_events,
-           count(DISTINCT event_type) AS unique_event_types
-    FROM stg_app_events GROUP BY 1, 2
-),
-daily_transactions AS (
-    SELECT user_id, transaction_date AS activity_date, count(*) AS n_transactions,
-           sum(amount) AS total_amount
-    FROM stg_transactions WHERE status = 'completed' GROUP BY 1, 2
-),
-int_user_activity AS (
-    SELECT coalesce(e.user_id, t.user_id) AS user_id,
-           coalesce(e.activity_date, t.activity_date) AS activity_date,
-           CAST(coalesce(e.n_events, 0) AS BIGINT) AS n_events,
-           CAST(coalesce(e.unique_event_types, 0) AS BIGINT) AS unique_event_types,
-           CAST(coalesce(t.n_transactions, 0) AS BIGINT) AS n_transactions,
-           CAST(coalesce(t.total_amount, 0) AS DECIMAL(28,2)) AS total_amount,
-           coalesce(CAST(t.total_amount AS DOUBLE) / t.n_transactions, 0.0) AS avg_transaction_amount,
-           1 AS is_active
-    FROM daily_events e
-    FULL OUTER JOIN daily_transactions t
-      ON e.user_id = t.user_id AND e.activity_date = t.activity_date
-)
-"""

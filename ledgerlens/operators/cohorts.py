@@ -189,47 +189,6 @@ def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, rsd: f
     )
 
 
-# Reference SQL (DuckDB), as common table expressions over the staged
-# relations and int_user_activity.
-RETENTION_BY_COHORT_SQL = """
-verified AS (
-    SELECT user_id, signup_date, signup_month, country, plan_type FROM stg_users WHERE kyc_status = 'verified'
-),
-cohort_activity AS (
-    SELECT u.*, datediff('day', u.signup_date, a.activity_date) AS day_number
-    FROM verified u LEFT JOIN int_user_activity a ON u.user_id = a.user_id
-),
-fct_retention AS (
-    SELECT signup_month, country, plan_type,
-           count(DISTINCT user_id) AS cohort_size,
-           count(DISTINCT CASE WHEN day_number = 1 THEN user_id END) AS retained_d1,
-           count(DISTINCT CASE WHEN day_number = 7 THEN user_id END) AS retained_d7,
-           count(DISTINCT CASE WHEN day_number = 30 THEN user_id END) AS retained_d30,
-           round(100.0 * count(DISTINCT CASE WHEN day_number = 1 THEN user_id END) / count(DISTINCT user_id), 2) AS retention_rate_d1,
-           round(100.0 * count(DISTINCT CASE WHEN day_number = 7 THEN user_id END) / count(DISTINCT user_id), 2) AS retention_rate_d7,
-           round(100.0 * count(DISTINCT CASE WHEN day_number = 30 THEN user_id END) / count(DISTINCT user_id), 2) AS retention_rate_d30
-    FROM cohort_activity GROUP BY 1, 2, 3
-)
-"""
-
-CHURN_BY_COHORT_SQL = """
-churn_flags AS (
-    SELECT u.user_id, u.signup_month, u.country, u.plan_type,
-           CASE WHEN la.last_active_date IS NULL THEN 1
-                WHEN datediff('day', la.last_active_date, DATE '{as_of}') >= 30 THEN 1 ELSE 0 END AS is_churned
-    FROM (SELECT user_id, signup_month, country, plan_type FROM stg_users WHERE kyc_status = 'verified') u
-    LEFT JOIN (SELECT user_id, max(activity_date) AS last_active_date FROM int_user_activity GROUP BY 1) la
-      ON u.user_id = la.user_id
-),
-fct_churn AS (
-    SELECT signup_month, country, plan_type,
-           count(DISTINCT user_id) AS total_users,
-           count(DISTINCT CASE WHEN is_churned = 1 THEN user_id END) AS churned_users,
-           round(100.0 * count(DISTINCT CASE WHEN is_churned = 1 THEN user_id END) / count(DISTINCT user_id), 2) AS churn_rate
-    FROM churn_flags GROUP BY 1, 2, 3
-)
-"""
-
 RETENTION_CURVE_SQL = """
 cohort_users AS (
     SELECT DISTINCT signup_month, user_id, signup_date FROM stg_users

@@ -269,25 +269,28 @@ def ltv_forecast(
     staged_users: DataFrame,
     staged_transactions: DataFrame,
     activity: DataFrame,
-    score_date: dt.date | str = "2024-10-02",
+    score_date: dt.date | str,
     horizon_days: int = 90,
+    data_end: dt.date | str | None = None,
 ) -> DataFrame:
     """Forecast each user's completed volume over the ``horizon_days`` after ``score_date``.
 
     A linear model on log scale is trained on the same features one horizon
     earlier (history before ``score_date - horizon`` predicting the volume of
     the following horizon), then applied to the history before
-    ``score_date``.  Where the data reaches past ``score_date`` the actual
-    volume is shown next to the forecast.
+    ``score_date``.  Every user gets a forecast, with or without history.  The
+    actual volume is shown next to it, unless ``data_end`` says that the data
+    stops before the horizon does.
     """
     score_day = dt.date.fromisoformat(str(score_date))
     train_day = score_day - dt.timedelta(days=horizon_days)
+    known = data_end is None or dt.date.fromisoformat(str(data_end)) >= score_day + dt.timedelta(days=horizon_days)
     users = staged_users.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
 
     def frame(day: dt.date) -> DataFrame:
         feats = activity_features(activity, day)
         target = volume_in_window(staged_transactions, day, horizon_days)
-        joined = users.join(feats, "user_id").join(target, "user_id", "left")
+        joined = users.join(feats, "user_id", "left").join(target, "user_id", "left")
         return joined.select(
             "user_id",
             *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in FORECAST_FEATURES],
@@ -307,7 +310,7 @@ def ltv_forecast(
         F.lit(score_day).alias("forecast_from"),
         F.lit(horizon_days).alias("horizon_days"),
         F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("forecast_volume"),
-        F.col("actual_volume").cast("decimal(28,2)").alias("actual_volume"),
+        F.when(F.lit(known), F.col("actual_volume").cast("decimal(28,2)")).alias("actual_volume"),
     )
 
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import wall_seconds
 from ledgerlens.sources.schemas import RAW_ID_COLUMNS
 
 # Columns that must be unique, per relation.
@@ -310,14 +311,14 @@ def activity_before_signup(
         .filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     )
     early = records.join(signups, "user_id").filter(F.col("created_at") < F.col("signup_at"))
-    seconds = F.unix_micros(F.col("signup_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    seconds = wall_seconds(F.col("signup_at")) - wall_seconds(F.col("created_at"))
     return early.select(
         "source",
         "record_id",
         "user_id",
         "created_at",
         "signup_at",
-        F.floor(seconds / F.lit(60_000_000)).cast("long").alias("minutes_before"),
+        F.floor(seconds / 60).cast("long").alias("minutes_before"),
     )
 
 

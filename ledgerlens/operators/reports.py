@@ -36,7 +36,7 @@ def exact_mean_2dp(total: Column, count: Column) -> Column:
     """
     cents = (total * F.lit(100)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    rounded = F.floor((cents * F.lit(2) + n) / (n * F.lit(2)))
+    rounded = F.call_function("div", cents * F.lit(2) + n, n * F.lit(2))
     return F.when(count > 0, rounded.cast("double") / F.lit(100.0))
 
 

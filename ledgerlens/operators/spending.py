@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY, MONEY_SUM, exact_mean
+from ledgerlens.functions.expressions import MONEY, MONEY_SUM, exact_mean, wall_seconds
 from ledgerlens.functions.ranking import value_positions
 from ledgerlens.operators.staging import completed
 
@@ -119,7 +119,7 @@ def inter_transaction_gaps(staged_transactions: DataFrame) -> DataFrame:
         .repartition("user_id", "piece")
         .distinct()
         .select("user_id", "created_at", "piece")
-        .withColumn("t", F.unix_micros(F.col("created_at").cast("timestamp")) / F.lit(1_000_000.0))
+        .withColumn("t", wall_seconds(F.col("created_at")).cast("double"))
     )
     in_piece = Window.partitionBy("user_id", "piece").orderBy("t")
     local = rows.withColumn("gap", F.col("t") - F.lag("t").over(in_piece))

@@ -387,6 +387,7 @@ def user_behaviour_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> D
     return models.assign_clusters(fitted, features)
 
 
-def ltv_forecast(spark: SparkSession, data_dir: str, score_date="2024-10-02", horizon_days: int = 90) -> DataFrame:
+def ltv_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 90) -> DataFrame:
+    """Forecast from ``as_of``, the day after the data ends, with all history before it."""
     m = _models(spark, data_dir)
-    return models.ltv_forecast(m.stg_users, m.stg_transactions, m.int_user_activity, score_date, horizon_days)
+    return models.ltv_forecast(m.stg_users, m.stg_transactions, m.int_user_activity, as_of, horizon_days, data_end=as_of)

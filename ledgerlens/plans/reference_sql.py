@@ -1,7 +1,7 @@
 """Reference SQL for the jobs, as plain DuckDB statements over the raw tables.
 
 Each statement reads the raw tables ``users``, ``bank_transactions``,
-``app_events`` and ``cards`` and states what a job returns in the most direct
+``app_events`` and ``cards``, and some of the models built from them, and states what a job returns in the most direct
 relational form (distinct counts, full outer joins, window ranks), with no
 concern for scale.  The tests run them with DuckDB on small tables and compare
 the results with the Spark jobs, which compute the same thing with plans that
@@ -11,30 +11,24 @@ only strings them together.
 
 from __future__ import annotations
 
-from ledgerlens.operators import activity, cohorts, customers, engagement, funnel, quality, reports, spending, staging
-from ledgerlens.plans.models import DEFAULT_AS_OF
+from ledgerlens.operators import cohorts, customers, engagement, funnel, quality, reports, spending, staging
 
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n"
 
 
-def model_ctes(as_of=DEFAULT_AS_OF) -> str:
-    """Staged relations, intermediates and the five marts as common table expressions."""
-    return _with(
-        staging.STAGED_RELATIONS_SQL,
-        activity.USER_ACTIVITY_SQL,
-        funnel.ONBOARDING_FUNNEL_SQL,
-        customers.TRANSACTION_FACT_SQL,
-        customers.CUSTOMER_DIMENSION_SQL.replace("{as_of}", str(as_of)),
-        cohorts.RETENTION_BY_COHORT_SQL,
-        cohorts.CHURN_BY_COHORT_SQL.replace("{as_of}", str(as_of)),
-        funnel.ACTIVATION_FUNNEL_SQL,
-    )
+#: Models that statements read as tables of these names, beside the raw ones.
+MODELS = ("int_user_activity", "int_onboarding_funnel", "dim_users", "fct_retention", "fct_churn", "fct_activation_funnel")
 
 
-def _over_models(body: str, *extra_ctes: str, as_of=DEFAULT_AS_OF) -> str:
-    ctes = model_ctes(as_of)
+def model_ctes() -> str:
+    """Staged relations and the transaction fact as common table expressions."""
+    return _with(staging.STAGED_RELATIONS_SQL, customers.TRANSACTION_FACT_SQL)
+
+
+def _over_models(body: str, *extra_ctes: str) -> str:
+    ctes = model_ctes()
     if extra_ctes:
         ctes = ctes.rstrip() + ",\n" + ",\n".join(c.strip().rstrip(",") for c in extra_ctes) + "\n"
     body = body.strip()
@@ -43,24 +37,21 @@ def _over_models(body: str, *extra_ctes: str, as_of=DEFAULT_AS_OF) -> str:
     return ctes + body
 
 
-def reference_statements(as_of=DEFAULT_AS_OF) -> dict[str, str]:
-    """Job name -> DuckDB statement computing the same result with default parameters."""
+def raw_table_statements() -> dict[str, str]:
+    """Those of ``reference_statements`` that need no table of ``MODELS``."""
+    return {job: sql for job, sql in reference_statements().items() if not any(model in sql for model in MODELS)}
 
-    def m(body: str, *extra: str) -> str:
-        return _over_models(body, *extra, as_of=as_of)
+
+def reference_statements() -> dict[str, str]:
+    """Job name -> DuckDB statement computing the same result with default parameters."""
+    m = _over_models
 
     return {
         "stg_users": m("SELECT * FROM stg_users"),
         "stg_transactions": m("SELECT * FROM stg_transactions"),
         "stg_app_events": m("SELECT * FROM stg_app_events"),
         "stg_cards": m("SELECT * FROM stg_cards"),
-        "int_user_activity": m("SELECT * FROM int_user_activity"),
-        "int_onboarding_funnel": m("SELECT * FROM int_onboarding_funnel"),
         "fct_transactions": m("SELECT * FROM fct_transactions"),
-        "dim_users": m("SELECT * FROM dim_users"),
-        "fct_retention": m("SELECT * FROM fct_retention"),
-        "fct_churn": m("SELECT * FROM fct_churn"),
-        "fct_activation_funnel": m("SELECT * FROM fct_activation_funnel"),
         "funnel_by_platform": m("SELECT * FROM funnel_by_platform", funnel.FUNNEL_BY_PLATFORM_SQL),
         "cohort_retention_curve": m("SELECT * FROM cohort_retention_curve", cohorts.RETENTION_CURVE_SQL),
         "top_users_by_lifetime_value": m(

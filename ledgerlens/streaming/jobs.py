@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY_SUM, exact_mean, zero_money_sum
+from ledgerlens.functions.expressions import MONEY_SUM, exact_mean, hour_start, utc_hour, utc_instant, zero_money_sum
 from ledgerlens.operators import staging
 from ledgerlens.operators.activity import activity_inputs
 from ledgerlens.sources.schemas import APP_EVENTS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -150,7 +150,7 @@ def stream_hourly_event_counts(
     """
     raw = _read_stream(spark, source_dir, APP_EVENTS_SCHEMA, files_per_trigger)
     staged = staging.stg_app_events(raw).filter(F.col("created_at").isNotNull())
-    hour = F.date_trunc("hour", F.col("created_at").cast("timestamp"))
+    hour = hour_start(F.col("created_at"))
     counts = staged.groupBy(hour.alias("window_start"), "event_type", "user_id").agg(
         F.count(F.lit(1)).alias("n_events")
     )
@@ -256,7 +256,7 @@ def stream_late_event_drops(
     staged = (
         staging.stg_app_events(raw)
         .filter(F.col("created_at").isNotNull())
-        .withColumn("event_time", F.col("created_at").cast("timestamp"))
+        .withColumn("event_time", utc_instant(F.col("created_at")))
     )
     windows = (
         staged.withWatermark("event_time", lateness)
@@ -280,11 +280,11 @@ def stream_late_event_drops(
     everything = (
         staging.stg_app_events(spark.read.schema(APP_EVENTS_SCHEMA).parquet(source_dir))
         .filter(F.col("created_at").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("created_at").cast("timestamp")).alias("window_start"))
+        .groupBy(F.window(utc_instant(F.col("created_at")), "1 hour").getField("start").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
     joined = everything.join(counted, "window_start", "left")
-    start = F.col("window_start").cast("timestamp_ntz")
+    start = utc_hour(F.col("window_start"))
     closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= closed_before
     n_counted = F.when(closed, F.coalesce("n_counted", F.lit(0))).cast("long")
     return joined.select(

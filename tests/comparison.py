@@ -12,11 +12,13 @@ import pandas as pd
 RAW_TABLES = ("users", "bank_transactions", "app_events", "cards")
 
 
-def duckdb_result(data_dir: str, sql: str, tables=RAW_TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_result(data_dir: str, sql: str, tables=RAW_TABLES, views=None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for t in tables:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        for name, path in (views or {}).items():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
         cur = con.execute(sql)
         cols = [d[0] for d in cur.description]
         return cols, cur.fetchall()
@@ -63,9 +65,9 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6) -> int:
+def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False, abs_tol: float = 1e-6, views=None) -> int:
     s_cols, s_rows = spark_rows(spark_df)
-    d_cols, d_rows = duckdb_result(data_dir, sql)
+    d_cols, d_rows = duckdb_result(data_dir, sql, views=views)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     s = [tuple(_norm(v) for v in r) for r in s_rows]
     d = [tuple(_norm(v) for v in r) for r in d_rows]

@@ -9,6 +9,7 @@ import math
 from fixtures import AS_OF, edge_tables
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import jobs
 from ledgerlens.operators import models as learned
 from ledgerlens.operators import reports, staging
 from ledgerlens.plans.models import BankModels
@@ -36,7 +37,7 @@ def test_planted_outlier_is_flagged(spark):
 
 def test_forecast_beats_a_zero_forecast_on_later_data(spark, medium_dir):
     bank = BankModels.from_dir(spark, medium_dir)
-    forecast = learned.ltv_forecast(bank.stg_users, bank.stg_transactions, bank.int_user_activity)
+    forecast = learned.ltv_forecast(bank.stg_users, bank.stg_transactions, bank.int_user_activity, "2024-10-02")
     assert forecast.filter(F.col("forecast_volume") < 0).count() == 0
     error = learned.forecast_error(forecast).first()
     assert error["mae"] < error["mae_of_zero_forecast"]
@@ -71,3 +72,10 @@ def test_dashboard_page_panels_equal_the_reports(spark):
     assert [(p["month"], p["n_transactions"]) for p in panels["monthly_volume"]] == [
         (r["month"].isoformat(), r["n_transactions"]) for r in monthly
     ]
+
+
+def test_forecast_covers_every_user_from_the_end_of_the_data(spark, small_dir):
+    users = jobs.stg_users(spark, small_dir).select("user_id").distinct()
+    forecast = jobs.ltv_forecast(spark, small_dir)
+    assert forecast.select("user_id").exceptAll(users).isEmpty() and users.exceptAll(forecast.select("user_id")).isEmpty()
+    assert forecast.filter("forecast_volume IS NULL OR actual_volume IS NOT NULL OR forecast_from <> '2025-01-01'").isEmpty()
