@@ -13,7 +13,7 @@ short prefix of them.  The join works on groups:
    smallest one only, and members of a group with its first.  What turns out
    similar joins up into components.
 3. Where a list still holds several components, one member of each is compared
-   in the same way, until nothing joins up any more.
+   with one of the largest, until hardly anything joins up any more.
 4. What is left are pairs of different components that share prefix n-grams.
    All that share enough of them are compared, so no link that could join two
    components is lost.
@@ -32,6 +32,8 @@ than n is one n-gram.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +70,7 @@ def text_grams(texts: list[str | None], width: int) -> list[np.ndarray]:
 def gram_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """In how many documents the n-grams of each cell occur; a few megabytes, whatever the corpus."""
 
-    def count(frames):
+    def tally(frames):
         cells = np.zeros(1 << CELL_BITS, dtype=np.int64)
         for frame in text_arrays.small_batches(frames):
             grams = np.concatenate(text_grams(frame["text"].tolist(), width))
@@ -83,7 +85,7 @@ def gram_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         return pd.DataFrame({"slice": frame["slice"].iloc[:1], "cells": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
     schema = "slice int, cells binary"
-    rows = docs.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).orderBy("slice").collect()
+    rows = docs.select("text").mapInPandas(tally, schema).groupBy("slice").applyInPandas(add, schema).orderBy("slice").collect()
     return np.frombuffer(b"".join(bytes(row["cells"]) for row in rows) or bytes(4 << CELL_BITS), dtype="<u4")
 
 
@@ -119,8 +121,8 @@ def prefixed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
     """Those ``postings`` (``token``, ``weight``, ``n``, ``node``) whose token has several, each with the node to compare it with.
 
-    That ``rep``, of size ``rep_n``, is the smallest node of the list that is large
-    enough to be similar, and null for such nodes themselves.  Lists are read in order, a row
+    That ``rep``, of size ``rep_n``, is the first node of the list, by ``place``, and
+    null for that node itself; where sizes differ too much, the next ones start anew.  Lists are read in order, a row
     at a time, so their length doesn't matter.
     """
 
@@ -137,7 +139,7 @@ def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
             held, part = frame.iloc[-1:], frame.iloc[:-1][company[:-1]]
             reps, sizes = [], []
             for now, n, node in zip(part["token"].tolist(), part["n"].tolist(), part["node"].tolist(), strict=True):
-                if now == token and 100 * least >= percent * n:
+                if now == token and 100 * min(least, n) >= percent * max(least, n):
                     reps.append(rep)
                 else:
                     token, rep, least = now, node, n
@@ -145,11 +147,12 @@ def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
                 sizes.append(least)
             yield part.assign(rep=pd.array(reps, dtype="Int64"), rep_n=sizes)
         if held is not None and held["token"].iloc[0] == token:
-            similar = 100 * least >= percent * held["n"].iloc[0]
+            n = held["n"].iloc[0]
+            similar = 100 * min(least, n) >= percent * max(least, n)
             yield held.assign(rep=pd.array([rep if similar else None], dtype="Int64"), rep_n=least)
 
-    ordered = postings.select("token", "weight", "n", "node").repartition("token").sortWithinPartitions("token", "n", "node")
-    return ordered.mapInPandas(read, "token long, weight long, n long, node long, rep long, rep_n long")
+    ordered = postings.repartition("token").sortWithinPartitions("token", "place", "n", "node")
+    return ordered.select("token", "weight", "n", "node").mapInPandas(read, "token long, weight long, n long, node long, rep long, rep_n long")
 
 
 def promising_pairs(candidates: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +203,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     firsts = members.groupBy("grp").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
     grouped = members.join(firsts, "grp").select("node", "n", "doc_id", "first", "size")
 
-    tokens = groups.select(F.explode("prefix").alias("token"), F.lit(1).cast("long").alias("weight"), "n", "node")
+    tokens = groups.select(F.explode("prefix").alias("token"), F.lit(1).cast("long").alias("weight"), F.lit(0).alias("place"), "n", "node")
     lists = stored(lists_with_company(tokens, percent), "postings")
 
     def by_rep(rows: DataFrame) -> DataFrame:
@@ -214,15 +217,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     postings = lists.select("token", "weight", F.col("node").alias("first")).join(grouped.select("first", "node", "n"), "first").drop("first")
     own = grouped.filter("size > 1").select(F.col("first").alias("token"), F.col("n").alias("weight"), "node", "n")
     postings = postings.unionByName(own)
-    while True:
+    for attempt in count():
         components = connected_components(links)
         placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        speakers = placed.groupBy("token", "weight", "component").agg(F.min(F.struct("n", "node")).alias("least"), F.count(F.lit(1)).alias("size"))
-        mixed = stored(lists_with_company(speakers.select("token", "weight", "least.*"), percent), "mixed-lists")
+        # Each time another member speaks for a component, and all others are compared with the largest one's.
+        draw = F.struct(F.xxhash64("node", F.lit(attempt)), "n", "node")
+        speakers = placed.groupBy("token", "weight", "component").agg(F.min(draw).alias("drawn"), F.count(F.lit(1)).alias("size"))
+        told = speakers.select("token", "weight", (-F.col("size")).alias("place"), "drawn.n", "drawn.node")
+        mixed = stored(lists_with_company(told, percent), "mixed-lists")
         found = similar_pairs(by_rep(mixed), docs, members, width, percent)
-        if found.isEmpty():
-            break
         links = links.unionAll(found)
+        # The last few are quicker to find among the pairs below.
+        if 100 * found.count() <= links.count():
+            components = connected_components(links)
+            break
     # Every pair of different components in a list has a side outside the list's largest component.
     largest = speakers.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
     open_lists = stored(placed.join(mixed.select("token").distinct(), "token").join(largest, "token"), "open-lists")
