@@ -17,7 +17,8 @@ Null, empty and blank texts have no tokens.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import log
+from math import inf, log
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from ledgerlens.llm.storage import documents_of
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 MAX_NODES = 600_000
+NEW_WORDS = 100_000
 _counters: dict[str, TokenTrie] = {}
 
 
@@ -49,13 +51,15 @@ def piece_scores(path: str) -> dict[str, float]:
 class TokenTrie(dict):
     """Number of tokens of each word met so far; missing words are worked out along the trie.
 
+    A node knows the best score and the number of tokens up to it, and how far
+    back the earliest piece began that could still go on after it.
     ``max_nodes`` bounds the trie; beyond it both start afresh.
     """
 
     def __init__(self, scores: Mapping[str, float], max_nodes: int = MAX_NODES):
         super().__init__()
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Beginnings of pieces that aren't pieces themselves can't end a cut, only go on.
+        self.scores = {piece[:end]: -inf for piece in scores for end in range(1, len(piece))} | dict(scores)
         self.unknown = min(scores.values(), default=0.0) - 10
         self.max_nodes = max_nodes
         self.forget()
@@ -63,31 +67,49 @@ class TokenTrie(dict):
     def forget(self) -> None:
         self.clear()
         self.next: dict[tuple[int, str], int] = {}
-        self.best, self.tokens = [0.0], [0]
-
-    def __missing__(self, word: str) -> int:
-        text, path, node = WORD_START + word, [0], 0
-        for end, char in enumerate(text, 1):
-            child = self.next.get((node, char))
-            if child is None:
-                child = self.next[node, char] = len(self.best)
-                size = len(char.encode("utf-8", "surrogatepass"))
-                best, tokens = self.best[node] + size * self.unknown, self.tokens[node] + size
-                for start in range(max(0, end - self.longest), end):
-                    score = self.scores.get(text[start:end])
-                    if score is not None and (score := score + self.best[path[start]]) > best:
-                        best, tokens = score, self.tokens[path[start]] + 1
-                self.best.append(best)
-                self.tokens.append(tokens)
-            path.append(child)
-            node = child
-        self[word] = self.tokens[node]
-        return self.tokens[node]
-
-    def count(self, words: list[str]) -> int:
-        if len(self.best) > self.max_nodes:
-            self.forget()
-        return sum(map(self.__getitem__, words))
+        self.best, self.tokens, self.open = [0.0], [0], [0]
+
+    def learn(self, words: set[str]) -> None:
+        """Work out words in alphabetical order, so that each goes on where it leaves the one before."""
+        text, path = "", [0]
+        for word in sorted(words):
+            before, text = text, WORD_START + word
+            shared = len(commonprefix((before, text)))
+            del path[shared + 1 :]
+            for end in range(shared + 1, len(text) + 1):
+                step = path[-1], text[end - 1]
+                path.append(self.next.get(step) or self._grow(step, text, end, path))
+            self[word] = self.tokens[path[-1]]
+
+    def _grow(self, step: tuple[int, str], text: str, end: int, path: list[int]) -> int:
+        node, char = step
+        size = len(char.encode("utf-8", "surrogatepass"))
+        best, tokens, reach = self.best[node] + size * self.unknown, self.tokens[node] + size, 0
+        for start in range(end - 1 - self.open[node], end):
+            score = self.scores.get(text[start:end])
+            if score is not None:
+                reach = reach or end - start
+                if (score := score + self.best[path[start]]) > best:
+                    best, tokens = score, self.tokens[path[start]] + 1
+        child = self.next[step] = len(self.best)
+        self.best.append(best)
+        self.tokens.append(tokens)
+        self.open.append(reach)
+        return child
+
+    def count(self, texts: list[list[str]]) -> list[int]:
+        """Number of tokens of each text, given as its words."""
+        result: list[int] = []
+        new: set[str] = set()
+        for number, words in enumerate(texts, 1):
+            new |= {word for word in words if word not in self}
+            if len(new) >= NEW_WORDS or number == len(texts):
+                self.learn(new)
+                result += [sum(map(self.__getitem__, known)) for known in texts[len(result) : number]]
+                new = set()
+                if len(self.best) > self.max_nodes:
+                    self.forget()
+        return result
 
 
 def trie_of(path: str) -> TokenTrie:
@@ -103,8 +125,8 @@ def count_tokens(docs: DataFrame, vocabulary: str = VOCABULARY) -> DataFrame:
     @F.pandas_udf("n_words long, n_tokens long")
     def count(texts: pd.Series) -> pd.DataFrame:
         trie = trie_of(tokenizer_path(vocabulary))
-        words = ((text or "").split() for text in texts)
-        return pd.DataFrame([(len(w), trie.count(w)) for w in words], columns=["n_words", "n_tokens"])
+        words = [(text or "").split() for text in texts]
+        return pd.DataFrame({"n_words": [len(w) for w in words], "n_tokens": trie.count(words)})
 
     return docs.withColumn("_counts", count("text")).withColumns(
         {"n_words": F.col("_counts.n_words"), "n_tokens": F.col("_counts.n_tokens")}

@@ -32,14 +32,16 @@ def test_counts_equal_brute_force():
     trie = tc.TokenTrie(SCORES, max_nodes=40)
     words = ["", "a", "ab", "abb", "abba", "ba", "bab", "ü", "abüba", "aabbab", "abbaabba"]
     for word in words * 3:
-        assert trie.count([word]) in by_brute_force(word)[1]
+        assert trie.count([[word]])[0] in by_brute_force(word)[1]
+    for word, n in zip(words, trie.count([[word] for word in words]), strict=True):
+        assert n in by_brute_force(word)[1]
 
 
 def test_shared_beginnings_are_worked_out_once():
     trie = tc.TokenTrie(SCORES)
-    trie.count(["abba"])
+    trie.count([["abba"]])
     nodes = len(trie.best)
-    trie.count(["abbb", "abba", "abb"])
+    trie.count([["abbb", "abba"], ["abb"]])
     assert len(trie.best) == nodes + 1
 
 
