@@ -210,8 +210,8 @@ def user_behaviour_features(customers: DataFrame, activity: DataFrame) -> DataFr
         F.max("active_months").cast("double").alias("active_months"),
         F.max("total_cards").cast("double").alias("total_cards"),
     )
-    act = active_days(activity).join(activity.select("user_id", "activity_date", "n_events"), ["user_id", "activity_date"])
-    act = act.groupBy("user_id").agg(
+    known = activity.filter(F.col("user_id").isNotNull() & F.col("activity_date").isNotNull())
+    act = known.groupBy("user_id").agg(
         F.log1p(F.count(F.lit(1)).cast("double")).alias("log_active_days"),
         F.log1p(F.sum("n_events").cast("double")).alias("log_events"),
     )
@@ -219,8 +219,11 @@ def user_behaviour_features(customers: DataFrame, activity: DataFrame) -> DataFr
     return joined.select("user_id", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f) for f in CLUSTER_FEATURES])
 
 
-def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50) -> PipelineModel:
-    """Standardise the features, then run k-means (Lloyd iterations until the centres settle)."""
+def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> PipelineModel:
+    """Standardise the features, then run k-means until the centres settle.
+
+    Raises ``RuntimeError`` if they still move after ``max_iter`` iterations.
+    """
     estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="raw_features"),
@@ -228,7 +231,10 @@ def fit_user_clusters(features: DataFrame, k: int = 4, seed: int = 42, max_iter:
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=1e-6),
         ]
     )
-    return estimator.fit(features)
+    model = estimator.fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"the cluster centres still move after {max_iter} iterations")
+    return model
 
 
 def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:

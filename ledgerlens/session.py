@@ -42,10 +42,16 @@ def recommended_settings(total_cores: int, input_bytes: int | None = None) -> di
 
 
 def tune(spark: SparkSession, input_bytes: int | None = None) -> dict[str, str]:
-    """Apply ``recommended_settings`` where the session's configuration does not set them."""
+    """Apply ``recommended_settings`` where the session's configuration does not set them.
+
+    Shuffle partitions are only ever raised above the session's number.
+    """
     explicit = spark.sparkContext.getConf()
     applied = {}
-    for key, value in recommended_settings(spark.sparkContext.defaultParallelism, input_bytes).items():
+    settings = recommended_settings(spark.sparkContext.defaultParallelism, input_bytes)
+    partitions = "spark.sql.shuffle.partitions"
+    settings[partitions] = str(max(int(settings[partitions]), int(spark.conf.get(partitions))))
+    for key, value in settings.items():
         if not explicit.contains(key):
             spark.conf.set(key, value)
             applied[key] = value

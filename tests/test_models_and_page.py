@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 
+import pytest
 from fixtures import AS_OF, edge_tables
 from pyspark.sql import functions as F
 
@@ -79,3 +80,12 @@ def test_forecast_covers_every_user_from_the_end_of_the_data(spark, small_dir):
     forecast = jobs.ltv_forecast(spark, small_dir)
     assert forecast.select("user_id").exceptAll(users).isEmpty() and users.exceptAll(forecast.select("user_id")).isEmpty()
     assert forecast.filter("forecast_volume IS NULL OR actual_volume IS NOT NULL OR forecast_from <> '2025-01-01'").isEmpty()
+
+
+def test_clusters_that_do_not_settle_fail(spark):
+    rows = [(f"u{i}", *[float((i * (j + 3)) % 17) for j in range(len(learned.CLUSTER_FEATURES))]) for i in range(60)]
+    features = spark.createDataFrame(rows, ["user_id", *learned.CLUSTER_FEATURES])
+    with pytest.raises(RuntimeError):
+        learned.fit_user_clusters(features, max_iter=1)
+    fitted = learned.fit_user_clusters(features)
+    assert learned.assign_clusters(fitted, features).count() == 60
