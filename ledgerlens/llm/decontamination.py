@@ -1,8 +1,11 @@
 """Passages of a benchmark inside training documents, found despite small edits.
 
 Texts are compared in lower case with white space collapsed.  Every benchmark
-item is cut into segments of about a hundred characters, and each segment may
-occur with a few edits.  By the q-gram lemma, a place that holds a segment of
+item is cut into parts of about a hundred characters, which leave room for edits
+that lie close together, and into overlapping windows of ``WINDOW`` characters, one
+every ``STEP``.  So every excerpt of an item that has at least ``WINDOW + STEP - 1``
+characters holds a whole window, wherever it was cut.  Parts and windows are both
+segments, and each may occur with a few edits.  By the q-gram lemma, a place that holds a segment of
 length L with at most k edits shares at least L + 1 - q(k + 1) q-grams with it,
 all on neighbouring diagonals.  So the shared q-grams are counted in
 overlapping bands of diagonals, and only bands that reach the bound are
@@ -34,6 +37,8 @@ from ledgerlens.llm.text_arrays import mix, small_batches
 
 Q = 12
 SEGMENT = 100
+WINDOW = 60
+STEP = 20
 MIN_ITEM = 2 * Q
 EDIT_SHARE = 0.06
 BLOCK_CHARS = 4_000_000
@@ -67,6 +72,8 @@ class Segments:
     """A block of benchmark items, cut into segments, with an index of their q-grams."""
 
     item: np.ndarray
+    row: np.ndarray
+    is_part: np.ndarray
     chars: list[np.ndarray]
     edits: np.ndarray
     needed: np.ndarray
@@ -78,13 +85,17 @@ class Segments:
 
     @classmethod
     def of(cls, item_ids: list[int | None], texts: list[str | None]) -> Segments:
-        item, chars = [], []
-        for item_id, text in zip(item_ids, texts, strict=True):
+        item, row, is_part, chars = [], [], [], []
+        for number, (item_id, text) in enumerate(zip(item_ids, texts, strict=True)):
             all_chars = codes(normalised(text))
             if len(all_chars) >= MIN_ITEM:
                 parts = np.array_split(all_chars, max(1, round(len(all_chars) / SEGMENT)))
-                item += [item_id] * len(parts)
-                chars += parts
+                last = len(all_chars) - WINDOW
+                windows = [all_chars[at : at + WINDOW] for at in [*range(0, last, STEP), last] if last > 0]
+                item += [item_id] * (len(parts) + len(windows))
+                row += [number] * (len(parts) + len(windows))
+                is_part += [True] * len(parts) + [False] * len(windows)
+                chars += [*parts, *windows]
         lengths = np.array([len(c) for c in chars], dtype=np.int64)
         edits = np.minimum((EDIT_SHARE * lengths).astype(np.int64), (lengths - Q) // Q)
         hashes = [gram_hashes(c) for c in chars]
@@ -96,13 +107,15 @@ class Segments:
         maybe[grams >> np.uint64(64 - _FILTER_BITS)] = True
         return cls(
             np.array(item, dtype=object),
+            np.array(row, dtype=np.int64),
+            np.array(is_part, dtype=bool),
             chars,
             edits,
             lengths + 1 - Q * (edits + 1),
             grams,
             np.append(first, len(every)),
-            np.repeat(np.arange(len(chars)), sizes)[order],
-            np.concatenate([np.arange(n) for n in sizes] or [np.empty(0, dtype=np.int64)])[order],
+            np.repeat(np.arange(len(chars), dtype=np.int32), sizes)[order],
+            np.concatenate([np.arange(n, dtype=np.int32) for n in sizes] or [np.empty(0, dtype=np.int32)])[order],
             maybe,
         )
 
@@ -121,7 +134,7 @@ class Segments:
             n = copies[a:b]
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             where = np.repeat(self.gram_first[gram[a:b]], n) + nth
-            segment = self.gram_segment[where]
+            segment = self.gram_segment[where].astype(np.int64)
             # Where the segment would begin; shifted so that it is never negative.
             diagonal = np.repeat(at[a:b], n) - self.gram_at[where] + 2 * SEGMENT
             width = self.edits[segment] + 1
@@ -134,9 +147,8 @@ class Segments:
         segment, band = segment[enough], (keys % span)[enough]
         return segment, band * (self.edits[segment] + 1) - 2 * SEGMENT
 
-    def matches(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Segment, edits and beginning of every verified place in ``text``."""
-        segment, begin = self.candidates(text)
+    def matches(self, text: np.ndarray, segment: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segment, edits and beginning of those candidates in ``text`` that an alignment verifies."""
         results = [np.empty((3, 0), dtype=np.int64)]
         for one in np.unique(segment):
             edits, starts = int(self.edits[one]), begin[segment == one]
@@ -181,9 +193,10 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> It
 def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each pair of a document and a benchmark item of which it holds at least one segment.
 
-    Returns ``doc_id``, ``item_id``, how many ``segments`` the item has, how many
-    ``matched``, their fewest ``edits`` in sum, and about where the first lies in the
-    document's normalised text.
+    Returns ``doc_id``, ``item_id``, how many parts (``segments``) the item has, how
+    many ``matched``, their fewest ``edits`` in sum, and about where the first match
+    lies in the document's normalised text.  An excerpt that holds no whole part has 0
+    ``matched``, and the ``edits`` of its best window.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("length(text) > 0")
 
@@ -219,16 +232,29 @@ def _leaks(index: Segments, frame: pd.DataFrame) -> pd.DataFrame:
     texts = [normalised(text) for text in frame["text"]]
     gap = "\0" * (2 * SEGMENT)
     starts = np.cumsum([0, *(len(text) + len(gap) for text in texts)])
-    segment, edits, at = index.matches(codes(gap.join(texts)))
-    doc = np.searchsorted(starts, at + SEGMENT // 4, side="right") - 1
+    text = codes(gap.join(texts))
+
+    def doc_of(begin: np.ndarray) -> np.ndarray:
+        return np.searchsorted(starts, np.maximum(begin, 0) + SEGMENT // 4, side="right") - 1
+
+    segment, begin = index.candidates(text)
+    is_part = index.is_part[segment]
+    parts = index.matches(text, segment[is_part], begin[is_part])
+    # Windows matter only where a document holds no whole part of the item.
+    rows = index.row.max(initial=0) + 1
+    settled = np.isin(doc_of(begin) * rows + index.row[segment], doc_of(parts[2]) * rows + index.row[parts[0]])
+    windows = index.matches(text, segment[~is_part & ~settled], begin[~is_part & ~settled])
+    segment, edits, at = (np.concatenate(both) for both in zip(parts, windows, strict=True))
+    doc = doc_of(at)
     hits = pd.DataFrame({"doc": doc, "segment": segment, "edits": edits, "at": np.maximum(at - starts[doc], 0)})
     hits = hits.groupby(["doc", "segment"], as_index=False).min()
     hits["item"] = [index.item[s] for s in hits["segment"]]
-    sizes = pd.Series(index.item).value_counts(dropna=False)
-    rows = [
-        (frame["doc_id"].iloc[doc], item, int(sizes[item]), len(own), int(own["edits"].sum()), int(own["at"].min()))
-        for (doc, item), own in hits.groupby(["doc", "item"], dropna=False)
-    ]
+    sizes = pd.Series(index.item[index.is_part]).value_counts(dropna=False)
+    rows = []
+    for (doc, item), own in hits.groupby(["doc", "item"], dropna=False):
+        whole = own["edits"][index.is_part[own["segment"]]]
+        fewest = whole.sum() if len(whole) else own["edits"].min()
+        rows.append((frame["doc_id"].iloc[doc], item, int(sizes[item]), len(whole), int(fewest), int(own["at"].min())))
     columns = [field.split()[0] for field in _RESULT.split(", ")]
     return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64", "item_id": "Int64"})
 

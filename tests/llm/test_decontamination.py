@@ -28,7 +28,6 @@ def test_matches_equal_brute_force():
     letters = np.array(list("abcdefgh "))
     item = "".join(rng.choice(letters, 95)).strip()
     index = dc.Segments.of([1], [item])
-    pattern = index.chars[0]
     for edits in [0, 1, 2, 4, 5, 6, 7, 9, 14] * 4:
         copy = list(dc.normalised(item))
         for _ in range(edits):
@@ -36,12 +35,13 @@ def test_matches_equal_brute_force():
             copy[at : at + int(rng.integers(0, 2))] = rng.choice(letters[:8], int(rng.integers(0, 2)))
         before = "".join(rng.choice(letters, int(rng.integers(0, 60))))
         text = dc.codes(before + "".join(copy) + "".join(rng.choice(letters, 40)))
-        best = fewest_edits(pattern, text)
-        _, found, _ = index.matches(text)
-        if best <= index.edits[0]:
-            assert found.min() == best
-        else:
-            assert len(found) == 0
+        segment, found, _ = index.matches(text, *index.candidates(text))
+        for one, pattern in enumerate(index.chars):
+            best = fewest_edits(pattern, text)
+            if best <= index.edits[one]:
+                assert found[segment == one].min() == best
+            else:
+                assert not (segment == one).any()
 
 
 def test_leaks_in_documents(spark, make_docs):
@@ -64,6 +64,18 @@ def test_leaks_in_documents(spark, make_docs):
     assert dc.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_cut_at_both_ends_leak(spark, make_docs):
+    shortest = dc.WINDOW + dc.STEP - 1
+    cuts = [(20, len(ITEM) - 20), *((at, at + shortest) for at in range(0, len(ITEM) - shortest + 1, 7))]
+    short = ITEM[:100]
+    docs = make_docs([f"Before it. {ITEM[a:b]} And after." for a, b in cuts] + [short[20:], short[:80], "Nothing of the kind."])
+    benchmark = spark.createDataFrame([(5, ITEM), (6, short)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in dc.find_leaks(docs, benchmark).collect()}
+    n = len(cuts)
+    assert {(i, 5) for i in range(n)} | {(n, 6), (n + 1, 6)} <= found
+    assert [r["doc_id"] for r in dc.without_leaks(docs, benchmark).collect()] == [n + 2]
+
+
 def test_every_exact_copy_is_found(spark, medium_dir):
     docs, benchmark = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     copies = docs.alias("d").join(benchmark.alias("b"), docs["text"].contains(benchmark["text"]))
