@@ -7,12 +7,12 @@ shorter suffix predicts.  To score a word, the longest suffix of what came
 before that is a state gives the probability; words that a state has not often
 seen get a share of its remaining mass by the next shorter one.
 
-All counts cover every training text.  Only states and transitions that make
-up at least ``MIN_SHARE`` of all words are kept in the tree, so there are at
-most ``1 / MIN_SHARE`` of each length, however large the corpus; the counts of
-single words have no such limit.  They are exchanged between groups of
-documents: each group asks once for every different word that it holds, the
-word's bucket adds up what all groups know, and answers.
+All counts cover every training text, and whatever occurs at least ``MIN_COUNT``
+times can become a state or a transition, so the tree grows with the corpus.  No
+machine holds it.  It is exchanged between groups of documents: each group asks
+once for every different word, then for every word after a common context, and
+then for the contexts; the buckets that these fall into add up what all groups
+know, and answer.
 
 Words are runs of anything but ASCII white space, with A-Z lowered; every text
 closes with an end, which counts as a word.  A null text is empty.  Rows that
@@ -21,7 +21,8 @@ share an id are scored one by one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,13 @@ from ledgerlens.llm import text_arrays
 from ledgerlens.llm.labelled import fold
 from ledgerlens.llm.storage import documents_of, stored
 
-MIN_SHARE = 2e-5
+MIN_COUNT = 5
 MAX_CONTEXT = 3
 MIN_GAIN = 0.002
 DISCOUNT = 0.6
 END = np.uint64(0)
-_BITS = np.uint64(16)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ANSWER = "chunk string, step int, bucket long, first binary, second binary, types long"
 
 _GROUP_SCHEMA = (
     "chunk string, doc_ids array<long>, held_out array<boolean>, ends array<long>, "
@@ -65,13 +67,8 @@ def _groups(frames):
         yield pd.DataFrame([row], columns=["chunk", "doc_ids", "held_out", "ends", "tokens", "words", "counts"])
 
 
-def word_counts(groups: DataFrame, buckets: int, common: int) -> DataFrame:
-    """Total training counts of every group's different words, in the groups' own order.
-
-    Returns one row a group and bucket (``chunk``, ``bucket``, ``counts``, and the
-    hashes of those words that occur at least ``common`` times), and one a bucket
-    without a ``chunk``, whose ``types`` says how many different words it has.
-    """
+def _dealt(requests: DataFrame, buckets: int, width: int) -> DataFrame:
+    """Cut each group's sorted ``words`` and their ``counts`` (``width`` bytes each) by the bucket of the word."""
     shift = np.uint64(64 - int(buckets - 1).bit_length()) if buckets > 1 else None
 
     def ask(frames):
@@ -86,165 +83,147 @@ def word_counts(groups: DataFrame, buckets: int, common: int) -> DataFrame:
                         "chunk": chunk,
                         "bucket": used.astype(np.int64),
                         "words": [words[8 * a : 8 * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                        "counts": [counts[4 * a : 4 * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                        "counts": [counts[width * a : width * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
                     }
                 )
 
+    asked = requests.select("chunk", "words", "counts")
+    return asked.mapInPandas(ask, "chunk string, bucket long, words binary, counts binary").groupBy("bucket")
+
+
+def _answers(frame: pd.DataFrame, step: int, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
+    cuts = np.cumsum([0, *(len(w) // 8 for w in frame["words"])])
+    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+    return pd.DataFrame(
+        {
+            "chunk": frame["chunk"], "step": step, "bucket": frame["bucket"],
+            "first": [first[a:b].tobytes() for a, b in parts], "second": [second[a:b].tobytes() for a, b in parts], "types": 0,
+        }
+    )
+
+
+def word_counts(requests: DataFrame, buckets: int, step: int = 0) -> DataFrame:
+    """Total training counts of every group's different words (or words after a context), in the groups' own order.
+
+    ``first`` holds the counts, and ``second`` marks each word for one of the groups
+    that know it.  The first row of a bucket says in ``types`` how many different words it has.
+    """
+
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         asked = np.frombuffer(b"".join(frame["words"]), dtype="<u8")
-        words, place = np.unique(asked, return_inverse=True)
+        words, at, place = np.unique(asked, return_index=True, return_inverse=True)
         totals = np.bincount(place, weights=np.frombuffer(b"".join(frame["counts"]), dtype="<u4"), minlength=len(words)).astype("<u8")
-        cuts = np.cumsum([0, *(len(w) // 8 for w in frame["words"])])
-        rows = []
-        for chunk, a, b in zip(frame["chunk"], cuts[:-1], cuts[1:], strict=True):
-            own = totals[place[a:b]]
-            rows.append((chunk, own.tobytes(), asked[a:b][own >= common].tobytes(), 0))
-        rows.append((None, b"", words[totals >= common].tobytes(), int((totals > 0).sum())))
-        return pd.DataFrame(rows, columns=["chunk", "counts", "common", "types"]).assign(bucket=frame["bucket"].iloc[0])
+        marked = np.zeros(len(asked), dtype=bool)
+        marked[at] = True
+        return _answers(frame, step, totals[place], marked).assign(types=[int((totals > 0).sum()), *[0] * (len(frame) - 1)])
 
-    asked = groups.select("chunk", "words", "counts").mapInPandas(ask, "chunk string, bucket long, words binary, counts binary")
-    return asked.groupBy("bucket").applyInPandas(answer, "chunk string, bucket long, counts binary, common binary, types long")
+    return _dealt(requests, buckets, 4).applyInPandas(answer, _ANSWER)
 
 
-@dataclass
-class SuffixTree:
-    """States by context length: sorted context keys, back-off factors, and transitions with their probabilities.
+def context_states(requests: DataFrame, buckets: int, step: int) -> DataFrame:
+    """For every group's different contexts, how often each occurs (0 unless it is a state) and its back-off factor."""
+
+    def answer(frame: pd.DataFrame) -> pd.DataFrame:
+        contexts, place = np.unique(np.frombuffer(b"".join(frame["words"]), dtype="<u8"), return_inverse=True)
+        sums = np.frombuffer(b"".join(frame["counts"]), dtype="<f8").reshape(-1, 4)
+        total, left, surprise, expected = (np.bincount(place, column, len(contexts)) for column in sums.T)
+        total = np.maximum(total, 1)
+        rest, expected_rest = 1 - left / total, np.maximum(1 - expected, 1e-9)
+        divergence = (surprise - left * np.log(total)) / total + rest * np.log(rest / expected_rest)
+        kept = divergence >= MIN_GAIN + 10 / total
+        return _answers(frame, step, np.where(kept, total, 0)[place], np.where(kept, rest / expected_rest, 0)[place])
+
+    return _dealt(requests, buckets, 32).applyInPandas(answer, _ANSWER)
 
-    Keys hold one common word in 16 bits each, the latest lowest; 0 stands for
-    all other words.
-    """
 
-    common: np.ndarray
+@dataclass
+class Root:
+    """How many words the training texts have, and how many different ones."""
+
     train_tokens: int
     types: int
-    contexts: list[np.ndarray] = field(default_factory=list)
-    backoff: list[np.ndarray] = field(default_factory=list)
-    transitions: list[np.ndarray] = field(default_factory=list)
-    probability: list[np.ndarray] = field(default_factory=list)
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
+    def chance(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words seen ``counts`` times; unseen ones share what discounting the others left."""
         total = max(self.train_tokens, 1)
         unseen = DISCOUNT * self.types / total if self.train_tokens else 1.0
         return np.where(counts > 0, (counts - DISCOUNT) / total, unseen)
 
-    def score(self, symbols: np.ndarray, counts: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Probability of each word of some texts; ``begins`` says how many words of its text precede each."""
-        result = self.root(counts)
-        for length, (contexts, backoff, keys, values) in enumerate(
-            zip(self.contexts, self.backoff, self.transitions, self.probability, strict=True), 1
-        ):
-            if not len(contexts):
-                break  # a longer context can't be a state without this one
-            context = context_keys(symbols, begins, length)
-            state, known = _find(contexts, context)
-            known &= begins >= length
-            step, seen = _find(keys, (context << _BITS) | symbols)
-            seen &= known & (symbols > 0)
-            result = np.where(seen, values[step], np.where(known, backoff[state] * result, result))
-        return result
-
-
-def context_keys(symbols: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` words before each word as one key (meaningless where fewer precede it)."""
-    key = np.zeros(len(symbols), dtype=np.uint64)
-    for back in range(length, 0, -1):
-        key[back:] = (key[back:] << _BITS) | symbols[:-back]
-    return key
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def symbols_of(words: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Number of each word among the common ones, from 1; 0 for others."""
-    at, known = _find(common, words)
-    return np.where(known, at + 1, 0).astype(np.uint64)
-
 
 def _positions(ends: np.ndarray) -> np.ndarray:
     sizes = np.diff(ends, prepend=0)
     return np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
 
 
-def add_level(tree: SuffixTree, keys: np.ndarray, counts: np.ndarray, context_counts: dict[int, int], common_counts: np.ndarray) -> None:
-    """Test the contexts of the next length, given common transitions (context and word) and their counts."""
-    length = len(tree.contexts) + 1
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-    contexts, first = np.unique(keys >> _BITS, return_index=True)
-    owner = np.repeat(np.arange(len(contexts)), np.diff([*first, len(keys)]))
-    totals = np.array([context_counts[int(c)] for c in contexts], dtype=float)
-    # What the longest suffix that is a state already predicts for the same words.
-    history = [(keys >> (_BITS * np.uint64(back))) & np.uint64(0xFFFF) for back in range(length, -1, -1)]
-    flat = np.stack(history, axis=1)[:, 1:].reshape(-1)
-    begins = np.tile(np.arange(length), len(keys))
-    expected = tree.score(flat, common_counts[flat.astype(np.int64)], begins)[length - 1 :: length]
-    given = (counts - DISCOUNT) / totals[owner]
-    rest = 1 - np.bincount(owner, given, len(contexts))
-    expected_rest = np.maximum(1 - np.bincount(owner, expected, len(contexts)), 1e-9)
-    divergence = np.bincount(owner, given * np.log(given / expected), len(contexts)) + rest * np.log(rest / expected_rest)
-    kept = divergence >= MIN_GAIN + 10 / totals
-    if length > 1:
-        suffix = contexts & np.uint64((1 << 16 * (length - 1)) - 1)
-        kept &= _find(tree.contexts[-1], suffix)[1]
-    tree.contexts.append(contexts[kept])
-    tree.backoff.append((rest / expected_rest)[kept])
-    tree.transitions.append(keys[kept[owner]])
-    tree.probability.append(given[kept[owner]])
-
-
-def fit_suffix_tree(groups: DataFrame, answers: DataFrame, train_tokens: int, common_from: int) -> SuffixTree:
-    """Grow the tree level by level; each level counts the transitions from the common contexts of the one before."""
-    spark = groups.sparkSession
-    # At most 1 / MIN_SHARE hashes, and one row a bucket.
-    totals = answers.filter("chunk IS NULL").agg(F.sum("types"), F.collect_list("common")).first()
-    common = np.unique(np.frombuffer(b"".join(map(bytes, totals[1])), dtype="<u8"))
-    tree = SuffixTree(common, train_tokens, totals[0] or 0)
-    if not train_tokens:
-        return tree
-    wanted: np.ndarray | None = None
-    context_counts: dict[int, int] = {}
-    common_counts = np.zeros(len(common) + 1)
-    for length in range(MAX_CONTEXT + 1):
-        shared = spark.sparkContext.broadcast((common, wanted))
-
-        def count(frames, length=length, shared=shared):
-            common, wanted = shared.value
-            held = [np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)]
+def _back(values: np.ndarray, by: int) -> np.ndarray:
+    """What stood ``by`` places before each (zero where there is none)."""
+    moved = np.zeros_like(values)
+    moved[by:] = values[:-by]
+    return moved
+
+
+def follow(row, root: Root, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Go through a group's answers up to ``step``, and return what it asks there.
+
+    Step 0 asked for words; for contexts of each length, the odd step asks for the
+    words after them and the even step for the contexts.  Past the last step, the
+    result is the count of each different word and the probability of every word.
+    """
+    replies = {n: (b"", b"") for n in range(step)}
+    for answer in sorted(row.answers, key=lambda a: (a["step"], a["bucket"])):
+        first, second = replies[answer["step"]]
+        replies[answer["step"]] = first + bytes(answer["first"]), second + bytes(answer["second"])
+    tokens, ends = np.frombuffer(row.tokens, dtype="<u4"), np.asarray(row.ends)
+    words, begins = np.frombuffer(row.words, dtype="<u8")[tokens], _positions(ends)
+    learned = np.repeat(~np.asarray(row.held_out, dtype=bool), np.diff(ends, prepend=0))
+    counts = np.frombuffer(replies[0][0], dtype="<u8").astype(float)
+    chance, common = root.chance(counts)[tokens], (counts >= MIN_COUNT)[tokens]
+    is_state, context = np.ones(len(words), dtype=bool), np.zeros(len(words), dtype=np.uint64)
+    for length in range(1, MAX_CONTEXT + 1):
+        context = text_arrays.mix(context * _FACTOR + _back(words, length))
+        # Only where the words before, as many as the context has, are common together.
+        at = np.flatnonzero((begins >= length) & _back(common, 1))
+        pairs, one, pair = np.unique(text_arrays.mix(context[at] * _FACTOR + words[at]), return_index=True, return_inverse=True)
+        if step == 2 * length - 1:
+            return pairs, np.bincount(pair, learned[at], len(pairs)).astype("<u4")
+        seen, marked = (np.frombuffer(r, dtype=t) for r, t in zip(replies[2 * length - 1], ("<u8", bool), strict=True))
+        contexts, owner = np.unique(context[at], return_inverse=True)
+        if step == 2 * length:
+            # Each transition enters the sums of its context once, through the group that it is marked for.
+            mine = marked & (seen >= MIN_COUNT)
+            left, expected, own = seen[mine] - DISCOUNT, chance[at[one[mine]]], owner[one[mine]]
+            sums = [(owner, learned[at]), (own, left), (own, left * np.log(left / expected)), (own, expected)]
+            return contexts, np.stack([np.bincount(who, what, len(contexts)) for who, what in sums], axis=1)
+        total, backoff = (np.frombuffer(r, dtype="<f8")[owner] for r in replies[2 * length])
+        n = seen[pair]
+        # A context is a state only if its shorter suffix is one.
+        known = is_state[at] & (total > 0)
+        given = np.where(n >= MIN_COUNT, (n - DISCOUNT) / np.maximum(total, 1), backoff * chance[at])
+        chance[at] = np.where(known, given, chance[at])
+        is_state, common = np.zeros_like(is_state), np.zeros_like(common)
+        is_state[at], common[at] = known, n >= MIN_COUNT
+    return counts, chance
+
+
+def _with_answers(groups: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    told = reduce(DataFrame.unionAll, answers).groupBy("chunk")
+    return groups.drop("counts").join(told.agg(F.collect_list(F.struct("step", "bucket", "first", "second")).alias("answers")), "chunk")
+
+
+def grow(groups: DataFrame, answers: list[DataFrame], root: Root, buckets: int) -> list[DataFrame]:
+    """Exchange transitions and contexts of each length in turn; returns all answers."""
+    for step in range(1, 2 * MAX_CONTEXT + 1):
+
+        def ask(frames, step=step):
             for frame in frames:
                 for row in frame.itertuples(index=False):
-                    ends = np.asarray(row.ends)
-                    symbols = symbols_of(np.frombuffer(row.words, dtype="<u8"), common)[np.frombuffer(row.tokens, dtype="<u4")]
-                    begins = _positions(ends)
-                    learned = np.repeat(~np.asarray(row.held_out, dtype=bool), np.diff(ends, prepend=0))
-                    context = context_keys(symbols, begins, length)
-                    good = learned & (begins >= length) & (symbols > 0)
-                    if wanted is not None:
-                        good &= _find(wanted, context)[1]
-                    keys, n = np.unique((context[good] << _BITS) | symbols[good], return_counts=True)
-                    merged, place = np.unique(np.concatenate([held[0], keys]), return_inverse=True)
-                    held = [merged, np.bincount(place, np.concatenate([held[1], n]), len(merged)).astype(np.int64)]
-            yield pd.DataFrame({"key": held[0].view(np.int64), "n": held[1]})
-
-        counted = (
-            groups.select("held_out", "ends", "tokens", "words").mapInPandas(count, "key long, n long")
-            .groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= common_from).toPandas()
-        )
-        keys, counts = counted["key"].to_numpy(np.int64).view(np.uint64), counted["n"].to_numpy()
-        if length:
-            add_level(tree, keys, counts, context_counts, common_counts)
-        else:
-            common_counts[keys.astype(np.int64)] = counts
-        context_counts = dict(zip(keys.tolist(), counts.tolist(), strict=True))
-        wanted = np.sort(keys)
-        if not len(keys):
-            break
-    return tree
+                    keys, values = follow(row, root, step)
+                    yield pd.DataFrame({"chunk": [row.chunk], "words": [keys.tobytes()], "counts": [values.tobytes()]})
+
+        requests = _with_answers(groups, answers).mapInPandas(ask, "chunk string, words binary, counts binary")
+        exchange = word_counts if step % 2 else context_states
+        answers = [*answers, stored(exchange(requests, buckets, step), "tree-answers")]
+    return answers
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -254,7 +233,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (single words' log10 probability
     with 0.1 added to each count) and ``score`` (the tree's log10 probability).
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     groups = stored(texts.mapInPandas(_groups, _GROUP_SCHEMA), "word-groups")
 
@@ -264,42 +242,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     size = groups.select("counts", "ends").mapInPandas(learned, "n long, docs long").agg(F.sum("n"), F.sum("docs")).first()
     total, n_docs = size[0] or 0, size[1] or 0
-    common_from = max(2, int(np.ceil(MIN_SHARE * total)))
     buckets = 1 << max(0, (n_docs // 2000).bit_length())
-    answers = stored(word_counts(groups, buckets, common_from), "word-counts")
-    tree = fit_suffix_tree(groups, answers, total, common_from)
-    shared = spark.sparkContext.broadcast(tree)
+    counted = stored(word_counts(groups, buckets), "word-counts")
+    root = Root(total, counted.agg(F.sum("types")).first()[0] or 0)
+    answers = grow(groups, [counted], root, buckets)
 
     def score(frames):
-        tree = shared.value
-        smoothing = tree.train_tokens + 0.1 * (tree.types + 1)
+        smoothing = root.train_tokens + 0.1 * (root.types + 1)
         for frame in frames:
             for row in frame.itertuples(index=False):
-                known = sorted(row.answers, key=lambda a: a["bucket"])
-                counts = np.frombuffer(b"".join(bytes(a["counts"]) for a in known), dtype="<u8").astype(float)
-                # Common words come back with their hashes, in the order of the counts.
-                symbols = np.zeros(len(counts), dtype=np.uint64)
-                symbols[counts >= common_from] = symbols_of(np.frombuffer(b"".join(bytes(a["common"]) for a in known), dtype="<u8"), tree.common)
+                counts, chance = follow(row, root, 2 * MAX_CONTEXT + 1)
                 tokens, ends = np.frombuffer(row.tokens, dtype="<u4"), np.asarray(row.ends)
                 starts = np.concatenate([[0], ends[:-1]])
                 base = np.log10((counts + 0.1) / smoothing)[tokens]
-                chance = np.log10(tree.score(symbols[tokens], counts[tokens], _positions(ends)))
                 yield pd.DataFrame(
                     {
                         "doc_id": pd.array([None if pd.isna(d) else int(d) for d in row.doc_ids], dtype="Int64"),
                         "held_out": row.held_out,
                         "n_tokens": ends - starts,
                         "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts),
-                        "train_tokens": tree.train_tokens,
+                        "train_tokens": root.train_tokens,
                         "base_score": np.add.reduceat(base, starts),
-                        "score": np.add.reduceat(chance, starts),
+                        "score": np.add.reduceat(np.log10(chance), starts),
                     }
                 )
 
-    told = answers.filter("chunk IS NOT NULL").groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts", "common")).alias("answers"))
-    return (
-        groups.select("chunk", "doc_ids", "held_out", "ends", "tokens").join(told, "chunk")
-        .mapInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return _with_answers(groups, answers).mapInPandas(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -39,11 +39,38 @@ def test_counts_and_base_scores_by_brute_force(make_docs):
     assert st.score_texts(make_docs(["a", None]), F.lit(True)).filter("score <= 0").count() == 2
 
 
-def test_contexts_that_matter_become_states_and_sum_to_one(spark, make_docs, monkeypatch):
-    monkeypatch.setattr(st, "MIN_SHARE", 1e-3)
-    trees = []
-    fit = st.fit_suffix_tree
-    monkeypatch.setattr(st, "fit_suffix_tree", lambda *args: trees.append(fit(*args)) or trees[-1])
+def plain_tree(texts):
+    """The same tree by dictionaries: a function that gives the probability of a word after some others."""
+    grams = Counter(tuple(ts[i : i + n]) for ts in map(tokens_of, texts) for n in range(1, 5) for i in range(len(ts) - n + 1))
+    words = {g[0]: n for g, n in grams.items() if len(g) == 1}
+    total, states = sum(words.values()), {}
+
+    def chance(context, word):
+        if not context:
+            return (words[word] - st.DISCOUNT) / total if word in words else st.DISCOUNT * len(words) / total
+        shorter = chance(context[1:], word)
+        if context not in states:
+            return shorter
+        given, backoff = states[context]
+        return given.get(word, backoff * shorter)
+
+    for length in range(1, 4):
+        after = {}
+        for gram, n in grams.items():
+            if len(gram) == length + 1 and grams[gram[:-1]] >= st.MIN_COUNT:
+                after.setdefault(gram[:-1], {})[gram[-1]] = n
+        for context, follows in after.items():
+            seen = sum(follows.values())
+            given = {w: (n - st.DISCOUNT) / seen for w, n in follows.items() if n >= st.MIN_COUNT}
+            expected = {w: chance(context[1:], w) for w in given}
+            rest, other = 1 - sum(given.values()), max(1 - sum(expected.values()), 1e-9)
+            gain = sum(p * log(p / expected[w]) for w, p in given.items()) + rest * log(rest / other)
+            if gain >= st.MIN_GAIN + 10 / seen and (length == 1 or context[1:] in states):
+                states[context] = given, rest / other
+    return chance, states, words
+
+
+def test_contexts_that_matter_become_states_and_sum_to_one(make_docs):
     rng = np.random.default_rng(4)
     # After "x" comes "y", after "z x" comes "w"; all else is drawn at random.
     texts = []
@@ -53,28 +80,26 @@ def test_contexts_that_matter_become_states_and_sum_to_one(spark, make_docs, mon
             if word == "x" and i + 2 < len(words):
                 words[i + 2] = "w" if before == "z" else "y"
         texts.append(" ".join(words))
-    rows = st.score_texts(make_docs(texts), F.col("doc_id") % 10 == 0).filter("held_out").collect()
-    assert sum(r["score"] for r in rows) > 0.9 * sum(r["base_score"] for r in rows)
-    tree = trees[0]
-    assert len(tree.contexts[0]) and len(tree.contexts[1])
-    counts = np.array([0.0, *[c for c in common_counts(texts, tree)]])
-    symbols = np.arange(len(tree.common) + 1, dtype=np.uint64)
-    for context in [*tree.contexts[0][:3], *tree.contexts[1][:3]]:
-        history = [int(context) >> 16, int(context) & 0xFFFF]
-        total = 0.0
-        for symbol in symbols:
-            text = np.array([*[h for h in history if h], symbol], dtype=np.uint64)
-            total += tree.score(text, counts[text.astype(int)], np.arange(len(text)))[-1]
-        assert total == pytest.approx(1, abs=1e-6)
-
-
-def common_counts(texts, tree):
-    from ledgerlens.llm import text_arrays
-
-    learned = [t for i, t in enumerate(texts) if i % 10]
-    buffer, starts = text_arrays.joined(learned)
-    found = Counter(text_arrays.words(buffer, starts).hashes.tolist())
-    return [len(learned) if word == 0 else found[int(word)] for word in tree.common]
+    rows = st.score_texts(make_docs(texts).repartition(3), F.col("doc_id") % 10 == 0).collect()
+    held_out = [r for r in rows if r["held_out"]]
+    assert sum(r["score"] for r in held_out) > 0.9 * sum(r["base_score"] for r in held_out)
+    chance, states, words = plain_tree([t for i, t in enumerate(texts) if i % 10])
+    assert {len(context) for context in states} >= {1, 2}
+    for context in states:
+        assert sum(chance(context, word) for word in [*words, "unseen"]) == pytest.approx(1, abs=1e-6)
+    for row in rows:
+        tokens = tokens_of(texts[row["doc_id"]])
+        expected = sum(log10(chance(tuple(tokens[max(0, i - 3) : i]), word)) for i, word in enumerate(tokens))
+        assert row["score"] == pytest.approx(expected)
+
+
+def test_rare_contexts_count_in_large_corpora_too(make_docs):
+    rng = np.random.default_rng(5)
+    filler = [" ".join(map(str, rng.integers(0, 1000, 50_000))) for _ in range(10)]
+    docs = make_docs([*filler, *["salt pepper"] * 6, "salt pepper"])
+    row = st.score_texts(docs, F.col("doc_id") == 16).filter("held_out").first()
+    # "pepper" follows each of the six "salt", and the text ends after each "pepper".
+    assert row["score"] > log10(6 / 500_000) + 2 * log10(0.85)
 
 
 def test_held_out_texts_are_likelier_than_by_single_words(spark, medium_dir):
