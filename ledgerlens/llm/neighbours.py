@@ -9,7 +9,8 @@ promise neighbours.
 How many leaves to visit is measured, not guessed: for some queries the exact
 neighbours are found by comparing them with all vectors, and visits are widened
 until the leaves seen hold the wanted share of those.  The same number then
-serves all queries.
+serves all queries, except that a query whose leaves hold too few vectors goes on
+until there are enough.
 
 Leaves of any size are searched in blocks of bounded size, so a vector with
 very many copies costs more blocks but no larger ones.
@@ -64,10 +65,10 @@ class Tree:
             waiting += [(child, rows[nearest == i]) for i, child in enumerate(self.children[node]) if (nearest == i).any()]
         return result
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, most promising first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, least: int, rows: np.ndarray | None = None, enough: int = 0) -> list[int]:
+        """The first ``least`` leaves for a query, most promising first, and more until their ``rows`` are ``enough``."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < least or held < enough):
             _, node = heapq.heappop(queue)
             while self.leaf[node] < 0:
                 distances = squared_distances(query[None], self.centres[node])[0]
@@ -77,6 +78,7 @@ class Tree:
                         heapq.heappush(queue, (float(distances[i]), child))
                 node = self.children[node][nearest]
             found.append(self.leaf[node])
+            held += int(rows[self.leaf[node]]) if rows is not None else 0
         return found
 
 
@@ -212,9 +214,15 @@ def find_neighbours(embeddings: DataFrame, is_query: str, k: int = 10, target: f
     if len(some):
         visits = needed_visits(tree, some, exact_neighbours(some, index, k).select("query_id", "leaf").toPandas(), target)
 
+    filled = index.groupBy("leaf").count().toPandas()
+    rows = np.zeros(tree.leaves, dtype=np.int64)
+    rows[filled["leaf"]] = filled["count"]
+    leaf_rows = spark.sparkContext.broadcast(rows)
+
     def probe(frames):
         for frame in frames:
-            leaves = [shared.value.visits(query, visits) for query in _matrix(frame["vector"])]
+            # One more than k, since a query meets itself.
+            leaves = [shared.value.visits(query, visits, leaf_rows.value, k + 1) for query in _matrix(frame["vector"])]
             yield frame.rename(columns={"vec_id": "query_id"}).assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
 
     probes = queries.mapInPandas(probe, "query_id long, vector array<double>, leaf long")

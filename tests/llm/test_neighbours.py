@@ -50,6 +50,14 @@ def test_many_copies_and_unusable_vectors(spark, monkeypatch):
     assert copies == truth[300]
 
 
+def test_outliers_among_clusters_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 100)
+    outliers = {300: [90.0, 90.0], 1: [91.0, 90.0], 2: [90.0, 93.0]}
+    rows = [(i, outliers.get(i, [float(i % 5), 1.0]), 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, leaf int")
+    assert recall(neighbours.find_neighbours(df, "vec_id % 100 = 0").collect(), brute_force(rows, 10)) >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert neighbours.find_neighbours(spark.createDataFrame([], schema), "vec_id % 100 = 0").count() == 0
