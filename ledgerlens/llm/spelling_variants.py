@@ -51,7 +51,8 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
             counts: Counter[str] = Counter()
             for text in frame["text"]:
                 counts.update(run.findall(lowered(text)))
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     counted = docs.select("text").filter("text IS NOT NULL").mapInPandas(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
