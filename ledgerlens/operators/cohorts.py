@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
@@ -100,6 +100,58 @@ def fct_churn(
     )
 
 
+def monthly_churn_history(
+    staged_users: DataFrame,
+    activity: DataFrame,
+    last_month: dt.date | str = "2024-12-01",
+    idle_days: int = CHURN_IDLE_DAYS,
+) -> DataFrame:
+    """Churn rate of verified users per country and plan as it stood at the end of each month.
+
+    A user's active days leave idle spells: from ``idle_days`` after one active
+    day up to the next, and before the first.  Each spell starts and stops
+    counting in one month, so a group's history is a running sum of those
+    steps over its months, and activity after a month never changes it.
+    """
+    group, last = ("country", "plan_type"), as_date(last_month)
+    users = (
+        verified_users(staged_users)
+        .filter(F.col("signup_date").isNotNull())
+        .groupBy(*group, "user_id")
+        .agg(F.min("signup_date").alias("signup_date"))
+        .withColumn("month", F.trunc("signup_date", "month"))
+        .filter(F.col("month") <= last)
+    )
+    days = active_days(activity)
+    next_day = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
+    after = days.select("user_id", F.date_add("activity_date", idle_days).alias("idle_from"), next_day.alias("idle_until"))
+    before = days.groupBy("user_id").agg(F.lit(None).cast("date").alias("idle_from"), F.min("activity_date").alias("idle_until"))
+    spells = after.filter("idle_until IS NULL OR idle_until > idle_from").unionByName(before)
+    # Users who were never active have no spell to join: both ends stay open.
+    idle = users.join(spells, "user_id", "left").select(
+        *group,
+        F.trunc(F.greatest("signup_date", "idle_from"), "month").alias("start"),
+        F.trunc("idle_until", "month").alias("stop"),
+    )
+    steps = idle.filter("stop IS NULL OR start < stop").select(
+        *group, F.inline(F.array(*[F.struct(F.col(c).alias("month"), F.lit(n).alias("churned")) for c, n in (("start", 1), ("stop", -1))]))
+    )
+    signups = users.select(*group, "month", F.lit(1).alias("users"))
+    months = users.groupBy(*group).agg(F.min("month").alias("first")).select(
+        *group, F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    changes = steps.filter(F.col("month") <= last).unionByName(signups, allowMissingColumns=True)
+    changes = changes.unionByName(months, allowMissingColumns=True).groupBy(*group, "month")
+    so_far = Window.partitionBy(*group).orderBy("month")
+    history = changes.agg(F.sum("users").alias("users"), F.sum("churned").alias("churned")).select(
+        F.last_day("month").alias("month_end"),
+        *group,
+        F.sum("users").over(so_far).alias("total_users"),
+        F.coalesce(F.sum("churned").over(so_far), F.lit(0)).alias("churned_users"),
+    )
+    return history.withColumn("churn_rate", percent("churned_users", "total_users"))
+
+
 def cohort_retention_curve(
     staged_users: DataFrame,
     activity: DataFrame,
@@ -220,3 +272,29 @@ cohort_retention_curve AS (
     FROM grid g LEFT JOIN curve_hits h ON g.signup_month = h.signup_month AND g.month_number = h.month_number
 )
 """
+
+MONTHLY_CHURN_HISTORY_SQL = """
+days AS (
+    SELECT user_id, event_date AS active_day FROM stg_app_events
+    UNION SELECT user_id, transaction_date FROM stg_transactions WHERE status = 'completed'
+),
+members AS (
+    SELECT country, plan_type, user_id, min(signup_date) AS signup_date FROM stg_users
+    WHERE kyc_status = 'verified' AND signup_date IS NOT NULL GROUP BY ALL
+),
+months AS (
+    SELECT last_day(CAST(unnest(generate_series(min(date_trunc('month', signup_date)), TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS DATE)) AS month_end
+    FROM members
+),
+latest AS (
+    SELECT month_end, country, plan_type, m.user_id, max(active_day) AS active_day
+    FROM members m JOIN months ON signup_date <= month_end
+    LEFT JOIN days d ON d.user_id = m.user_id AND active_day <= month_end GROUP BY ALL
+),
+monthly_churn_history AS (
+    SELECT month_end, country, plan_type, count(*) AS total_users,
+           count_if(active_day IS NULL OR month_end - active_day >= 30) AS churned_users,
+           round(100.0 * churned_users / total_users, 2) AS churn_rate
+    FROM latest GROUP BY month_end, country, plan_type
+)
+"""

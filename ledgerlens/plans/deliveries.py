@@ -31,6 +31,27 @@ MARTS = (TRANSACTIONS, CUSTOMERS, *COHORT_MARTS)
 RAW = {name: f"raw.{name}" for name in RAW_SCHEMAS}
 _TRANSACTION_COLUMNS = [c for c in customers.FCT_TRANSACTION_COLUMNS if c not in ("country", "plan_type", "age_bucket")]
 
+PLAN_OVERVIEW_SQL = """
+WITH customers AS (
+    SELECT country, plan_type, count(*) AS users, count_if(kyc_status = 'verified') AS verified_users,
+           sum(lifetime_value) AS lifetime_value
+    FROM product.dim_users GROUP BY country, plan_type
+),
+churn AS (
+    SELECT country, plan_type, sum(churned_users) AS churned_users FROM product.fct_churn GROUP BY country, plan_type
+),
+activation AS (
+    SELECT country, plan_type, sum(total_fully_activated) AS activated_users
+    FROM marketing.fct_activation_funnel GROUP BY country, plan_type
+)
+SELECT c.country, c.plan_type, users, verified_users, CAST(lifetime_value AS DECIMAL(38,2)) AS lifetime_value,
+       coalesce(churned_users, 0) AS churned_users, coalesce(activated_users, 0) AS activated_users
+FROM customers c
+LEFT JOIN churn h ON c.country <=> h.country AND c.plan_type <=> h.plan_type
+LEFT JOIN activation a ON c.country <=> a.country AND c.plan_type <=> a.plan_type
+"""
+"""Customers, value, churn and activation per country and plan, from the stored marts."""
+
 
 class ErasureIncomplete(RuntimeError):
     """Folders of earlier runs still hold erased rows; whoever keeps the storage has to delete them."""

@@ -9,12 +9,14 @@ plan and country slice); their defaults are the ones the dashboard uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS
-from ledgerlens.operators import cohorts, customers, engagement, funnel, models, quality, reports, spending
-from ledgerlens.plans import warehouse
+from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS, as_timestamp
+from ledgerlens.operators import cohorts, customers, engagement, funnel, models, quality, reports, spending, staging
+from ledgerlens.plans import deliveries, warehouse
+from ledgerlens.plans.mart_store import MartStore
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
-from ledgerlens.sources.raw import load_raw_tables_from
+from ledgerlens.sources.raw import RawTables, load_raw_tables_from
 from ledgerlens.sources.storage import new_run_folder, shared_root
 
 
@@ -77,6 +79,11 @@ def funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_by_platform(m.stg_users, m.stg_app_events)
 
 
+def monthly_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return cohorts.monthly_churn_history(m.stg_users, m.int_user_activity)
+
+
 def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return cohorts.cohort_retention_curve(m.stg_users, m.int_user_activity)
@@ -300,6 +307,11 @@ def pareto_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.pareto_volume_share(_models(spark, data_dir).stg_transactions)
 
 
+def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return customers.volume_reconciliation(m.raw.transactions, m.stg_users, m.dim_users)
+
+
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.volume_rollup(_models(spark, data_dir).fct_transactions)
 
@@ -317,14 +329,16 @@ def build_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
     return warehouse.build_marts(wh, load_raw_tables_from(spark, data_dir), as_of)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fail_on_check_failure=False) -> DataFrame:
-    """The nightly batch over the exports in ``data_dir``.
+def refresh_marts(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, fail_on_check_failure=False, root: str | None = None
+) -> DataFrame:
+    """The nightly batch over the exports in ``data_dir``, stored under ``root``.
 
     The exports are dirty by nature, so by default failed assertions are
     stored with the verdicts rather than raised; pass
     ``fail_on_check_failure=True`` to make the run fail on them.
     """
-    wh = warehouse.Warehouse.on_shared_storage(spark)
+    wh = warehouse.Warehouse(spark, root) if root else warehouse.Warehouse.on_shared_storage(spark)
     return warehouse.refresh_marts(wh, load_raw_tables_from(spark, data_dir), as_of, fail_on_check_failure)
 
 
@@ -333,6 +347,46 @@ def export_marts_csv(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ta
     return warehouse.export_marts_csv(marts, target or new_run_folder(spark, "csv-export"))
 
 
+def load_csv_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Replace the stored raw tables by the comma-separated exports in ``export_dir``."""
+    return warehouse.load_csv_exports(warehouse.Warehouse.on_shared_storage(spark), export_dir)
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cutoff="2024-12-01 00:00:00", root: str | None = None
+) -> DataFrame:
+    """Add the raw rows created from ``cutoff`` on to a store of marts and report what changed in each.
+
+    A new store first gets all earlier rows as a full load; ``root`` names a
+    store to go on with.  Rows without a time count as new.
+    """
+    store = MartStore(spark, root or new_run_folder(spark, "marts"))
+    tables = load_raw_tables_from(spark, data_dir).by_name().values()
+    is_early = F.coalesce(F.col("created_at") < as_timestamp(cutoff), F.lit(False))
+    if store.latest() is None:
+        store.publish(deliveries.full_load(store, RawTables(*[df.filter(is_early) for df in tables]), as_of))
+    later = RawTables(*[df.filter(~is_early) for df in tables])
+    return deliveries.apply_delivery(store, later, f"created from {cutoff}", as_of)
+
+
+def erase_user_data(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, user_ids: DataFrame | None = None) -> DataFrame:
+    """Store the tables of ``data_dir``, then erase users from them: by default those whose identity check failed."""
+    store = MartStore(spark, new_run_folder(spark, "marts"))
+    raw = load_raw_tables_from(spark, data_dir)
+    store.publish(deliveries.full_load(store, raw, as_of))
+    if user_ids is None:
+        user_ids = staging.stg_users(raw.users).filter("kyc_status = 'failed'").select("user_id")
+    return deliveries.erase_users(store, user_ids)
+
+
+def query_stored_marts(
+    spark: SparkSession, root: str | None = None, statement: str = deliveries.PLAN_OVERVIEW_SQL
+) -> DataFrame:
+    """Answer a SQL query from the marts that an earlier refresh stored under ``root``."""
+    wh = warehouse.Warehouse(spark, root) if root else warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.mart_store(wh).query(statement, deliveries.MARTS)
+
+
 def merge_new_transactions(spark: SparkSession, data_dir: str, cutoff="2024-07-01 00:00:00") -> DataFrame:
     wh = warehouse.Warehouse.on_shared_storage(spark)
     return warehouse.merge_new_transactions(wh, load_raw_tables_from(spark, data_dir), cutoff)

@@ -54,6 +54,8 @@ def reference_statements() -> dict[str, str]:
         "fct_transactions": m("SELECT * FROM fct_transactions"),
         "funnel_by_platform": m("SELECT * FROM funnel_by_platform", funnel.FUNNEL_BY_PLATFORM_SQL),
         "cohort_retention_curve": m("SELECT * FROM cohort_retention_curve", cohorts.RETENTION_CURVE_SQL),
+        "monthly_churn_history": m("SELECT * FROM monthly_churn_history", cohorts.MONTHLY_CHURN_HISTORY_SQL),
+        "volume_reconciliation": m("SELECT * FROM volume_reconciliation", customers.VOLUME_RECONCILIATION_SQL),
         "top_users_by_lifetime_value": m(
             "SELECT * FROM top_users_by_lifetime_value", customers.TOP_USERS_BY_VALUE_SQL
         ),

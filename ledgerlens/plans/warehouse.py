@@ -1,12 +1,12 @@
 """Stored tables: loading raw exports, building marts, refreshing, exporting, merging.
 
 Every write goes to a folder no earlier run has used, and the catalog table
-is then pointed at it (drop the external table entry, create it again over
-the new location).  So a new load or build replaces what readers see, a run
+is then pointed at it.  So a new load or build replaces what readers see, a run
 stopped part-way leaves the previous version in place and a rerun ends in the
 same state, and nothing here ever deletes files it did not write in the same
 run.  Folders live under the cluster's shared checkpoint folder unless a root
-is given.
+is given.  The nightly refresh keeps its tables in a ``MartStore``, where later
+processes find them.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers, quality, staging
+from ledgerlens.plans.deliveries import MARTS, RAW, full_load
+from ledgerlens.plans.mart_store import MartStore, drop_relation
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
-from ledgerlens.sources.raw import RawTables, read_csv_table
+from ledgerlens.sources.delimited import read_delimited, write_delimited
+from ledgerlens.sources.raw import RawTables
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 from ledgerlens.sources.storage import shared_root
 
@@ -55,14 +59,31 @@ class Warehouse:
         if bucket_by is not None:
             column, buckets = bucket_by
             writer.bucketBy(buckets, column).sortBy(column).saveAsTable(staging_name)
-            self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+            drop_relation(self.spark, f"{namespace}.{name}")
             self.spark.sql(f"ALTER TABLE {staging_name} RENAME TO {namespace}.{name}")
         else:
             writer.save()
-            self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-            self.spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{location}'")
+            self.point(namespace, name, location)
         return self.spark.table(f"{namespace}.{name}")
 
+    def write(self, df: DataFrame, namespace: str, name: str) -> str:
+        """Write ``df`` to a new folder that no table uses yet, and return it."""
+        location = f"{self.root}/{namespace}/{name}/v-{uuid.uuid4().hex}"
+        df.write.parquet(location)
+        return location
+
+    def point(self, namespace: str, name: str, location: str) -> None:
+        """Let ``namespace.name`` read from ``location``, in one step where its columns stay the same."""
+        self.ensure_namespace(namespace)
+        table = f"{namespace}.{name}"
+        if self.spark.catalog.tableExists(table) and self.spark.catalog.getTable(table).tableType != "VIEW":
+            if self.spark.table(table).schema == self.spark.read.parquet(location).schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(table)
+                return
+        drop_relation(self.spark, table)
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+
     def table(self, namespace: str, name: str) -> DataFrame:
         return self.spark.table(f"{namespace}.{name}")
 
@@ -93,10 +114,39 @@ def load_raw_tables(warehouse: Warehouse, raw: RawTables, namespace: str = RAW_N
     return _count_rows(stored).select("table_name", F.col("n_rows").alias("rows_loaded"))
 
 
-def read_raw_csv_exports(spark: SparkSession, folder: str) -> RawTables:
-    """Raw exports as CSV files with a header row, ``<folder>/<table>.csv`` (file or folder)."""
-    tables = {name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name) for name in RAW_SCHEMAS}
-    return RawTables(tables["users"], tables["bank_transactions"], tables["app_events"], tables["cards"])
+# Raw table name -> the file its export is delivered as.
+CSV_EXPORTS = {
+    "users": "users.csv",
+    "bank_transactions": "transactions.csv",
+    "app_events": "app_events.csv",
+    "cards": "cards.csv",
+}
+
+
+def load_csv_exports(warehouse: Warehouse, folder: str, namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """Replace the raw tables by the comma-separated exports in ``folder``.
+
+    All four exports are read to their end and stored before the first table
+    changes, so a missing column or a malformed value leaves every table as it
+    was.  Returns each table's rows and NULLs: ``table_name``, ``rows_loaded``,
+    ``null_values``.
+    """
+    spark = warehouse.spark
+    written = {
+        name: warehouse.write(read_delimited(spark, f"{folder.rstrip('/')}/{file}", RAW_SCHEMAS[name]), namespace, name)
+        for name, file in CSV_EXPORTS.items()
+    }
+    counts = []
+    for name, location in written.items():
+        warehouse.point(namespace, name, location)
+        nulls = sum((F.col(c).isNull().cast("long") for c in RAW_SCHEMAS[name].fieldNames()), F.lit(0))
+        rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(location)
+        counts.append(
+            rows.agg(F.count(F.lit(1)).alias("rows_loaded"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_values")).select(
+                F.lit(name).alias("table_name"), "rows_loaded", "null_values"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
 
 
 def stored_raw_tables(warehouse: Warehouse, namespace: str = RAW_NAMESPACE) -> RawTables:
@@ -150,40 +200,36 @@ def refresh_marts(
 ) -> DataFrame:
     """The nightly batch: load raw tables, build marts, then run the 24 checks.
 
-    Each stage starts only when the previous one returned; the check verdicts
-    are stored as ``quality.check_results`` and, with
-    ``fail_on_check_failure``, any failed assertion raises after all of them
-    have been evaluated.  Returns the stored tables with their row counts.
+    Everything is stored as one new version of the ``MartStore`` under the
+    warehouse's root, and published when the checks are done: readers see the
+    previous refresh until then.  The verdicts are stored as
+    ``quality.check_results``; with ``fail_on_check_failure``, a failed
+    assertion raises after all of them have been evaluated, and the previous
+    refresh stays.  Returns the stored tables with their row counts.
     """
-    loaded = load_raw_tables(warehouse, raw).collect()
-    built = build_marts(warehouse, stored_raw_tables(warehouse), as_of).collect()
-    stored_raw = stored_raw_tables(warehouse)
-    marts = stored_marts(warehouse)
+    store = mart_store(warehouse)
+    version = full_load(store, raw, as_of)
+    tables = [*RAW.values(), *MARTS]
+    stored = {table: store.read(version, table) for table in tables}
     relations = {
-        **BankModels(stored_raw, as_of).staged(),
-        "dim_users": marts["dim_users"],
-        "fct_transactions": marts["fct_transactions"],
+        **BankModels(RawTables(*[stored[table] for table in RAW.values()]), as_of).staged(),
+        "dim_users": stored["product.dim_users"],
+        "fct_transactions": stored["finance.fct_transactions"],
     }
     verdicts = warehouse.store(quality.run_quality_checks(relations), QUALITY_NAMESPACE, "check_results")
     if fail_on_check_failure:
         quality.assert_checks_pass(verdicts)
-    rows = [(RAW_NAMESPACE, r["table_name"], r["rows_loaded"]) for r in loaded]
-    rows += [(r["subject"], r["mart"], r["n_rows"]) for r in built]
+    store.register(store.publish(version), tables)
+    rows = [(*table.split("."), df.count()) for table, df in stored.items()]
     return warehouse.spark.createDataFrame(rows, "namespace string, table_name string, n_rows bigint")
 
 
-# Exporting -------------------------------------------------------------------
+def mart_store(warehouse: Warehouse) -> MartStore:
+    """Where the nightly refresh of a warehouse keeps its tables."""
+    return MartStore(warehouse.spark, f"{warehouse.root}/marts")
 
-CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    # Codes such as 'completed ' keep their stray spaces, as in the marts.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+
+# Exporting -------------------------------------------------------------------
 
 
 def export_marts_csv(marts: dict[str, DataFrame], target: str) -> DataFrame:
@@ -197,16 +243,11 @@ def export_marts_csv(marts: dict[str, DataFrame], target: str) -> DataFrame:
     counts = []
     for name, df in marts.items():
         path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-        back = df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
-        counts.append(({"mart": name}, back))
+        write_delimited(df, path)
+        counts.append(({"mart": name}, read_delimited(df.sparkSession, path, df.schema)))
     return _count_rows(counts)
 
 
-def read_exported_mart(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
-
-
 # Merging ---------------------------------------------------------------------
 
 

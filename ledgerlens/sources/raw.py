@@ -1,9 +1,8 @@
 """Readers for the raw exports.
 
-The exports come as Parquet files (one per table, ``<dir>/<table>.parquet``)
-or as CSV files with a header row.  Both are read with the declared schemas so
-that no job depends on type inference, and Catalyst can push filters and
-column selections into the Parquet scan.
+The exports come as Parquet files, one per table, ``<dir>/<table>.parquet``.
+They are read with the declared schemas so that no job depends on type
+inference, and Catalyst can push filters and column selections into the scan.
 """
 
 from __future__ import annotations
@@ -38,25 +37,6 @@ def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Scan a CSV export with a header row.
-
-    With a table ``name`` the declared schema is enforced (a malformed value
-    fails the read rather than silently turning into NULL); without one the
-    types are inferred, which costs an extra pass over the files.
-    """
-    reader = spark.read.option("header", True)
-    if name is None:
-        return reader.option("inferSchema", True).csv(path)
-    return (
-        reader.schema(RAW_SCHEMAS[name])
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
-
-
 def load_raw_tables_from(spark: SparkSession, data_dir: str) -> RawTables:
     """The four raw exports stored as ``<data_dir>/<table>.parquet``."""
     return RawTables(

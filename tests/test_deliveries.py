@@ -6,6 +6,7 @@ import os
 import subprocess
 import sys
 import tempfile
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -121,6 +122,24 @@ def test_erased_users_are_in_no_file(spark):
         deliveries.erase_users(MartStore(spark, store.root), spark.createDataFrame([("u2",)], "user_id string"))
 
 
+def test_a_later_process_queries_the_last_refresh(spark, tmp_path):
+    """The refresh runs in a process of its own; here only its folder is known."""
+    for name, df in edge_tables(spark).by_name().items():
+        df.write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    command = [sys.executable, "-m", "ledgerlens", "refresh", "--data", f"{tmp_path}/raw", "--as-of", str(AS_OF), "--root", f"{tmp_path}/store"]
+    repo = str(Path(__file__).parents[1])
+    subprocess.run(command, check=True, cwd=repo, env={**os.environ, "SPARK_SUBMIT_OPTS": "-Dspark.ui.enabled=false"}, capture_output=True)
+    store = warehouse.mart_store(warehouse.Warehouse(spark, f"{tmp_path}/store"))
+    rows = {(r.country, r.plan_type): tuple(r)[2:] for r in store.query(deliveries.PLAN_OVERVIEW_SQL, deliveries.MARTS).collect()}
+    assert rows == {("de", "free"): (4, 3, Decimal("35.50"), 3, 2), ("fr", "metal"): (1, 1, Decimal("0.00"), 0, 0)}
+    # A version that isn't published yet stays unseen, and statements can't write.
+    deliveries.full_load(store, edge_tables(spark, users=[]), AS_OF)
+    assert store.query("SELECT count(*) AS n FROM product.dim_users -- all\n;", deliveries.MARTS).first().n == 5
+    for statement in ("DROP VIEW product.dim_users", "INSERT INTO product.dim_users SELECT * FROM product.dim_users"):
+        with pytest.raises(ParseException):
+            store.query(statement, deliveries.MARTS)
+
+
 def test_tables_of_a_folder(spark, small_dir):
     raw = load_raw_tables_from(spark, small_dir)
     store = new_store(spark)

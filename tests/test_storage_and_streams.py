@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import BankModels
+from ledgerlens.sources.delimited import read_delimited
 from ledgerlens.sources.raw import load_raw_tables_from
 from ledgerlens.streaming import jobs as streams
 
@@ -65,7 +66,7 @@ def test_csv_export_round_trip(spark, small_dir, root):
     counts = {r["mart"]: r["n_rows"] for r in warehouse.export_marts_csv(marts, target).collect()}
     for name, df in marts.items():
         assert counts[name] == df.count()
-        back = warehouse.read_exported_mart(spark, f"{target}/{name}", df.schema)
+        back = read_delimited(spark, f"{target}/{name}", df.schema)
         assert _rows(back) == _rows(df)
 
 
