@@ -13,7 +13,9 @@ real ones; ``read_chat`` takes it out again and returns exactly what went in.
 
 Everything here is built from SQL functions.  Records of an unknown layout, and
 null or broken ones, get a null ``layout`` and null ``turns``; null roles and
-texts count as empty.
+texts count as empty.  A record of over a megabyte that can't be parsed is an
+error.  Tables with a row for each turn have no such limit: their texts never
+pass through JSON.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # The control strings above, and those of other common templates.
 _CONTROL = r"\|(?:turn|text|end|im_start|im_end|endoftext)\|>|/?s>|/?INST\]"
+LARGE_BYTES = 1 << 20
 _TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -99,7 +102,9 @@ def fingerprint(record: Column) -> Column:
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """``records`` with ``layout`` and ``turns``, read from the JSON text in column ``record``."""
-    parsed = records.withColumn("_parsed", F.try_parse_json(record)).withColumn("_print", fingerprint(F.col("_parsed")))
+    # Spark can't parse records beyond a size; of large ones, any that fails is an error.
+    value = F.when(F.octet_length(record) > LARGE_BYTES, F.parse_json(record)).otherwise(F.try_parse_json(record))
+    parsed = records.withColumn("_parsed", value).withColumn("_print", fingerprint(F.col("_parsed")))
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
     for name, must, may, mapping in reversed(LAYOUTS):
         variants = chain.from_iterable(combinations(may, n) for n in range(len(may) + 1))
@@ -151,23 +156,26 @@ def read_chat(formatted: DataFrame) -> DataFrame:
     return formatted.withColumn("turns", turns).withColumn("loss_texts", F.transform(masked, unescaped))
 
 
-def conversation_records(rows: DataFrame) -> DataFrame:
-    """One JSON record of messages for each ``conv_id``, from a table with a row a turn.
+def conversation_turns(rows: DataFrame) -> DataFrame:
+    """The canonical turns of each ``conv_id``, from a table with a row a turn.
 
-    Rows that share a turn number are ordered by role and text; rows without a
-    ``conv_id`` form one conversation.
+    Each conversation becomes a record whose texts are only named by their
+    place; once the record's layout has said which text belongs where, they are
+    put in.  Rows that share a turn number are ordered by role and text; rows
+    without a ``conv_id`` form one conversation.
     """
-    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    own = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("_rows"))
     messages = F.transform(
-        "turns",
-        lambda t: F.struct(F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("content")),
+        "_rows", lambda t, i: F.struct(F.coalesce(t.role, F.lit("")).alias("role"), i.cast("string").alias("content"))
     )
-    return rows.groupBy("conv_id").agg(turns.alias("turns")).select("conv_id", F.to_json(F.struct(messages.alias("messages"))).alias("record"))
+    turns = canonical_turns(own.withColumn("record", F.to_json(F.struct(messages.alias("messages")))))
+    text = "coalesce(_rows[cast(t.text as int)].text, '')"
+    return turns.select("conv_id", F.expr(f"transform(turns, t -> named_struct('role', t.role, 'text', {text}))").alias("turns"))
 
 
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Format all conversations, read them back and give sizes and digests of what was read."""
-    read = read_chat(format_chat(canonical_turns(conversation_records(rows))).drop("turns", "record"))
+    read = read_chat(format_chat(conversation_turns(rows)).drop("turns"))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     loss = F.array_join("loss_texts", "")
     return read.select(

@@ -21,6 +21,7 @@ share an id are treated one by one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -249,12 +250,14 @@ def _leaks(index: Segments, frame: pd.DataFrame) -> pd.DataFrame:
     hits = pd.DataFrame({"doc": doc, "segment": segment, "edits": edits, "at": np.maximum(at - starts[doc], 0)})
     hits = hits.groupby(["doc", "segment"], as_index=False).min()
     hits["item"] = [index.item[s] for s in hits["segment"]]
-    sizes = pd.Series(index.item[index.is_part]).value_counts(dropna=False)
+    # Items without an id count as one, and no id equals itself as a key only when it is None.
+    sizes = Counter(None if pd.isna(item) else int(item) for item in index.item[index.is_part])
     rows = []
     for (doc, item), own in hits.groupby(["doc", "item"], dropna=False):
         whole = own["edits"][index.is_part[own["segment"]]]
         fewest = whole.sum() if len(whole) else own["edits"].min()
-        rows.append((frame["doc_id"].iloc[doc], item, int(sizes[item]), len(whole), int(fewest), int(own["at"].min())))
+        item = None if pd.isna(item) else int(item)
+        rows.append((frame["doc_id"].iloc[doc], item, sizes[item], len(whole), int(fewest), int(own["at"].min())))
     columns = [field.split()[0] for field in _RESULT.split(", ")]
     return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64", "item_id": "Int64"})
 

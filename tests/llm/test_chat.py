@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat
@@ -59,3 +60,13 @@ def test_digests_of_odd_conversations(spark):
     expected = spark.range(1).select(F.sha2(F.lit("user\na\nuser\na\nassistant\nb\n"), 256)).first()[0]
     assert got[1]["turns_sha256"] == expected
     assert chat.chat_digests(df.limit(0)).count() == 0
+
+
+def test_very_long_conversations(spark):
+    size = 9_000_000
+    df = spark.range(2).selectExpr("1L AS conv_id", "id AS turn", "if(id = 0, 'user', 'assistant') AS role", f"repeat(char(97 + id), {size}) AS text")
+    row = chat.chat_digests(df).first()
+    assert (row.n_turns, row.loss_chars, row.formatted_chars > 2 * size) == (2, size, True)
+    record = df.select(F.concat(F.lit('{"prompt": "'), "text").alias("record"))
+    with pytest.raises(PySparkException):
+        chat.canonical_turns(record).collect()

@@ -82,3 +82,10 @@ def test_every_exact_copy_is_found(spark, medium_dir):
     expected = {tuple(r) for r in copies.select("doc_id", "item_id").collect()}
     found = {(r["doc_id"], r["item_id"]) for r in dc.benchmark_leaks(spark, medium_dir).collect()}
     assert expected and expected <= found
+
+
+def test_items_without_an_id(spark, make_docs):
+    other = ITEM.replace("carpenter", "gardener").replace("planks of oak", "rows of leeks")
+    items = spark.createDataFrame([(None, ITEM), (None, other), (3, ITEM[::-1])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.find_leaks(make_docs([f"So: {ITEM}", "Nothing here.", ITEM[::-1]]), items).collect()}
+    assert found == {(0, None), (2, 3)}
