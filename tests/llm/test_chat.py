@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -68,5 +69,5 @@ def test_very_long_conversations(spark):
     row = chat.chat_digests(df).first()
     assert (row.n_turns, row.loss_chars, row.formatted_chars > 2 * size) == (2, size, True)
     record = df.select(F.concat(F.lit('{"prompt": "'), "text").alias("record"))
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError)):
         chat.canonical_turns(record).collect()
