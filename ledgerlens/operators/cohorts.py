@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
@@ -100,6 +100,25 @@ def fct_churn(
     )
 
 
+def idle_spells(activity: DataFrame, idle_days: int = CHURN_IDLE_DAYS) -> DataFrame:
+    """When each known user was idle: ``idle_from`` (``idle_days`` after an active day) to ``idle_until``, the next one.
+
+    The spell before the first active day has no beginning, the last one no end.
+    """
+    days = active_days(activity)
+    next_day = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
+    after = days.select("user_id", F.date_add("activity_date", idle_days).alias("idle_from"), next_day.alias("idle_until"))
+    before = days.groupBy("user_id").agg(F.lit(None).cast("date").alias("idle_from"), F.min("activity_date").alias("idle_until"))
+    return after.filter("idle_until IS NULL OR idle_until > idle_from").unionByName(before)
+
+
+def months_of_groups(users: DataFrame, group: tuple[str, ...], last) -> DataFrame:
+    """Every month from a group's first signup to ``last``: ``month`` and, where any, rows of ``users`` signed up in it."""
+    first = users.groupBy(*group).agg(F.min("month").alias("first"))
+    months = first.select(*group, F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.withColumn("users", F.lit(0)).unionByName(users.select(*group, "month", F.lit(1).alias("users")))
+
+
 def monthly_churn_history(
     staged_users: DataFrame,
     activity: DataFrame,
@@ -122,13 +141,8 @@ def monthly_churn_history(
         .withColumn("month", F.trunc("signup_date", "month"))
         .filter(F.col("month") <= last)
     )
-    days = active_days(activity)
-    next_day = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    after = days.select("user_id", F.date_add("activity_date", idle_days).alias("idle_from"), next_day.alias("idle_until"))
-    before = days.groupBy("user_id").agg(F.lit(None).cast("date").alias("idle_from"), F.min("activity_date").alias("idle_until"))
-    spells = after.filter("idle_until IS NULL OR idle_until > idle_from").unionByName(before)
     # Users who were never active have no spell to join: both ends stay open.
-    idle = users.join(spells, "user_id", "left").select(
+    idle = users.join(idle_spells(activity, idle_days), "user_id", "left").select(
         *group,
         F.trunc(F.greatest("signup_date", "idle_from"), "month").alias("start"),
         F.trunc("idle_until", "month").alias("stop"),
@@ -136,14 +150,9 @@ def monthly_churn_history(
     steps = idle.filter("stop IS NULL OR start < stop").select(
         *group, F.inline(F.array(*[F.struct(F.col(c).alias("month"), F.lit(n).alias("churned")) for c, n in (("start", 1), ("stop", -1))]))
     )
-    signups = users.select(*group, "month", F.lit(1).alias("users"))
-    months = users.groupBy(*group).agg(F.min("month").alias("first")).select(
-        *group, F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    changes = steps.filter(F.col("month") <= last).unionByName(signups, allowMissingColumns=True)
-    changes = changes.unionByName(months, allowMissingColumns=True).groupBy(*group, "month")
+    changes = months_of_groups(users, group, last).unionByName(steps.filter(F.col("month") <= last), allowMissingColumns=True)
     so_far = Window.partitionBy(*group).orderBy("month")
-    history = changes.agg(F.sum("users").alias("users"), F.sum("churned").alias("churned")).select(
+    history = changes.groupBy(*group, "month").agg(F.sum("users").alias("users"), F.sum("churned").alias("churned")).select(
         F.last_day("month").alias("month_end"),
         *group,
         F.sum("users").over(so_far).alias("total_users"),
@@ -152,6 +161,38 @@ def monthly_churn_history(
     return history.withColumn("churn_rate", percent("churned_users", "total_users"))
 
 
+def time_to_churn_curve(
+    staged_users: DataFrame, activity: DataFrame, end: dt.date | str = "2024-12-31", idle_days: int = CHURN_IDLE_DAYS
+) -> DataFrame:
+    """Share of verified users of each plan not yet churned so many days after signup (Kaplan and Meier's estimate).
+
+    A user churns when first idle for ``idle_days``, signup counting as
+    activity.  Those who haven't churned by ``end`` count as at risk for as
+    long as they were followed, and no longer.
+    """
+    end = as_date(end)
+    users = (
+        verified_users(staged_users)
+        .filter(F.col("signup_date") <= end)
+        .groupBy("user_id", "plan_type")
+        .agg(F.min("signup_date").alias("signup_date"))
+    )
+    spells = users.join(idle_spells(activity, idle_days), "user_id", "left")
+    idle_on = F.greatest(F.date_add("signup_date", idle_days), "idle_from")
+    churned_on = F.when((F.col("idle_until").isNull() | (F.col("idle_until") > idle_on)) & (idle_on <= end), idle_on)
+    exits = spells.groupBy("user_id", "plan_type", "signup_date").agg(F.min(churned_on).alias("churned_on"))
+    days = exits.groupBy(
+        "plan_type", F.datediff(F.coalesce("churned_on", end), "signup_date").cast("long").alias("day")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("churned_on").alias("churned"))
+    by_day = Window.partitionBy("plan_type").orderBy("day")
+    at_risk = F.sum("n").over(Window.partitionBy("plan_type").orderBy(F.desc("day")))
+    return (
+        days.withColumn("at_risk", at_risk)
+        .filter("churned > 0")
+        .select("plan_type", "day", "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(by_day).alias("still_active"))
+    )
+
+
 def cohort_retention_curve(
     staged_users: DataFrame,
     activity: DataFrame,
@@ -210,13 +251,14 @@ def cohort_retention_curve(
     )
 
 
-def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Cohort retention with HyperLogLog++ distinct counts.
+def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, log_registers: int = 16) -> DataFrame:
+    """Cohort retention with sketched distinct counts.
 
     The cohort key set is exact.  The counts are sketches merged map-side,
     so the exact version's per-(cohort, user) aggregation level disappears:
-    one aggregation over the user and probe rows, whose state per cohort is
-    a fixed-size sketch however large the cohort.
+    one aggregation over the user and probe rows.  A small cohort's sketch is
+    a short list of hashes and nearly exact; a large one's has a fixed size,
+    and a standard error of 0.4 % at 2 to the 16 registers.
     """
     days = RETENTION_DAYS
     users = verified_users(staged_users).select(*COHORT, "user_id", "signup_date")
@@ -229,9 +271,12 @@ def approx_cohort_retention(staged_users: DataFrame, activity: DataFrame, rsd: f
     hits = active_days(activity).select("user_id", F.col("activity_date").alias("probe_date"), F.lit(1).alias("hit"))
     probed = probes.join(hits, ["user_id", "probe_date"], "left")
     hit_on = {n: F.when((F.col("day_number") == n) & F.col("hit").isNotNull(), F.col("user_id")) for n in days}
+
+    def distinct(users: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(users, F.lit(log_registers)))
+
     counts = probed.groupBy(*COHORT).agg(
-        F.approx_count_distinct("user_id", rsd).alias("cohort_size"),
-        *[F.approx_count_distinct(hit_on[n], rsd).alias(f"retained_d{n}") for n in days],
+        distinct("user_id").alias("cohort_size"), *[distinct(hit_on[n]).alias(f"retained_d{n}") for n in days]
     )
     return counts.select(
         *COHORT,
@@ -298,3 +343,39 @@ monthly_churn_history AS (
     FROM latest GROUP BY month_end, country, plan_type
 )
 """
+
+TIME_TO_CHURN_CURVE_SQL = """
+days AS (
+    SELECT user_id, event_date AS active_day FROM stg_app_events
+    UNION SELECT user_id, transaction_date FROM stg_transactions WHERE status = 'completed'
+),
+members AS (
+    SELECT user_id, plan_type, min(signup_date) AS signup_date FROM stg_users
+    WHERE kyc_status = 'verified' AND signup_date <= DATE '2024-12-31' GROUP BY ALL
+),
+followed AS (
+    SELECT user_id, plan_type, signup_date, signup_date AS active_day FROM members
+    UNION SELECT m.user_id, plan_type, signup_date, active_day FROM members m JOIN days d ON m.user_id = d.user_id
+    WHERE active_day BETWEEN signup_date AND DATE '2024-12-31'
+),
+gaps AS (
+    SELECT *, lead(active_day) OVER (PARTITION BY user_id, plan_type ORDER BY active_day) AS next_day FROM followed
+),
+exits AS (
+    SELECT user_id, plan_type, signup_date,
+           min(CASE WHEN active_day + 30 <= DATE '2024-12-31' AND (next_day IS NULL OR next_day > active_day + 30) THEN active_day + 30 END) AS churned_on
+    FROM gaps GROUP BY ALL
+),
+exit_days AS (
+    SELECT plan_type, coalesce(churned_on, DATE '2024-12-31') - signup_date AS day, churned_on IS NOT NULL AS is_churn FROM exits
+),
+curve AS (
+    SELECT a.plan_type, a.day, count(*) AS at_risk,
+           (SELECT count(*) FROM exit_days c WHERE is_churn AND c.day = a.day AND c.plan_type IS NOT DISTINCT FROM a.plan_type) AS churned
+    FROM (SELECT DISTINCT plan_type, day FROM exit_days WHERE is_churn) a
+    JOIN exit_days b ON b.day >= a.day AND b.plan_type IS NOT DISTINCT FROM a.plan_type GROUP BY a.plan_type, a.day
+),
+time_to_churn_curve AS (
+    SELECT plan_type, day, at_risk, churned, product(1 - churned / at_risk) OVER (PARTITION BY plan_type ORDER BY day) AS still_active FROM curve
+)
+"""

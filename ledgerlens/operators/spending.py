@@ -9,11 +9,14 @@ instead of one unpartitioned window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY, MONEY_SUM, exact_mean, wall_seconds
+from ledgerlens.functions.expressions import MONEY, MONEY_SUM, as_date, exact_mean, wall_seconds, zero_money_sum
 from ledgerlens.functions.ranking import value_positions
+from ledgerlens.operators.cohorts import months_of_groups
 from ledgerlens.operators.staging import completed
 
 # Powers-of-ten amount buckets: 0 below 1, then [1, 10) is 1 ... [1e6, 1e7) is 7, larger is 8.
@@ -179,6 +182,34 @@ def pareto_volume_share(staged_transactions: DataFrame, top_percents=(1, 10, 50)
     )
 
 
+def monthly_revenue_per_user(
+    staged_users: DataFrame, staged_transactions: DataFrame, last_month: dt.date | str = "2024-12-01"
+) -> DataFrame:
+    """Completed volume per signed-up user for each month, country and plan, idle users included.
+
+    Transactions are summed per user and month before they meet the user's groups.
+    """
+    group, last = ("country", "plan_type"), as_date(last_month)
+    users = (
+        staged_users.filter(F.col("signup_month") <= last)
+        .groupBy(*group, "user_id")
+        .agg(F.min("signup_month").alias("month"))
+    )
+    spent = (
+        completed(staged_transactions)
+        .filter(F.col("transaction_month") <= last)
+        .groupBy("user_id", F.col("transaction_month"))
+        .agg(F.sum("amount").alias("revenue"))
+    )
+    revenue = users.join(spent, "user_id").filter("transaction_month >= month").select(*group, F.col("transaction_month").alias("month"), "revenue")
+    months = months_of_groups(users, group, last).unionByName(revenue, allowMissingColumns=True).groupBy(*group, "month")
+    so_far = Window.partitionBy(*group).orderBy("month")
+    history = months.agg(F.sum("users").alias("users"), F.coalesce(F.sum("revenue").cast(MONEY_SUM), zero_money_sum()).alias("revenue"))
+    return history.select("month", *group, F.sum("users").over(so_far).alias("users"), "revenue").withColumn(
+        "revenue_per_user", exact_mean("revenue", "users")
+    )
+
+
 def volume_rollup(transactions_fact: DataFrame) -> DataFrame:
     """Completed volume by month, country and plan with subtotals and a grand total.
 
@@ -259,3 +290,22 @@ SELECT CAST(3 - grouping(transaction_month) - grouping(country) - grouping(plan_
 FROM fct_transactions WHERE status = 'completed'
 GROUP BY ROLLUP (transaction_month, country, plan_type)
 """
+
+MONTHLY_REVENUE_PER_USER_SQL = """
+members AS (
+    SELECT country, plan_type, user_id, min(signup_date) AS signup_date FROM stg_users WHERE signup_date IS NOT NULL GROUP BY ALL
+),
+group_months AS (
+    SELECT country, plan_type, CAST(unnest(generate_series(min(date_trunc('month', signup_date)), TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM members GROUP BY country, plan_type
+),
+spent AS (SELECT user_id, transaction_month, sum(amount) AS amount FROM stg_transactions WHERE status = 'completed' GROUP BY ALL),
+monthly_revenue_per_user AS (
+    SELECT month, g.country, g.plan_type, count(*) AS users, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS revenue,
+           CAST(revenue AS DOUBLE) / users AS revenue_per_user
+    FROM group_months g
+    JOIN members m ON g.country IS NOT DISTINCT FROM m.country AND g.plan_type IS NOT DISTINCT FROM m.plan_type AND signup_date <= last_day(month)
+    LEFT JOIN spent s ON s.user_id = m.user_id AND transaction_month = month
+    GROUP BY month, g.country, g.plan_type
+)
+"""

@@ -84,6 +84,11 @@ def monthly_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.monthly_churn_history(m.stg_users, m.int_user_activity)
 
 
+def time_to_churn_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return cohorts.time_to_churn_curve(m.stg_users, m.int_user_activity)
+
+
 def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return cohorts.cohort_retention_curve(m.stg_users, m.int_user_activity)
@@ -307,6 +312,11 @@ def pareto_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.pareto_volume_share(_models(spark, data_dir).stg_transactions)
 
 
+def monthly_revenue_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return spending.monthly_revenue_per_user(m.stg_users, m.stg_transactions)
+
+
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return customers.volume_reconciliation(m.raw.transactions, m.stg_users, m.dim_users)
@@ -387,6 +397,12 @@ def query_stored_marts(
     return warehouse.mart_store(wh).query(statement, deliveries.MARTS)
 
 
+def generate_load_test_data(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Invent activity for the users of ``data_dir`` and store it as raw tables of their own."""
+    wh = warehouse.Warehouse.on_shared_storage(spark)
+    return warehouse.generate_load_test_data(wh, load_raw_tables_from(spark, data_dir).users, seed)
+
+
 def merge_new_transactions(spark: SparkSession, data_dir: str, cutoff="2024-07-01 00:00:00") -> DataFrame:
     wh = warehouse.Warehouse.on_shared_storage(spark)
     return warehouse.merge_new_transactions(wh, load_raw_tables_from(spark, data_dir), cutoff)

@@ -55,6 +55,8 @@ def reference_statements() -> dict[str, str]:
         "funnel_by_platform": m("SELECT * FROM funnel_by_platform", funnel.FUNNEL_BY_PLATFORM_SQL),
         "cohort_retention_curve": m("SELECT * FROM cohort_retention_curve", cohorts.RETENTION_CURVE_SQL),
         "monthly_churn_history": m("SELECT * FROM monthly_churn_history", cohorts.MONTHLY_CHURN_HISTORY_SQL),
+        "time_to_churn_curve": m("SELECT * FROM time_to_churn_curve", cohorts.TIME_TO_CHURN_CURVE_SQL),
+        "monthly_revenue_per_user": m("SELECT * FROM monthly_revenue_per_user", spending.MONTHLY_REVENUE_PER_USER_SQL),
         "volume_reconciliation": m("SELECT * FROM volume_reconciliation", customers.VOLUME_RECONCILIATION_SQL),
         "top_users_by_lifetime_value": m(
             "SELECT * FROM top_users_by_lifetime_value", customers.TOP_USERS_BY_VALUE_SQL

@@ -24,6 +24,7 @@ from ledgerlens.operators import customers, quality, staging
 from ledgerlens.plans.deliveries import MARTS, RAW, full_load
 from ledgerlens.plans.mart_store import MartStore, drop_relation
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
+from ledgerlens.sources import synthetic
 from ledgerlens.sources.delimited import read_delimited, write_delimited
 from ledgerlens.sources.raw import RawTables
 from ledgerlens.sources.schemas import RAW_SCHEMAS
@@ -154,6 +155,17 @@ def stored_raw_tables(warehouse: Warehouse, namespace: str = RAW_NAMESPACE) -> R
     return RawTables(tables["users"], tables["bank_transactions"], tables["app_events"], tables["cards"])
 
 
+def generate_load_test_data(warehouse: Warehouse, users: DataFrame, seed: int = 42, namespace: str = "load_test") -> DataFrame:
+    """Store invented transactions, app events and cards for the given raw users; returns the transactions.
+
+    The same seed and users give the same rows.
+    """
+    known = synthetic.load_test_users(users)
+    warehouse.store(synthetic.synth_app_events(known, seed), namespace, "app_events")
+    warehouse.store(synthetic.synth_cards(known, seed), namespace, "cards")
+    return warehouse.store(synthetic.synth_transactions(known, seed), namespace, "bank_transactions")
+
+
 # Building --------------------------------------------------------------------
 
 

@@ -137,6 +137,16 @@ def synth_users(spark: SparkSession, n: int = 5000, seed: int = 42, partitions:
     )
 
 
+def load_test_users(users: DataFrame) -> DataFrame:
+    """Given users for whom activity can be invented: each verified user once, in the form of the raw table."""
+    staged_code = {c: F.lower(c).alias(c) for c in ("kyc_status", "plan_type", "device_type")}
+    verified = users.select("user_id", "created_at", "country", *staged_code.values()).filter(
+        F.col("user_id").isNotNull() & (F.col("kyc_status") == "verified") & (F.col("created_at").cast("date") <= F.lit(ACTIVITY_END))
+    )
+    fields = ("created_at", "country", *staged_code)
+    return verified.groupBy("user_id").agg(F.min(F.struct(*fields)).alias("u")).select("user_id", "u.*")
+
+
 def _children(parents: DataFrame, count: Column, name: str = "pos") -> DataFrame:
     """One row per parent and position 0..count-1 (no rows for a count of 0)."""
     return parents.select("*", F.posexplode(F.array_repeat(F.lit(0), count)).alias(name, "_unused")).drop("_unused")
@@ -166,7 +176,7 @@ def synth_transactions(users: DataFrame, seed: int = 42) -> DataFrame:
     day = _date_between(uniform(seed, key, "day"), F.col("signup"), F.lit(ACTIVITY_END))
     typed = rows.withColumn("type", tx_type)
     return typed.select(
-        F.format_string("tx_%s%03d", F.substring("user_id", 3, 20), F.col("pos")).alias("transaction_id"),
+        F.format_string("tx_%s_%03d", "user_id", "pos").alias("transaction_id"),
         "user_id",
         _at_midnight(day).alias("created_at"),
         F.round(amount, 2).alias("amount"),
@@ -207,7 +217,7 @@ def synth_app_events(users: DataFrame, seed: int = 42) -> DataFrame:
     )
     events = onboarding.unionByName(transfer).unionByName(later)
     return events.select(
-        F.format_string("ev_%s%04d", F.substring("user_id", 3, 20), F.col("pos")).alias("event_id"),
+        F.format_string("ev_%s_%04d", "user_id", "pos").alias("event_id"),
         "user_id",
         _at_midnight(F.col("day")).alias("created_at"),
         "event_type",
@@ -222,7 +232,7 @@ def synth_cards(users: DataFrame, seed: int = 42) -> DataFrame:
     rows = _children(base, F.when(second, F.lit(2)).otherwise(F.lit(1)))
     key = F.concat_ws("/", "user_id", "pos")
     return rows.select(
-        F.format_string("card_%s%01d", F.substring("user_id", 3, 20), F.col("pos")).alias("card_id"),
+        F.format_string("card_%s_%d", "user_id", "pos").alias("card_id"),
         "user_id",
         _at_midnight(F.date_add("signup", uniform_int(uniform(seed, key, "issue_lag"), 0, 5))).alias("created_at"),
         F.when(F.col("pos") == 0, F.lit("virtual")).otherwise(F.lit("physical")).alias("card_type"),

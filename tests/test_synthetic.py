@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality
 from ledgerlens.plans.models import BankModels
+from ledgerlens.plans.warehouse import Warehouse, generate_load_test_data
 from ledgerlens.sources import synthetic
+from ledgerlens.sources.raw import load_raw_tables_from
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +71,20 @@ def test_all_declared_checks_pass_on_synthetic_tables(tables):
     models = BankModels(tables)
     relations = {**models.staged(), "dim_users": models.dim_users, "fct_transactions": models.fct_transactions}
     quality.assert_checks_pass(quality.run_quality_checks(relations))
+
+
+def test_activity_invented_for_given_users(spark, medium_dir):
+    raw = load_raw_tables_from(spark, medium_dir)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerlens-wh-"))
+    rows = generate_load_test_data(wh, raw.users, seed=5)
+    verified = BankModels(raw).stg_users.filter("kyc_status = 'verified' AND signup_date IS NOT NULL")
+    counts = rows.groupBy("user_id").count()
+    assert counts.join(verified, "user_id", "left_anti").isEmpty() and verified.join(counts, "user_id", "left_anti").isEmpty()
+    total, ids, low, mean = rows.agg(
+        F.count("transaction_id"), F.count_distinct("transaction_id"), F.min("amount"), F.count(F.lit(1)) / F.count_distinct("user_id")
+    ).first()
+    assert total == ids == rows.count() and low > 0 and abs(mean - 28.3) < 2
+    median = rows.filter("type = 'payment'").agg(F.median("amount")).first()[0]
+    assert abs(median / 33.12 - 1) < 0.05
+    assert rows.exceptAll(generate_load_test_data(wh, raw.users.repartition(3), seed=5)).isEmpty()
+    assert wh.table("load_test", "cards").join(counts, "user_id", "left_anti").isEmpty()
