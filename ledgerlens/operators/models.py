@@ -150,49 +150,58 @@ ROBUST_Z_THRESHOLD = 3.5
 IQR_TO_SIGMA = 1.349
 
 
+def amount_baselines(log_amounts: DataFrame, staged_users: DataFrame, prior_weight: int, accuracy: int) -> DataFrame:
+    """What is usual for each user: ``median`` and ``sigma`` of log amounts, and ``own_share``.
+
+    A user's own quartiles count the more the longer their history; the rest
+    comes from the users of their plan, each of whom counts once however busy.
+    A plan's spread is that of its users' medians and of the typical user's
+    own amounts together.  Users without a plan or unknown to the bank form a
+    group of their own.
+    """
+    quartiles = F.percentile_approx("log_amount", [0.25, 0.5, 0.75], accuracy)
+    own = log_amounts.groupBy("user_id").agg(quartiles.alias("q"), F.count(F.lit(1)).alias("n"))
+    own = own.select("user_id", "n", F.col("q")[1].alias("own_median"), ((F.col("q")[2] - F.col("q")[0]) / IQR_TO_SIGMA).alias("own_sigma"))
+    plans = staged_users.groupBy("user_id").agg(F.min("plan_type").alias("plan_type"))
+    users = own.join(plans, "user_id", "left").withColumn("plan_type", F.coalesce("plan_type", F.lit("")))
+    medians = F.percentile_approx("own_median", [0.25, 0.5, 0.75], accuracy)
+    typical = users.groupBy("plan_type").agg(medians.alias("q"), F.percentile_approx("own_sigma", 0.5, accuracy).alias("within"))
+    between = (F.col("q")[2] - F.col("q")[0]) / IQR_TO_SIGMA
+    typical = typical.select("plan_type", F.col("q")[1].alias("plan_median"), F.hypot("within", between).alias("plan_sigma"))
+    share = F.col("n") / (F.col("n") + F.lit(prior_weight))
+    return users.join(typical, "plan_type").select(
+        "user_id",
+        share.alias("own_share"),
+        (share * F.col("own_median") + (1 - share) * F.col("plan_median")).alias("median"),
+        F.sqrt(share * F.pow("own_sigma", F.lit(2)) + (1 - share) * F.pow("plan_sigma", F.lit(2))).alias("sigma"),
+    )
+
+
 def transaction_anomaly_scores(
-    staged_transactions: DataFrame, staged_users: DataFrame, min_history: int = 5, accuracy: int = 1000
+    staged_transactions: DataFrame, staged_users: DataFrame, prior_weight: int = 5, accuracy: int = 1000
 ) -> DataFrame:
-    """Score each completed transaction by how far its amount is from its user's usual amounts.
-
-    The score is a robust z-score of log amounts: distance from the user's
-    median in units of the user's spread, the interquartile range scaled to a
-    standard deviation.  Quartiles come from one ``percentile_approx`` pass
-    per baseline (a mergeable sketch, so the busiest user's statistics cost
-    bounded memory and no second pass over the transactions is needed).
-    Users with fewer than ``min_history`` transactions are scored against
-    the population of their plan instead; unknown users form their own plan
-    group.
+    """Score each completed transaction by how far its amount is from what is usual for its user.
+
+    The score is a robust z-score of log amounts against the user's baseline
+    (``amount_baselines``), where the plan counts as much as ``prior_weight``
+    transactions of the user's own.  ``baseline`` names which of the two counts
+    more.  Transactions without a user are scored as one user's.
+
+    Transactions meet their baseline in one join, whose busy users adaptive
+    execution splits over several tasks.
     """
     tx = completed(staged_transactions).withColumn("log_amount", F.log1p(F.col("amount").cast("double")))
-    plans = staged_users.filter(F.col("user_id").isNotNull()).select("user_id", "plan_type").dropDuplicates(["user_id"])
-    tx = tx.join(plans, "user_id", "left").withColumn("plan_key", F.coalesce("plan_type", F.lit("")))
-
-    def quartiles(df: DataFrame, key: str, prefix: str) -> DataFrame:
-        q = F.percentile_approx("log_amount", [0.25, 0.5, 0.75], accuracy)
-        stats = df.groupBy(key).agg(q.alias("q"), F.count(F.lit(1)).alias(f"{prefix}_n"))
-        return stats.select(
-            key,
-            f"{prefix}_n",
-            F.col("q")[1].alias(f"{prefix}_median"),
-            ((F.col("q")[2] - F.col("q")[0]) / F.lit(IQR_TO_SIGMA)).alias(f"{prefix}_sigma"),
-        )
-
-    per_user = quartiles(tx.filter(F.col("user_id").isNotNull()), "user_id", "user")
-    per_plan = quartiles(tx, "plan_key", "plan")
-    joined = tx.join(per_user, "user_id", "left").join(per_plan, "plan_key", "left")
-    use_user = F.coalesce(F.col("user_n"), F.lit(0)) >= min_history
-    median = F.when(use_user, F.col("user_median")).otherwise(F.col("plan_median"))
-    sigma = F.greatest(F.when(use_user, F.col("user_sigma")).otherwise(F.col("plan_sigma")), F.lit(0.05))
-    score = F.abs(F.col("log_amount") - median) / sigma
+    usual = amount_baselines(tx.select("user_id", "log_amount"), staged_users, prior_weight, accuracy).withColumnRenamed("user_id", "_user")
+    joined = tx.join(usual, F.col("user_id").eqNullSafe(F.col("_user")), "left")
+    score = F.abs(F.col("log_amount") - F.col("median")) / F.greatest("sigma", F.lit(0.05))
     return joined.select(
         "transaction_id",
         "user_id",
         "created_at",
         "amount",
         "transaction_type",
-        F.expm1(median).alias("typical_amount"),
-        F.when(use_user, F.lit("user")).otherwise(F.lit("plan")).alias("baseline"),
+        F.expm1("median").alias("typical_amount"),
+        F.when(F.col("own_share") >= 0.5, F.lit("user")).otherwise(F.lit("plan")).alias("baseline"),
         score.alias("anomaly_score"),
         (score > ROBUST_Z_THRESHOLD).alias("is_anomaly"),
     )

@@ -36,6 +36,22 @@ def test_planted_outlier_is_flagged(spark):
     assert all(r["anomaly_score"] >= 0 for r in rows.values())
 
 
+def test_scores_change_little_with_one_more_transaction(spark):
+    # Made-up rows: users of one plan with other habits, and one whose history grows from 1 to 12 equal amounts.
+    start = dt.datetime(2024, 1, 1)
+    users = [(f"u{i}", start, "de", "ios", "verified", "free", None, "25-34") for i in range(40)]
+    tx = [(f"t{i}-{k}", f"u{i}", start, 20.0 + i + k, "EUR", "atm", None, "completed", "DE") for i in range(20) for k in range(9)]
+    tx += [(f"n{i}-{k}", f"u{20 + i}", start, 400.0, "EUR", "atm", None, "completed", "DE") for i in range(12) for k in range(i + 1)]
+    tx.append(("none", None, start, 9.0, "EUR", "atm", None, "completed", "DE"))
+    rows = learned.transaction_anomaly_scores(
+        staging.stg_transactions(spark.createDataFrame(tx, TRANSACTIONS_SCHEMA)), staging.stg_users(spark.createDataFrame(users, USERS_SCHEMA))
+    ).collect()
+    usual = {r.transaction_id: r.typical_amount for r in rows}
+    assert len(usual) == len(tx) and all(r.anomaly_score is not None for r in rows)
+    growing = [usual[f"n{i}-0"] for i in range(12)]
+    assert growing == sorted(growing) and max(b / a for a, b in zip(growing, growing[1:])) < 1.6
+
+
 def test_forecast_beats_a_zero_forecast_on_later_data(spark, medium_dir):
     bank = BankModels.from_dir(spark, medium_dir)
     forecast = learned.ltv_forecast(bank.stg_users, bank.stg_transactions, bank.int_user_activity, "2024-10-02")

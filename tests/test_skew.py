@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerlens.operators import customers, staging
+from ledgerlens.operators import customers, models, staging
 from ledgerlens.sources.schemas import TRANSACTIONS_SCHEMA, USERS_SCHEMA
 
 SKEW_SETTINGS = {
@@ -33,7 +33,7 @@ def skew_settings(spark):
             spark.conf.set(k, v)
 
 
-def test_busy_user_join_is_split_and_exact(spark, skew_settings):
+def busy_tables(spark):
     # Made-up rows: one busy user with 20,000 transactions, 200 others with 5 each.
     start = dt.datetime(2024, 1, 1)
     users = [(f"u_{i:04d}", start, "de", "ios", "verified", "free", None, "25-34") for i in range(201)]
@@ -41,11 +41,26 @@ def test_busy_user_join_is_split_and_exact(spark, skew_settings):
     tx += [(f"tx_{i}_{k}", f"u_{i:04d}", start, 5.0, "EUR", "atm", None, "completed", "DE") for i in range(1, 201) for k in range(5)]
     staged_users = staging.stg_users(spark.createDataFrame(users, USERS_SCHEMA))
     staged_tx = staging.stg_transactions(spark.createDataFrame(tx, TRANSACTIONS_SCHEMA).repartition(16))
-    fact = customers.fct_transactions(staged_tx, staged_users)
+    return staged_tx, staged_users
+
+
+def assert_split(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+
+
+def test_busy_user_join_is_split_and_exact(spark, skew_settings):
+    fact = customers.fct_transactions(*busy_tables(spark))
     rows = fact.groupBy("user_id").count().collect()
     counts = {r["user_id"]: r["count"] for r in rows}
     assert counts["u_0000"] == 20000 and len(counts) == 201 and sum(counts.values()) == 21000
     assert len(fact.collect()) == 21000
-    plan = fact._jdf.queryExecution().executedPlan().toString()
-    assert "isFinalPlan=true" in plan
-    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+    assert_split(fact)
+
+
+def test_busy_user_is_split_when_amounts_are_scored(spark, skew_settings):
+    scores = models.transaction_anomaly_scores(*busy_tables(spark))
+    rows = scores.collect()
+    assert len(rows) == 21000 and not any(row.is_anomaly for row in rows)
+    assert_split(scores)
