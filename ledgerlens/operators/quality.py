@@ -11,6 +11,7 @@ activity dated before signup, quarantine of rejected rows) live here too.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -275,6 +276,55 @@ def duplicate_raw_rows(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of ``tables``: rows, NULLs, distinct values and, by type, the commonest, longest or outermost.
+
+    A table's columns are laid out below each other as texts and counted by
+    value, so all of them take one pass and one shuffle, combined before it.
+    Numbers and times survive the way to text and back unchanged.
+    """
+    kinds = [(name, f.name, f.dataType.typeName()) for name, df in tables.items() for f in df.schema]
+
+    def cells(name: str, df: DataFrame) -> DataFrame:
+        # Adding 0.0 makes one value of 0.0 and -0.0, which are equal.
+        values = {f.name: F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema}
+        pairs = [F.struct(F.lit(c).alias("column_name"), value.cast("string").alias("value")) for c, value in values.items()]
+        return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)))
+
+    column = ("table_name", "column_name")
+    counted = reduce(DataFrame.unionAll, [cells(name, df) for name, df in tables.items()]).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    number, time = F.col("value").try_cast("double"), F.col("value").try_cast("timestamp_ntz")
+    found = counted.groupBy(*column).agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("null_values"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("minus_n"), "value"))).alias("top"),
+        F.max(F.length("value")).cast("long").alias("longest"),
+        *[f(c).alias(f"{f.__name__}_{name}") for name, c in (("number", number), ("time", time)) for f in (F.min, F.max)],
+    )
+    names = counted.sparkSession.createDataFrame(kinds, "table_name string, column_name string, kind string")
+
+    def only(kind: str, value: str, name: str):
+        return F.when(F.col("kind") == kind, F.col(value)).alias(name)
+
+    return (
+        names.join(found, list(column), "left")
+        .withColumn("top_n", -F.col("top.minus_n"))
+        .select(
+            *column,
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "null_values", "distinct_values")],
+            only("string", "top.value", "most_common"),
+            only("string", "top_n", "most_common_rows"),
+            only("string", "longest", "max_length"),
+            only("double", "min_number", "lowest"),
+            only("double", "max_number", "highest"),
+            only("timestamp_ntz", "min_time", "earliest"),
+            only("timestamp_ntz", "max_time", "latest"),
+        )
+    )
+
+
 def conflicting_user_rows(raw_users: DataFrame) -> DataFrame:
     """User ids whose raw rows disagree, with their distinct statuses and plans."""
     versions = (

@@ -214,6 +214,10 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_raw_rows(_models(spark, data_dir).raw.by_name())
 
 
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_columns(_models(spark, data_dir).raw.by_name())
+
+
 def conflicting_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_user_rows(_models(spark, data_dir).raw.users)
 
