@@ -15,8 +15,10 @@ short prefix of them.  The join works on groups:
 3. Where a list still holds several components, one member of each is compared
    with one of the largest, until hardly anything joins up any more.
 4. What is left are pairs of different components that share prefix n-grams.
-   All that share enough of them are compared, so no link that could join two
-   components is lost.
+   In short lists all that share enough of them are compared.  In long ones sets
+   are known by their differences from one of them, the list's pivot: similar
+   sets lie close to the pivot or share differences, and a second prefix join, on
+   those, finds the latter.  So no link that could join two components is lost.
 
 Copies and near copies, however many, thus cost a few comparisons each instead
 of one for every pair.
@@ -44,6 +46,8 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.storage import documents_of, likely_among, stored
 
 CELL_BITS = 20
+SHORT_LIST = 16
+"""Lists of up to so many sets are compared pair by pair, longer ones through a pivot; both ways find every link."""
 _SLICES = 64
 
 
@@ -190,6 +194,74 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, width:
     )
 
 
+def differences(postings: DataFrame, docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """How the sets of each list differ from the list's pivot: ``apart`` n-grams, ``grams``, that only one of both has.
+
+    ``postings`` are rows ``token``, ``node``, ``n`` and ``component``.  The pivot is
+    the set found in most lists, so lists of the same near copies share theirs.
+    """
+    busy = postings.groupBy("node").agg(F.count(F.lit(1)).alias("lists"))
+    pivots = postings.join(busy, "node").groupBy("token").agg(F.max_by("node", F.struct("lists", "node")).alias("pivot"))
+    rows = stored(postings.join(pivots, "token").select("pivot", "node", "n", "component").distinct(), "listed")
+    wanted = members.select("node", "doc_id").join(rows.select("node").distinct(), "node")
+    sets = stored(_sets_of(docs, wanted, width).dropDuplicates(["node"]), "listed-sets")
+    grams = F.concat(F.array_except("grams", "pivot_grams"), F.array_except("pivot_grams", "grams"))
+    return stored(
+        rows.join(sets, "node")
+        .join(sets.select(F.col("node").alias("pivot"), F.col("grams").alias("pivot_grams")), "pivot")
+        .select("pivot", "node", "n", "component", F.size("pivot_grams").cast("long").alias("pivot_n"), grams.alias("grams"))
+        .withColumn("apart", F.size("grams").cast("long")),
+        "differences",
+    )
+
+
+def links_by_pivot(apart: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of similar sets, from their ``differences``.
+
+    Sets of n and m n-grams are similar if at most ``(n + m) * (100 - percent) /
+    (100 + percent)`` are in one of them only.  That number is what both differ
+    from the pivot, less twice the differences they share.  Where it is small
+    enough without any shared, both are similar to the pivot, and links to that
+    suffice.  All others share differences, the rarest of which come first, and
+    meet at one of their first.
+    """
+    near = apart.filter(f"node <> pivot AND {100 + percent} * apart <= {100 - percent} * (n + pivot_n)")
+    keys = ["pivot", "node", "n", "component", "apart"]
+    each = apart.select(*keys, F.explode("grams").alias("gram"))
+    usual = each.groupBy("pivot", "gram").agg(F.count(F.lit(1)).alias("times"))
+    ranked = each.join(usual, ["pivot", "gram"]).groupBy(keys).agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("ranked"))
+    placed = stored(
+        ranked.select(*keys, F.posexplode("ranked").alias("at", "told"))
+        .filter(f"told.times > 1 AND {percent} * at <= {100 - percent} * n")
+        .select(*keys, "at", "told.gram"),
+        "shared-differences",
+    )
+    # Twice the differences that two similar sets share at least.
+    least = f"a.apart + b.apart - ({100 - percent} * (a.n + b.n)) div {100 + percent}"
+    met = (
+        # The set nearer to the pivot shows a shared difference in half as many places.
+        placed.filter(f"2 * {percent} * at <= {100 - percent} * n").alias("a")
+        .join(
+            placed.alias("b"),
+            F.expr(
+                "a.pivot = b.pivot AND a.gram = b.gram AND a.component <> b.component"
+                " AND struct(a.apart, a.node) < struct(b.apart, b.node)"
+                f" AND 2 * (a.apart - a.at) >= {least} AND 2 * (b.apart - b.at) >= {least}"
+            ),
+        )
+        .selectExpr("a.pivot", "a.node AS a", "b.node AS b")
+        .distinct()
+    )
+    alike = (
+        met.alias("met")
+        .join(apart.alias("a"), F.expr("met.pivot = a.pivot AND met.a = a.node"))
+        .join(apart.alias("b"), F.expr("met.pivot = b.pivot AND met.b = b.node"))
+        .filter(f"2 * size(array_intersect(a.grams, b.grams)) >= {least}")
+        .select("met.a", "met.b")
+    )
+    return stored(near.select(F.col("node").alias("a"), F.col("pivot").alias("b")).unionAll(alike).distinct(), "similar")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of all ``docs`` (``doc_id``, ``text``).
 
@@ -231,18 +303,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         if 100 * found.count() <= links.count():
             components = connected_components(links)
             break
-    # Every pair of different components in a list has a side outside the list's largest component.
-    largest = speakers.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
-    open_lists = stored(placed.join(mixed.select("token").distinct(), "token").join(largest, "token"), "open-lists")
-    a, b = open_lists.filter("component <> largest").alias("a"), open_lists.alias("b")
+    open_lists = stored(placed.join(mixed.select("token").distinct(), "token"), "open-lists")
+    listed = open_lists.groupBy("token").agg(F.count(F.lit(1)).alias("listed"))
+    short = open_lists.join(listed.filter(F.col("listed") <= SHORT_LIST), "token")
+    a, b = short.alias("a"), short.alias("b")
     rest = a.join(
         b,
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
+        & (F.col("a.node") < F.col("b.node"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")),
     ).selectExpr("a.node AS a", "a.n AS a_n", "b.node AS b", "b.n AS b_n", "a.weight")
     found = similar_pairs(promising_pairs(rest, percent), docs, members, width, percent)
+    long = open_lists.join(listed.filter(F.col("listed") > SHORT_LIST), "token")
+    if not long.isEmpty():
+        found = found.unionAll(links_by_pivot(differences(long, docs, members, width), percent))
     if not found.isEmpty():
         components = connected_components(links.unionAll(found))
     owners = members.select("node", "doc_id").join(components, "node")

@@ -58,6 +58,42 @@ def test_components_equal_brute_force(make_docs, width, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == by_brute_force(texts, width, percent)
 
 
+def test_a_large_group_of_near_copies_equals_brute_force(make_docs):
+    # One text with up to three words changed in each copy: some pairs are just similar enough, others just not.
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(70)]
+    texts = []
+    for _ in range(260):
+        copy = list(words)
+        for place in rng.integers(0, len(copy), int(rng.integers(1, 4))):
+            copy[place] = f"e{rng.integers(0, 500)}"
+        texts.append(" ".join(copy[int(rng.integers(0, 3)) :]))
+    rows = st.similar_documents(make_docs(texts).repartition(5), 4, 85).orderBy("doc_id").collect()
+    expected = by_brute_force(texts, 4, 85)
+    assert 20 < len({component for _, component in expected}) < 250
+    assert [(r["n_shingles"], r["component_id"]) for r in rows] == expected
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_links_by_pivot_join_what_brute_force_joins(spark, make_docs, percent):
+    rng = np.random.default_rng(percent)
+    texts = []
+    for base in range(3):
+        words = [f"b{base}w{i}" for i in range(40)]
+        for _ in range(30):
+            copy = list(words)
+            for place in rng.integers(0, len(copy), int(rng.integers(0, 6))):
+                copy[place] = f"e{rng.integers(0, 4)}"
+            texts.append(" ".join(copy[int(rng.integers(0, 6)) :]))
+    sets = [shingles(text, 2) for text in texts]
+    # All sets are in one list, each a component of its own, and differ from the first.
+    rows = [(0, i, len(s), i, len(sets[0]), len(s ^ sets[0]), [hash(g) for g in s ^ sets[0]]) for i, s in enumerate(sets)]
+    schema = "pivot long, node long, n long, component long, pivot_n long, apart long, grams array<long>"
+    links = [(r["a"], r["b"]) for r in st.links_by_pivot(spark.createDataFrame(rows, schema), percent).collect()]
+    assert components_of(len(texts), links) == [component for _, component in by_brute_force(texts, 2, percent)]
+    assert all(100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) for a, b in links)
+
+
 def test_a_drifting_chain_stays_one_component(make_docs):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[4 * i : 4 * i + 100]) for i in range(60)] + ["apart from all of these"]
