@@ -222,11 +222,12 @@ def links_by_pivot(apart: DataFrame, percent: int) -> DataFrame:
     (100 + percent)`` are in one of them only.  That number is what both differ
     from the pivot, less twice the differences they share.  Where it is small
     enough without any shared, both are similar to the pivot, and links to that
-    suffice.  All others share differences, the rarest of which come first, and
-    meet at one of their first.
+    suffice, as they do for any two sets similar to it.  All others share
+    differences, the rarest of which come first, and meet at one of their first.
     """
-    near = apart.filter(f"node <> pivot AND {100 + percent} * apart <= {100 - percent} * (n + pivot_n)")
-    keys = ["pivot", "node", "n", "component", "apart"]
+    apart = apart.withColumn("near", F.expr(f"{100 + percent} * apart <= {100 - percent} * (n + pivot_n)"))
+    near = apart.filter("near AND node <> pivot")
+    keys = ["pivot", "node", "n", "component", "apart", "near"]
     each = apart.select(*keys, F.explode("grams").alias("gram"))
     usual = each.groupBy("pivot", "gram").agg(F.count(F.lit(1)).alias("times"))
     ranked = each.join(usual, ["pivot", "gram"]).groupBy(keys).agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("ranked"))
@@ -244,7 +245,7 @@ def links_by_pivot(apart: DataFrame, percent: int) -> DataFrame:
         .join(
             placed.alias("b"),
             F.expr(
-                "a.pivot = b.pivot AND a.gram = b.gram AND a.component <> b.component"
+                "a.pivot = b.pivot AND a.gram = b.gram AND a.component <> b.component AND NOT (a.near AND b.near)"
                 " AND struct(a.apart, a.node) < struct(b.apart, b.node)"
                 f" AND 2 * (a.apart - a.at) >= {least} AND 2 * (b.apart - b.at) >= {least}"
             ),
