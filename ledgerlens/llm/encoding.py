@@ -47,7 +47,9 @@ class TextEncoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Control strings inside a text become their own ids, which only the whole text's encoding gives.
+        controls = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.controls = re.compile("|".join(controls) or "(?!)")
         self.merges = self.tokenizer.model
         self.keeps_spaces = keeps_spaces
         self.lead = " " if keeps_spaces else ""
@@ -76,7 +78,7 @@ class TextEncoder(dict):
             self.clear()
         results = []
         for text in texts:
-            if self.keeps_spaces and _SPACE_RUN.search(text):
+            if self.controls.search(text) or (self.keeps_spaces and _SPACE_RUN.search(text)):
                 results.append(self._whole(text))
             else:
                 first, *parts = text.split(" ")

@@ -49,7 +49,6 @@ def test_documents_come_back_in_order(spark, make_docs):
     folder = new_run_folder(spark, "test-token-blocks")
     tf.write_token_blocks(docs, folder, block_ids=50)
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
-    tokenizer.encode_special_tokens = True
     start = 0
     rows = tf.read_token_blocks(spark, folder).orderBy("doc_id").collect()
     assert len(rows) == len(texts)
