@@ -18,8 +18,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # A space followed by more white space (or by what some definition counts as such) belongs to a
 # longer run, which a byte-level tokenizer may keep as one token; such texts are encoded whole.
-_SPACE_RUN = re.compile(" (?=[\\s\x00-\x20\x7f-\xa0 ᠎ -‏ -  -⁤　﻿])")
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BLANK = "\\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u2064\u3000\ufeff"
+_SPACE_RUN = re.compile(f" (?=[{_BLANK}])")
+# A single line break between words is a token of its own.
+_LINE_BREAK = re.compile(f"(?<=[^{_BLANK}])\n(?=[^{_BLANK}])")
+_LETTERS = re.compile("\n?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level tokenizers spell a text's UTF-8 bytes as visible characters: those of a space and of Latin letters.
 _BYTE_LETTERS = {32: "Ġ"} | {
     c: "Ã" + ("Ń" if c == 0xED else chr(c - 0x40) if c > 0xE0 else chr(c - 0x40 - 0x80 + 0x122))
@@ -55,6 +58,7 @@ class TextEncoder(dict):
         self.lead = " " if keeps_spaces else ""
         self.max_words = max_words
         self.stops = {stop: self._whole(stop) for stop in ".,"}
+        self.line_break = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -63,15 +67,25 @@ class TextEncoder(dict):
         # Letters and the stop or comma after them are always cut apart, so words share their ids with or without it.
         # A word of plain letters needs no further cutting and goes straight to the merges.
         if part[-1:] in self.stops and _LETTERS.fullmatch(part, 0, len(part) - 1):
-            return self[part[:-1]] + self.stops[part[-1]]
-        if _LETTERS.fullmatch(part):
-            word = part if self.keeps_spaces else part.lower()
-            ids = _packed([token.id for token in self.merges.tokenize(_as_byte_letters(self.lead + word))])
+            word = part[:-1]
+            again = word in self
+            ids = self[word] + self.stops[part[-1]]
+            if not again:
+                return ids
+        elif _LETTERS.fullmatch(part):
+            if part[0] == "\n":
+                ids = self.line_break + self._merged(part[1:])
+            else:
+                ids = self._merged(self.lead + part)
         else:
-            ids = self._whole(self.lead + part)
+            ids = self._whole(part if part[:1] == "\n" else self.lead + part)
         self[part] = ids
         return ids
 
+    def _merged(self, word: str) -> bytes:
+        spelled = _as_byte_letters(word if self.keeps_spaces else word.lower())
+        return _packed([token.id for token in self.merges.tokenize(spelled)])
+
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         if len(self) > self.max_words:
@@ -81,7 +95,8 @@ class TextEncoder(dict):
             if self.controls.search(text) or (self.keeps_spaces and _SPACE_RUN.search(text)):
                 results.append(self._whole(text))
             else:
-                first, *parts = text.split(" ")
+                apart = _LINE_BREAK.sub(" \n", text) if self.keeps_spaces else text.replace("\n", " ")
+                first, *parts = apart.split(" ")
                 results.append(b"".join([self._whole(first), *map(self.__getitem__, parts)]))
         return results
 
