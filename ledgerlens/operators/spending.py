@@ -234,6 +234,46 @@ def volume_rollup(transactions_fact: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) over the staged relations and the transaction fact.
 COMPLETED_SQL = "SELECT * FROM stg_transactions WHERE status = 'completed'"
 
+def notification_response(staged_events: DataFrame, staged_transactions: DataFrame) -> DataFrame:
+    """Per month, what users spent in the 24 hours before and after they clicked a notification.
+
+    No click is joined with its transactions.  Each looks at running totals at
+    three moments: its own, and the same time a day earlier and a day later.  So
+    the work grows with clicks and transactions, not with pairs of them, and a
+    task orders no more than one user's day.
+    """
+    clicks = (
+        staged_events.filter("event_type = 'notification_clicked' AND user_id IS NOT NULL AND created_at IS NOT NULL")
+        .select("user_id", F.col("created_at").alias("clicked_at"))
+        .distinct()
+    )
+    looks = clicks.withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(
+        "at", F.col("clicked_at") + F.make_dt_interval(F.col("shift"))
+    )
+    paid = completed(staged_transactions).filter("user_id IS NOT NULL AND created_at IS NOT NULL")
+    spent = paid.select("user_id", F.col("created_at").alias("at"), F.lit(1).alias("n"), "amount")
+    rows = looks.unionByName(spent, allowMissingColumns=True).withColumn("day", F.col("at").cast("date"))
+    whole_day = Window.partitionBy("user_id", "day")
+    # Looks come before transactions of the same moment, which count as spent after the click.
+    earlier = whole_day.orderBy("at", F.col("shift").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def spans(column: str) -> list:
+        so_far, in_all = F.coalesce(F.sum(column).over(earlier), F.lit(0)), F.coalesce(F.sum(column).over(whole_day), F.lit(0))
+        before = F.when(F.col("shift") == -1, in_all - so_far).when(F.col("shift") == 0, so_far).otherwise(0)
+        after = F.when(F.col("shift") == 1, so_far).when(F.col("shift") == 0, in_all - so_far).otherwise(0)
+        return [before, after]
+
+    names = ("n_before", "n_after", "volume_before", "volume_after")
+    seen = rows.select("user_id", "clicked_at", *[c.alias(name) for c, name in zip(spans("n") + spans("amount"), names, strict=True)])
+    per_click = seen.filter("clicked_at IS NOT NULL").groupBy("user_id", "clicked_at").agg(*[F.sum(name).alias(name) for name in names])
+    return per_click.groupBy(F.trunc(F.col("clicked_at").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.col("n_after") > 0).alias("clicks_followed"),
+        *[F.sum(name).cast("long").alias(name) for name in names[:2]],
+        *[F.sum(name).cast(MONEY_SUM).alias(name) for name in names[2:]],
+    )
+
+
 AMOUNT_HISTOGRAM_SQL = f"""
 SELECT transaction_type, bucket,
        CAST(CASE WHEN bucket = 0 THEN 0 ELSE pow(10, bucket - 1) END AS DECIMAL(18,2)) AS bucket_low,
@@ -309,3 +349,21 @@ monthly_revenue_per_user AS (
     GROUP BY month, g.country, g.plan_type
 )
 """
+
+NOTIFICATION_RESPONSE_SQL = """
+WITH clicks AS (
+    SELECT DISTINCT user_id, created_at AS clicked_at FROM stg_app_events
+    WHERE event_type = 'notification_clicked' AND user_id IS NOT NULL AND created_at IS NOT NULL
+),
+near AS (
+    SELECT c.user_id, c.clicked_at, t.amount, t.created_at >= c.clicked_at AS is_after
+    FROM clicks c LEFT JOIN stg_transactions t ON t.user_id = c.user_id AND t.status = 'completed'
+     AND t.created_at >= c.clicked_at - INTERVAL 24 HOUR AND t.created_at < c.clicked_at + INTERVAL 24 HOUR
+)
+SELECT CAST(date_trunc('month', clicked_at) AS DATE) AS month, count(DISTINCT (user_id, clicked_at)) AS clicks,
+       count(DISTINCT CASE WHEN is_after THEN (user_id, clicked_at) END) AS clicks_followed,
+       count(*) FILTER (WHERE NOT is_after) AS n_before, count(*) FILTER (WHERE is_after) AS n_after,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT is_after), 0) AS DECIMAL(28,2)) AS volume_before,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_after), 0) AS DECIMAL(28,2)) AS volume_after
+FROM near GROUP BY 1
+"""

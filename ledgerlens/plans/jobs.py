@@ -8,12 +8,14 @@ plan and country slice); their defaults are the ones the dashboard uses.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import DEFAULT_COUNTRIES, DEFAULT_PLANS, as_timestamp
 from ledgerlens.operators import cohorts, customers, engagement, funnel, models, quality, reports, spending, staging
-from ledgerlens.plans import deliveries, warehouse
+from ledgerlens.plans import deliveries, privacy, warehouse
 from ledgerlens.plans.mart_store import MartStore
 from ledgerlens.plans.models import DEFAULT_AS_OF, BankModels
 from ledgerlens.sources.raw import RawTables, load_raw_tables_from
@@ -308,6 +310,11 @@ def user_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.user_monthly_spend(_models(spark, data_dir).stg_transactions)
 
 
+def notification_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return spending.notification_response(m.stg_app_events, m.stg_transactions)
+
+
 def inter_transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.inter_transaction_gaps(_models(spark, data_dir).stg_transactions)
 
@@ -393,6 +400,25 @@ def erase_user_data(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, use
     return deliveries.erase_users(store, user_ids)
 
 
+def export_user_data(spark: SparkSession, data_dir: str, user_ids: DataFrame | None = None) -> DataFrame:
+    """Write a bundle of all raw rows for each user who asked: by default everyone on the metal plan."""
+    raw = load_raw_tables_from(spark, data_dir)
+    if user_ids is None:
+        user_ids = staging.stg_users(raw.users).filter("plan_type = 'metal'").select("user_id")
+    return privacy.export_user_data(raw, user_ids, new_run_folder(spark, "user-data"))
+
+
+def pseudonymise_raw_tables(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Store the raw tables without e-mails and real ids, and count each person's rows in the copies.
+
+    Without a ``key`` a new secret one is drawn and forgotten, so that nobody can
+    link these copies to people or to other copies.
+    """
+    raw = load_raw_tables_from(spark, data_dir)
+    copies = privacy.pseudonymise(raw, key or secrets.token_bytes(32), new_run_folder(spark, "pseudonymised"))
+    return privacy.rows_per_person(copies)
+
+
 def query_stored_marts(
     spark: SparkSession, root: str | None = None, statement: str = deliveries.PLAN_OVERVIEW_SQL
 ) -> DataFrame:

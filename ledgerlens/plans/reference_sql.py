@@ -100,6 +100,7 @@ def reference_statements() -> dict[str, str]:
         "merchant_category_volume": m(spending.MERCHANT_CATEGORY_VOLUME_SQL),
         "user_monthly_spend": m(spending.USER_MONTHLY_SPEND_SQL),
         "inter_transaction_gaps": m(spending.INTER_TRANSACTION_GAPS_SQL),
+        "notification_response": m(spending.NOTIFICATION_RESPONSE_SQL),
         "pareto_volume_share": m(spending.PARETO_VOLUME_SHARE_SQL),
         "volume_rollup": m(spending.VOLUME_ROLLUP_SQL),
         "weekly_active_users": m(engagement.WEEKLY_ACTIVE_USERS_SQL),
