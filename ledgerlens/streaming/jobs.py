@@ -116,11 +116,12 @@ def stream_deduplicated_transactions(
     Copies are re-delivered within ``redelivery_window`` of the original's
     arrival, so the duplicate state is kept per id only for that long after
     arrival (a watermark on arrival time), which bounds it however long the
-    stream runs.  The file sink's commit log makes the output exactly-once
-    across restarts.
+    stream runs.  Rows arrive when their file lands, by its modification time, so
+    however long the job was stopped, it still knows the ids it needs.  The file
+    sink's commit log makes the output exactly-once across restarts.
     """
     raw = _read_stream(spark, source_dir, TRANSACTIONS_SCHEMA, files_per_trigger)
-    staged = staging.stg_transactions(raw).withColumn("arrived_at", F.current_timestamp())
+    staged = staging.stg_transactions(raw).withColumn("arrived_at", F.col("_metadata.file_modification_time"))
     unique = staged.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["transaction_id"])
     query = (
         unique.drop("arrived_at")
@@ -251,6 +252,9 @@ def stream_late_event_drops(
     events arriving for an hour already closed are dropped by the stateful
     operator.  The report puts the counted events of every hour next to all
     events that belong to it, so the difference is what arrived too late.
+
+    How far the watermark got is kept in ``<sink_dir>-watermarks``, so a restart
+    that finds nothing new reports the same.
     """
     raw = _read_stream(spark, source_dir, APP_EVENTS_SCHEMA, files_per_trigger)
     staged = (
@@ -273,9 +277,11 @@ def stream_late_event_drops(
         .start()
     )
     _run_available(query)
+    reached = f"{sink_dir.rstrip('/')}-watermarks"
     progress = query.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    closed_before = F.to_timestamp(F.lit(watermark))
+    spark.range(1).select(F.to_timestamp(F.lit(watermark)).alias("watermark")).write.mode("append").parquet(reached)
+    closed_before = F.timestamp_micros(F.lit(spark.read.parquet(reached).agg(F.unix_micros(F.max("watermark"))).first()[0]))
     counted = spark.read.parquet(sink_dir)
     everything = (
         staging.stg_app_events(spark.read.schema(APP_EVENTS_SCHEMA).parquet(source_dir))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
 
 import pytest
+from fixtures import ts
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import warehouse
 from ledgerlens.plans.models import BankModels
 from ledgerlens.sources.delimited import read_delimited
 from ledgerlens.sources.raw import load_raw_tables_from
+from ledgerlens.sources.schemas import TRANSACTIONS_SCHEMA
 from ledgerlens.streaming import jobs as streams
 
 
@@ -148,6 +152,29 @@ def test_late_event_report_accounts_for_every_event(spark, small_dir, root):
     assert totals[0] == staged.count()
     closed = report.filter(F.col("status") == "closed").agg(F.sum("n_events"), F.sum("n_counted"), F.sum("n_dropped_late")).first()
     assert closed[0] == closed[1] + closed[2]
+    again = streams.stream_late_event_drops(spark, events, f"{root}/late/w", f"{root}/late/c", lateness="1 hour")
+    assert closed[0] > 0
+    assert _rows(again) == _rows(report)
+
+
+def test_copies_that_landed_during_a_stop_are_dropped(spark, tmp_path):
+    def land(name, ids, second):
+        rows = [(i, "u1", ts("2024-01-11T09:00:00"), 1.0, "EUR", "atm", None, "completed", "DE") for i in ids]
+        spark.createDataFrame(rows, TRANSACTIONS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/landing/{name}")
+        for file in (tmp_path / "landing" / name).glob("part-*"):
+            os.utime(file, (1_700_000_000 + second,) * 2)
+
+    def run():
+        folders = [f"{tmp_path}/landing/*", f"{tmp_path}/table", f"{tmp_path}/checkpoint"]
+        return streams.stream_deduplicated_transactions(spark, *folders, redelivery_window="2 seconds", files_per_trigger=1)
+
+    land("first", ["t1", "t2"], 0)
+    assert run().count() == 2
+    # The job is away for longer than copies may take; meanwhile new rows and a copy land in time.
+    time.sleep(5)
+    land("second", ["t3"], 1)
+    land("third", ["t2", "t4"], 2)
+    assert sorted(row["transaction_id"] for row in run().collect()) == ["t1", "t2", "t3", "t4"]
 
 
 def test_report_queries_bind_parameters_and_reuse_results(spark, small_dir, root):
