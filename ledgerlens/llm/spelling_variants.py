@@ -21,12 +21,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.text_arrays import small_batches
+from ledgerlens.llm.text_arrays import small_lists
 
 LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
@@ -46,15 +46,15 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     # A run of letters shorter than that can't begin within a longer one, so whole runs are found.
     run = re.compile(f"[{LETTERS}]{{{min_length},}}")
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in small_batches(frames):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (texts,) in small_lists(batches):
             counts: Counter[str] = Counter()
-            for text in frame["text"]:
+            for text in texts:
                 counts.update(run.findall(lowered(text)))
             if counts:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
 
-    counted = docs.select("text").filter("text IS NOT NULL").mapInPandas(count, "word string, n long")
+    counted = docs.select("text").filter("text IS NOT NULL").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 

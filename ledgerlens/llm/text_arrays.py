@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 1 << 22
@@ -98,3 +100,17 @@ def small_batches(frames: Iterator[pd.DataFrame], column: str = "text") -> Itera
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
                 yield frame.iloc[a:b]
+
+
+def small_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The columns of ``batches`` as lists, the texts in the last one, cut so that each holds few megabytes or a single row.
+
+    Only what is cut off turns into Python objects, so large batches take little more memory than they came with.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(zero_copy_only=False)
+        groups = sizes.astype(np.int64).cumsum() // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                yield [column.to_pylist() for column in batch.slice(a, b - a).columns]

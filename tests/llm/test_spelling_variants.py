@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from ledgerlens.llm import spelling_variants as sv
+from ledgerlens.llm import text_arrays
 
 
 def differ_by_one(a: str, b: str) -> bool:
@@ -48,3 +51,13 @@ def test_words_of_documents(spark, make_docs):
     found = {r.word: r.n for r in sv.word_counts(make_docs(texts)).collect()}
     assert found == {"colours": 4, "Écoliers": 2, "abcdefg": 100_000}
     assert sv.group_variants(sv.word_counts(make_docs([]))).isEmpty()
+
+
+def test_large_batches_are_read_in_small_pieces():
+    texts = ["é" * (text_arrays.BATCH_BYTES // 4), None, "", "b" * (3 * text_arrays.BATCH_BYTES)] * 5
+    batch = pa.record_batch({"doc_id": list(range(20)), "text": texts})
+    pieces = list(text_arrays.small_lists([batch.slice(0, 0), batch]))
+    assert [i for ids, _ in pieces for i in ids] == list(range(20))
+    assert [text for _, found in pieces for text in found] == texts
+    sizes = [[len((text or "").encode()) for text in found] for _, found in pieces]
+    assert all(sum(found) - max(found) <= text_arrays.BATCH_BYTES for found in sizes)
