@@ -4,29 +4,30 @@ A document is the set of its word n-grams.  Two documents are linked when their
 sets' Jaccard similarity reaches a threshold, and a component is everything
 that links lead to.
 
-Linked sets must share one of their rarest n-grams, so each set is known by a
-short prefix of them.  The join works on groups:
-
-1. Documents with equal sets are one node, and nodes with equal size and equal
-   prefix are one group, which enters the join once.
-2. In the posting list of each prefix n-gram, groups are compared with the
-   smallest one only, and members of a group with its first.  What turns out
-   similar joins up into components.
+Similar sets differ in few n-grams.  So if all n-grams are dealt to more parts
+than that, by their hashes, two similar sets agree in whole parts.  A set is
+known by the hashes of its parts, rarest first, and of as many as it takes for
+similar sets to share one.  A part holds several n-grams, so sets that only have
+a passage in common hardly ever share any, however many they are.  Then:
+
+1. Documents with equal sets are one node.
+2. In the list of each part, nodes are compared with the smallest one only.
+   What turns out similar joins up into components.
 3. Where a list still holds several components, one member of each is compared
    with one of the largest, until hardly anything joins up any more.
-4. What is left are pairs of different components that share prefix n-grams.
-   In short lists all that share enough of them are compared.  In long ones sets
-   are known by their differences from one of them, the list's pivot: similar
-   sets lie close to the pivot or share differences, and a second prefix join, on
-   those, finds the latter.  So no link that could join two components is lost.
+4. What is left are pairs of different components that share parts.  In short
+   lists all of them are compared.  In long ones sets are known by their
+   differences from one of them, the list's pivot: similar sets lie close to the
+   pivot or share differences, and a prefix join, on those, finds the latter.
+   So no link that could join two components is lost.
 
 Copies and near copies, however many, thus cost a few comparisons each instead
 of one for every pair.
 
-N-grams are ranked by their frequency over all documents, counted in a fixed
-number of cells.  Two that share a cell count together, which only makes an
-n-gram seem more frequent; any ranking gives the same result.  N-grams and sets
-are known by 64-bit hashes.
+Parts are ranked by the frequency of their rarest n-gram over all documents,
+counted in a fixed number of cells.  N-grams that share a cell count together,
+which only makes them seem more frequent; any ranking gives the same result.
+N-grams, parts and sets are known by 64-bit hashes.
 
 Null and blank texts have no n-grams and stay alone.  A text with fewer words
 than n is one n-gram.
@@ -99,31 +100,49 @@ def _node(grams: np.ndarray) -> int:
     return int(text_arrays.mix(both[:1] * np.uint64(3) + both[1:])[0].view(np.int64))
 
 
-def prefixed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document its set's size, hash (``node``), rarest n-grams (``prefix``), and the hash of those (``grp``)."""
+def part_hashes(grams: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of those parts of a sorted set by which every set that is similar to at least ``percent`` shares one.
+
+    How many parts there are depends on the smaller of two sets, by its binary
+    digits; where similar sets may have fewer digits, the set is parted for those too.
+    Of n and m n-grams, the smaller n, at most ``n * (100 - percent) / percent``
+    are in one set only, and so many parts may differ.  All others are equal, and
+    the first equal one comes after no more than those that differ.
+    """
+    n, found = len(grams), []
+    times = frequencies[grams >> np.uint64(64 - CELL_BITS)].astype(np.int64)
+    for digits in range((-(-percent * n // 100)).bit_length(), n.bit_length() + 1):
+        differing = ((1 << digits) - 1) * (100 - percent) // percent
+        parts = differing + differing // 8 + 1
+        part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+        sums, rarest = np.zeros(parts, dtype=np.uint64), np.full(parts, 1 << 32)
+        used = part[first].astype(np.int64)
+        sums[used], rarest[used] = np.add.reduceat(grams, first), np.minimum.reduceat(times, first)
+        hashes = text_arrays.mix(sums + text_arrays.mix(np.arange(parts) + (digits << 32)))
+        found.append(hashes[np.lexsort((hashes, rarest))[: min(differing, n * (100 - percent) // percent) + 1]])
+    return np.concatenate(found)
+
+
+def parted_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each document its set's size, hash (``node``) and the hashes of its rarest ``parts``."""
     shared = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, width))
 
     def cut(frames):
         for frame in text_arrays.small_batches(frames):
-            rows = []
-            for grams in text_grams(frame["text"].tolist(), width):
-                n = len(grams)
-                order = np.argsort(shared.value[grams >> np.uint64(64 - CELL_BITS)], kind="stable")
-                prefix = grams[order[: n + (-percent * n // 100) + 1]] if n else grams
-                rows.append((n, _node(grams) if n else None, _node(np.append(prefix, np.uint64(n))) if n else None, prefix.view(np.int64)))
-            n, node, group, prefix = zip(*rows, strict=True)
+            sets = text_grams(frame["text"].tolist(), width)
             # Hashes need all 64 bits, which a column of plain numbers with gaps would not keep.
-            yield pd.DataFrame(
-                {"n": n, "node": pd.array(node, dtype="Int64"), "grp": pd.array(group, dtype="Int64"), "prefix": prefix}
-            ).assign(doc_id=frame["doc_id"].to_numpy())
+            node = pd.array([_node(grams) if len(grams) else None for grams in sets], dtype="Int64")
+            parts = [part_hashes(grams, shared.value, percent).view(np.int64) if len(grams) else [] for grams in sets]
+            yield pd.DataFrame({"n": [len(grams) for grams in sets], "node": node, "parts": parts}).assign(doc_id=frame["doc_id"].to_numpy())
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        cut, "n long, node long, grp long, prefix array<long>, doc_id long"
+        cut, "n long, node long, parts array<long>, doc_id long"
     )
 
 
 def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
-    """Those ``postings`` (``token``, ``weight``, ``n``, ``node``) whose token has several, each with the node to compare it with.
+    """Those ``postings`` (``token``, ``n``, ``node``) whose token has several, each with the node to compare it with.
 
     That ``rep``, of size ``rep_n``, is the first node of the list, by ``place``, and
     null for that node itself; where sizes differ too much, the next ones start anew.  Lists are read in order, a row
@@ -156,23 +175,7 @@ def lists_with_company(postings: DataFrame, percent: int) -> DataFrame:
             yield held.assign(rep=pd.array([rep if similar else None], dtype="Int64"), rep_n=least)
 
     ordered = postings.repartition("token").sortWithinPartitions("token", "place", "n", "node")
-    return ordered.select("token", "weight", "n", "node").mapInPandas(read, "token long, weight long, n long, node long, rep long, rep_n long")
-
-
-def promising_pairs(candidates: DataFrame, percent: int) -> DataFrame:
-    """Different pairs of ``candidates`` (``a``, ``a_n``, ``b``, ``b_n``, ``weight``) that share enough of their prefixes.
-
-    There is one candidate for each n-gram that two prefixes share.  Beyond the
-    prefix that ends first, two sets can share no more than what is left of that
-    set, so similar ones must share the rest inside.
-    """
-    beyond = F.ceil(percent * F.col("larger") / 100) - 1
-    return (
-        candidates.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "greatest(a_n, b_n) AS larger", "a_n + b_n AS sizes", "weight")
-        .groupBy("a", "b", "larger", "sizes").agg(F.sum("weight").alias("shared"))
-        .filter((F.col("shared") + beyond) * (100 + percent) >= percent * F.col("sizes"))
-        .select("a", "b")
-    )
+    return ordered.select("token", "n", "node").mapInPandas(read, "token long, n long, node long, rep long, rep_n long")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -269,40 +272,31 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's
     own included.
     """
-    sets = stored(prefixed_sets(docs, width, percent), "gram-sets")
+    sets = stored(parted_sets(docs, width, percent), "gram-sets")
     filled = sets.filter("n > 0")
-    groups = filled.groupBy("grp").agg(F.min("node").alias("node"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    members = stored(filled.groupBy("grp", "node", "n").agg(F.min("doc_id").alias("doc_id")), "set-members")
-    firsts = members.groupBy("grp").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("size"))
-    grouped = members.join(firsts, "grp").select("node", "n", "doc_id", "first", "size")
-
-    tokens = groups.select(F.explode("prefix").alias("token"), F.lit(1).cast("long").alias("weight"), F.lit(0).alias("place"), "n", "node")
+    members = stored(filled.groupBy("node", "n").agg(F.min("doc_id").alias("doc_id")), "set-members")
+    nodes = filled.groupBy("node").agg(F.first("n").alias("n"), F.first("parts").alias("parts"))
+    tokens = nodes.select(F.explode("parts").alias("token"), F.lit(0).alias("place"), "n", "node")
     lists = stored(lists_with_company(tokens, percent), "postings")
 
     def by_rep(rows: DataFrame) -> DataFrame:
-        # A node's lists name different ones to compare it with, so a quarter of the n-grams is enough here.
-        told = rows.filter("rep IS NOT NULL").selectExpr("node AS a", "n AS a_n", "rep AS b", "rep_n AS b_n", "4 * weight AS weight")
-        return promising_pairs(told, percent)
-
-    pairs = by_rep(lists).unionAll(grouped.filter("node <> first").selectExpr("greatest(node, first) AS a", "least(node, first) AS b"))
-    links = similar_pairs(pairs, docs, members, width, percent)
-    # From here on members speak for themselves.  Those of one group share their whole prefix, be it in a list or not.
-    postings = lists.select("token", "weight", F.col("node").alias("first")).join(grouped.select("first", "node", "n"), "first").drop("first")
-    own = grouped.filter("size > 1").select(F.col("first").alias("token"), F.col("n").alias("weight"), "node", "n")
-    postings = postings.unionByName(own)
+        return rows.filter("rep IS NOT NULL").selectExpr("greatest(node, rep) AS a", "least(node, rep) AS b").distinct()
+
+    links = similar_pairs(by_rep(lists), docs, members, width, percent)
+    postings = lists.select("token", "n", "node")
     for attempt in count():
         components = connected_components(links)
         placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Each time another member speaks for a component, and all others are compared with the largest one's.
         draw = F.struct(F.xxhash64("node", F.lit(attempt)), "n", "node")
-        speakers = placed.groupBy("token", "weight", "component").agg(F.min(draw).alias("drawn"), F.count(F.lit(1)).alias("size"))
-        told = speakers.select("token", "weight", (-F.col("size")).alias("place"), "drawn.n", "drawn.node")
+        speakers = placed.groupBy("token", "component").agg(F.min(draw).alias("drawn"), F.count(F.lit(1)).alias("size"))
+        told = speakers.select("token", (-F.col("size")).alias("place"), "drawn.n", "drawn.node")
         mixed = stored(lists_with_company(told, percent), "mixed-lists")
         found = similar_pairs(by_rep(mixed), docs, members, width, percent)
-        links = links.unionAll(found)
+        # Stars join up in fewer rounds than the links they came from.
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(found)
         # The last few are quicker to find among the pairs below.
         if 100 * found.count() <= links.count():
-            components = connected_components(links)
             break
     open_lists = stored(placed.join(mixed.select("token").distinct(), "token"), "open-lists")
     listed = open_lists.groupBy("token").agg(F.count(F.lit(1)).alias("listed"))
@@ -312,10 +306,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         b,
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.component") != F.col("b.component"))
-        & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.node") > F.col("b.node"))
         & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")),
-    ).selectExpr("a.node AS a", "a.n AS a_n", "b.node AS b", "b.n AS b_n", "a.weight")
-    found = similar_pairs(promising_pairs(rest, percent), docs, members, width, percent)
+    ).selectExpr("a.node AS a", "b.node AS b").distinct()
+    found = found.unionAll(similar_pairs(rest, docs, members, width, percent))
     long = open_lists.join(listed.filter(F.col("listed") > SHORT_LIST), "token")
     if not long.isEmpty():
         found = found.unionAll(links_by_pivot(differences(long, docs, members, width), percent))

@@ -94,6 +94,27 @@ def test_links_by_pivot_join_what_brute_force_joins(spark, make_docs, percent):
     assert all(100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) for a, b in links)
 
 
+def test_few_sets_share_parts_for_a_common_passage():
+    rng = np.random.default_rng(4)
+    frequencies = np.ones(1 << st.CELL_BITS, dtype="<u4")
+    passage = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    sets = [np.sort(np.append(passage, rng.integers(0, 2**64, 200, dtype=np.uint64))) for _ in range(60)]
+    parts = [set(st.part_hashes(grams, frequencies, 85).tolist()) for grams in sets]
+    # All pairs would meet in the passage's n-grams, even if nothing tells that these are frequent.
+    assert sum(bool(a & b) for a, b in itertools.combinations(parts, 2)) < 60 * 59 / 2 / 2
+
+
+@pytest.mark.parametrize("percent", [50, 60, 85])
+def test_sets_just_similar_enough_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    frequencies = rng.integers(1, 9, 1 << st.CELL_BITS).astype("<u4")
+    for n in range(1, 400):
+        grams = rng.integers(0, 2**64, n, dtype=np.uint64)
+        fewer = grams[: -(-percent * n // 100)]
+        a, b = (set(st.part_hashes(np.sort(g), frequencies, percent).tolist()) for g in (grams, fewer))
+        assert a & b
+
+
 def test_a_drifting_chain_stays_one_component(make_docs):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[4 * i : 4 * i + 100]) for i in range(60)] + ["apart from all of these"]
