@@ -45,6 +45,7 @@ EDIT_SHARE = 0.06
 BLOCK_CHARS = 4_000_000
 _FILTER_BITS = 22
 _HITS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 1 << 20
 _RESULT = "doc_id long, item_id long, segments int, matched int, edits int, first_at long"
 
 
@@ -222,7 +223,7 @@ def _is_clean(index: Broadcast[Segments]) -> Callable[[str], Column]:
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
         rows = pd.DataFrame({"doc_id": range(len(texts)), "text": texts.to_numpy()})
-        leaking = [_leaks(index.value, part)["doc_id"] for part in small_batches([rows])]
+        leaking = [_leaks(index.value, part)["doc_id"] for part in small_batches([rows], size=_CHARS_AT_ONCE)]
         return ~rows["doc_id"].isin(pd.concat(leaking) if leaking else [])
 
     return clean

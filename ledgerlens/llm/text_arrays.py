@@ -91,11 +91,11 @@ def words(buffer: np.ndarray, doc_starts: np.ndarray) -> Words:
     )
 
 
-def small_batches(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
-    """Cut frames so that each holds few megabytes of ``column``, or a single row."""
+def small_batches(frames: Iterator[pd.DataFrame], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pd.DataFrame]:
+    """Cut frames so that each holds about ``size`` characters of ``column``, or a single row."""
     for frame in frames:
         sizes = frame[column].str.len().fillna(0).to_numpy(np.int64).cumsum()
-        groups = sizes // BATCH_BYTES
+        groups = sizes // size
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(frame)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:

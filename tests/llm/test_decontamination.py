@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.llm import decontamination as dc
@@ -89,3 +92,16 @@ def test_items_without_an_id(spark, make_docs):
     items = spark.createDataFrame([(None, ITEM), (None, other), (3, ITEM[::-1])], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in dc.find_leaks(make_docs([f"So: {ITEM}", "Nothing here.", ITEM[::-1]]), items).collect()}
     assert found == {(0, None), (2, 3)}
+
+
+def test_documents_are_searched_about_a_million_characters_at_a_time(spark, monkeypatch):
+    searched = []
+
+    def leaks(index, frame):
+        searched.append(frame["text"].str.len().sum())
+        return pd.DataFrame({"doc_id": frame["doc_id"].iloc[:1]})
+
+    monkeypatch.setattr(dc, "_leaks", leaks)
+    clean = dc._is_clean(SimpleNamespace(value=None)).func(pd.Series(["x" * 100_000] * 40))
+    assert sum(searched) == 4_000_000 and max(searched) <= 1_200_000
+    assert len(clean) == 40 and (~clean).sum() == len(searched)
