@@ -10,9 +10,9 @@ seen get a share of its remaining mass by the next shorter one.
 All counts cover every training text, and whatever occurs at least ``MIN_COUNT``
 times can become a state or a transition, so the tree grows with the corpus.  No
 machine holds it.  It is exchanged between groups of documents: each group asks
-once for every different word, then for every word after a common context, and
-then for the contexts; the buckets that these fall into add up what all groups
-know, and answer.
+once for every different word, then for every common word after a common context,
+and then for the contexts; the buckets that these fall into add up what all groups
+know, and answer.  The groups themselves stay where they are stored.
 
 Words are runs of anything but ASCII white space, with A-Z lowered; every text
 closes with an end, which counts as a word.  A null text is empty.  Rows that
@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import text_arrays
 from ledgerlens.llm.labelled import fold
-from ledgerlens.llm.storage import documents_of, stored
+from ledgerlens.llm.storage import documents_of, shuffles_released, stored, stored_by
 
+GROUP_BYTES = 1 << 21
 MIN_COUNT = 5
 MAX_CONTEXT = 3
 MIN_GAIN = 0.002
@@ -41,18 +42,20 @@ END = np.uint64(0)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ANSWER = "chunk string, step int, bucket long, first binary, second binary, types long"
 
+_ASKED = "chunk string, bucket long, words binary, counts binary"
+
 _GROUP_SCHEMA = (
     "chunk string, doc_ids array<long>, held_out array<boolean>, ends array<long>, "
-    "tokens binary, words binary, counts binary"
+    "tokens binary, words binary, counts binary, learned long"
 )
 
 
 def _groups(frames):
-    """Documents a few megabytes at a time: each word as its place among the group's different ones."""
+    """Documents about two megabytes at a time: each word as its place among the group's different ones."""
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId()
-    for number, frame in enumerate(text_arrays.small_batches(frames)):
+    for number, frame in enumerate(text_arrays.small_batches(frames, size=GROUP_BYTES)):
         buffer, starts = text_arrays.joined(frame["text"].tolist())
         found = text_arrays.words(buffer, starts)
         ends = found.first[1:] + np.arange(1, len(frame) + 1)
@@ -62,33 +65,23 @@ def _groups(frames):
         counts = np.bincount(tokens[learned], minlength=len(words))
         row = (
             f"{part}-{number}", [None if pd.isna(d) else int(d) for d in frame["doc_id"]], frame["held_out"].tolist(), ends,
-            tokens.astype("<u4").tobytes(), words.astype("<u8").tobytes(), counts.astype("<u4").tobytes(),
+            tokens.astype("<u4").tobytes(), words.astype("<u8").tobytes(), counts.astype("<u4").tobytes(), int(learned.sum()),
         )
-        yield pd.DataFrame([row], columns=["chunk", "doc_ids", "held_out", "ends", "tokens", "words", "counts"])
+        yield pd.DataFrame([row], columns=["chunk", "doc_ids", "held_out", "ends", "tokens", "words", "counts", "learned"])
 
 
-def _dealt(requests: DataFrame, buckets: int, width: int) -> DataFrame:
-    """Cut each group's sorted ``words`` and their ``counts`` (``width`` bytes each) by the bucket of the word."""
+def _dealt(chunk: str, words: np.ndarray, values: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Cut a group's sorted ``words`` and what it knows of each by the bucket of the word."""
     shift = np.uint64(64 - int(buckets - 1).bit_length()) if buckets > 1 else None
-
-    def ask(frames):
-        for frame in frames:
-            for chunk, words, counts in zip(frame["chunk"], frame["words"], frame["counts"], strict=True):
-                hashes = np.frombuffer(words, dtype="<u8")
-                bucket = hashes >> shift if shift is not None else np.zeros(len(hashes), dtype=np.uint64)
-                used, first = np.unique(bucket, return_index=True)
-                cuts = [*first, len(hashes)]
-                yield pd.DataFrame(
-                    {
-                        "chunk": chunk,
-                        "bucket": used.astype(np.int64),
-                        "words": [words[8 * a : 8 * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                        "counts": [counts[width * a : width * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                    }
-                )
-
-    asked = requests.select("chunk", "words", "counts")
-    return asked.mapInPandas(ask, "chunk string, bucket long, words binary, counts binary").groupBy("bucket")
+    bucket = words >> shift if shift is not None else np.zeros(len(words), dtype=np.uint64)
+    used, first = np.unique(bucket, return_index=True)
+    cuts = list(zip(first, [*first[1:], len(words)], strict=True)) if len(words) else []
+    return pd.DataFrame(
+        {
+            "chunk": chunk, "bucket": used.astype(np.int64),
+            "words": [words[a:b].tobytes() for a, b in cuts], "counts": [values[a:b].tobytes() for a, b in cuts],
+        }
+    )
 
 
 def _answers(frame: pd.DataFrame, step: int, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
@@ -102,38 +95,43 @@ def _answers(frame: pd.DataFrame, step: int, first: np.ndarray, second: np.ndarr
     )
 
 
-def word_counts(requests: DataFrame, buckets: int, step: int = 0) -> DataFrame:
+def word_counts(requests: DataFrame, step: int) -> DataFrame:
     """Total training counts of every group's different words (or words after a context), in the groups' own order.
 
-    ``first`` holds the counts, and ``second`` marks each word for one of the groups
-    that know it.  The first row of a bucket says in ``types`` how many different words it has.
+    ``first`` holds the counts, after a context only those that matter, and
+    ``second`` marks each word for one of the groups that know it.  The first row of
+    a bucket says in ``types`` how many different words it has.
     """
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         asked = np.frombuffer(b"".join(frame["words"]), dtype="<u8")
-        words, at, place = np.unique(asked, return_index=True, return_inverse=True)
+        words, place = np.unique(asked, return_inverse=True)
         totals = np.bincount(place, weights=np.frombuffer(b"".join(frame["counts"]), dtype="<u4"), minlength=len(words)).astype("<u8")
-        marked = np.zeros(len(asked), dtype=bool)
-        marked[at] = True
+        if step:
+            totals[totals < MIN_COUNT] = 0
+        one, marked = np.zeros(len(words), dtype=np.int64), np.zeros(len(asked), dtype=bool)
+        one[place] = np.arange(len(asked))
+        marked[one] = True
         return _answers(frame, step, totals[place], marked).assign(types=[int((totals > 0).sum()), *[0] * (len(frame) - 1)])
 
-    return _dealt(requests, buckets, 4).applyInPandas(answer, _ANSWER)
+    return requests.groupBy("bucket").applyInPandas(answer, _ANSWER)
 
 
-def context_states(requests: DataFrame, buckets: int, step: int) -> DataFrame:
-    """For every group's different contexts, how often each occurs (0 unless it is a state) and its back-off factor."""
+def context_states(requests: DataFrame, step: int) -> DataFrame:
+    """For every group's different contexts, the back-off factor (0 unless the context is a state)."""
 
     def answer(frame: pd.DataFrame) -> pd.DataFrame:
         contexts, place = np.unique(np.frombuffer(b"".join(frame["words"]), dtype="<u8"), return_inverse=True)
         sums = np.frombuffer(b"".join(frame["counts"]), dtype="<f8").reshape(-1, 4)
-        total, left, surprise, expected = (np.bincount(place, column, len(contexts)) for column in sums.T)
-        total = np.maximum(total, 1)
+        left, surprise, expected = (np.bincount(place, column, len(contexts)) for column in sums.T[1:])
+        total, told = np.ones(len(contexts)), sums[:, 0] > 0
+        total[place[told]] = sums[told, 0]
         rest, expected_rest = 1 - left / total, np.maximum(1 - expected, 1e-9)
         divergence = (surprise - left * np.log(total)) / total + rest * np.log(rest / expected_rest)
         kept = divergence >= MIN_GAIN + 10 / total
-        return _answers(frame, step, np.where(kept, total, 0)[place], np.where(kept, rest / expected_rest, 0)[place])
+        return _answers(frame, step, np.where(kept, rest / expected_rest, 0)[place], np.empty(0))
 
-    return _dealt(requests, buckets, 32).applyInPandas(answer, _ANSWER)
+    return requests.groupBy("bucket").applyInPandas(answer, _ANSWER)
 
 
 @dataclass
@@ -162,6 +160,19 @@ def _back(values: np.ndarray, by: int) -> np.ndarray:
     return moved
 
 
+def _distinct(hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with the inverse, for hashes that small ``numbers`` tell apart: only different ones are sorted."""
+    if not len(hashes):
+        return hashes, np.zeros(0, dtype=np.int64)
+    one = np.full(int(numbers.max()) + 1, -1, dtype=np.int64)
+    one[numbers] = np.arange(len(numbers))
+    used = np.flatnonzero(one >= 0)
+    found = hashes[one[used]]
+    order = np.argsort(found)
+    one[used[order]] = np.arange(len(used))
+    return found[order], one[numbers]
+
+
 def follow(row, root: Root, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Go through a group's answers up to ``step``, and return what it asks there.
 
@@ -169,61 +180,76 @@ def follow(row, root: Root, step: int) -> tuple[np.ndarray, np.ndarray]:
     words after them and the even step for the contexts.  Past the last step, the
     result is the count of each different word and the probability of every word.
     """
-    replies = {n: (b"", b"") for n in range(step)}
+    if step == 0:
+        return np.frombuffer(row.words, dtype="<u8"), np.frombuffer(row.counts, dtype="<u4")
+    replies = {n: ([], []) for n in range(step)}
     for answer in sorted(row.answers, key=lambda a: (a["step"], a["bucket"])):
-        first, second = replies[answer["step"]]
-        replies[answer["step"]] = first + bytes(answer["first"]), second + bytes(answer["second"])
+        for parts, part in zip(replies[answer["step"]], (answer["first"], answer["second"]), strict=True):
+            parts.append(bytes(part))
+    first, second = ([b"".join(replies[n][i]) for n in range(step)] for i in range(2))
     tokens, ends = np.frombuffer(row.tokens, dtype="<u4"), np.asarray(row.ends)
     words, begins = np.frombuffer(row.words, dtype="<u8")[tokens], _positions(ends)
     learned = np.repeat(~np.asarray(row.held_out, dtype=bool), np.diff(ends, prepend=0))
-    counts = np.frombuffer(replies[0][0], dtype="<u8").astype(float)
-    chance, common = root.chance(counts)[tokens], (counts >= MIN_COUNT)[tokens]
+    counts = np.frombuffer(first[0], dtype="<u8").astype(float)
+    chance, seen, number = root.chance(counts)[tokens], counts[tokens], tokens
     is_state, context = np.ones(len(words), dtype=bool), np.zeros(len(words), dtype=np.uint64)
     for length in range(1, MAX_CONTEXT + 1):
         context = text_arrays.mix(context * _FACTOR + _back(words, length))
-        # Only where the words before, as many as the context has, are common together.
-        at = np.flatnonzero((begins >= length) & _back(common, 1))
-        pairs, one, pair = np.unique(text_arrays.mix(context[at] * _FACTOR + words[at]), return_index=True, return_inverse=True)
+        # A context occurs as often as its words do together, since a text never stops without its end.
+        total = np.where(begins >= length, _back(seen, 1), 0)
+        # Words are no more common together than any of them, so rare parts needn't be asked for.
+        wanted = (total >= MIN_COUNT) & (seen >= MIN_COUNT)
+        # A context is a state only if its shorter suffix is one.
+        open_context = (total >= MIN_COUNT) & is_state
+        at = np.flatnonzero(wanted & is_state if length == MAX_CONTEXT else wanted)
+        pairs, pair = np.unique(text_arrays.mix(context[at] * _FACTOR + words[at]), return_inverse=True)
         if step == 2 * length - 1:
             return pairs, np.bincount(pair, learned[at], len(pairs)).astype("<u4")
-        seen, marked = (np.frombuffer(r, dtype=t) for r, t in zip(replies[2 * length - 1], ("<u8", bool), strict=True))
-        contexts, owner = np.unique(context[at], return_inverse=True)
+        n = np.frombuffer(first[2 * length - 1], dtype="<u8").astype(float)
+        here = np.flatnonzero(open_context)
+        # The words before were numbered together as the last length's pairs.
+        contexts, owner = _distinct(context[here], _back(number, 1)[here])
         if step == 2 * length:
             # Each transition enters the sums of its context once, through the group that it is marked for.
-            mine = marked & (seen >= MIN_COUNT)
-            left, expected, own = seen[mine] - DISCOUNT, chance[at[one[mine]]], owner[one[mine]]
-            sums = [(owner, learned[at]), (own, left), (own, left * np.log(left / expected)), (own, expected)]
-            return contexts, np.stack([np.bincount(who, what, len(contexts)) for who, what in sums], axis=1)
-        total, backoff = (np.frombuffer(r, dtype="<f8")[owner] for r in replies[2 * length])
-        n = seen[pair]
-        # A context is a state only if its shorter suffix is one.
-        known = is_state[at] & (total > 0)
-        given = np.where(n >= MIN_COUNT, (n - DISCOUNT) / np.maximum(total, 1), backoff * chance[at])
-        chance[at] = np.where(known, given, chance[at])
-        is_state, common = np.zeros_like(is_state), np.zeros_like(common)
-        is_state[at], common[at] = known, n >= MIN_COUNT
+            one = np.zeros(len(pairs), dtype=np.int64)
+            one[pair] = at
+            mine = np.frombuffer(second[2 * length - 1], dtype=bool) & (n > 0) & is_state[one]
+            place, left = one[mine], n[mine] - DISCOUNT
+            own, expected = np.searchsorted(contexts, context[place]), chance[place]
+            sums = np.stack([np.bincount(own, what, len(contexts)) for what in (left, left, left * np.log(left / expected), expected)], axis=1)
+            sums[own, 0] = total[place]
+            return contexts, sums
+        backoff = np.frombuffer(first[2 * length], dtype="<f8")[owner]
+        seen, number = np.zeros(len(words)), np.zeros(len(words), dtype=np.int64)
+        seen[at], number[at] = n[pair], pair
+        known, follows = backoff > 0, seen[here]
+        given = np.where(follows > 0, (follows - DISCOUNT) / total[here], backoff * chance[here])
+        chance[here] = np.where(known, given, chance[here])
+        is_state = np.zeros_like(is_state)
+        is_state[here] = known
     return counts, chance
 
 
-def _with_answers(groups: DataFrame, answers: list[DataFrame]) -> DataFrame:
-    told = reduce(DataFrame.unionAll, answers).groupBy("chunk")
-    return groups.drop("counts").join(told.agg(F.collect_list(F.struct("step", "bucket", "first", "second")).alias("answers")), "chunk")
+def _with_answers(groups: DataFrame, answers: list[DataFrame], parts: int) -> DataFrame:
+    # The marks serve the next step only.
+    marks = F.when(F.col("step") == len(answers) - 1, F.col("second")).otherwise(F.lit(b"")).alias("second")
+    told = reduce(DataFrame.unionAll, answers).select("chunk", F.struct("step", "bucket", "first", marks).alias("answer"))
+    told = told.repartition(parts, "chunk").groupBy("chunk").agg(F.collect_list("answer").alias("answers"))
+    return groups.drop("counts", "learned").join(told, "chunk")
 
 
-def grow(groups: DataFrame, answers: list[DataFrame], root: Root, buckets: int) -> list[DataFrame]:
-    """Exchange transitions and contexts of each length in turn; returns all answers."""
-    for step in range(1, 2 * MAX_CONTEXT + 1):
+def exchange(groups: DataFrame, answers: list[DataFrame], root: Root | None, buckets: int, parts: int) -> DataFrame:
+    """What all groups know together of what each asks after ``answers``; see ``follow``."""
+    step = len(answers)
 
-        def ask(frames, step=step):
-            for frame in frames:
-                for row in frame.itertuples(index=False):
-                    keys, values = follow(row, root, step)
-                    yield pd.DataFrame({"chunk": [row.chunk], "words": [keys.tobytes()], "counts": [values.tobytes()]})
+    def ask(frames):
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                yield _dealt(row.chunk, *follow(row, root, step), buckets)
 
-        requests = _with_answers(groups, answers).mapInPandas(ask, "chunk string, words binary, counts binary")
-        exchange = word_counts if step % 2 else context_states
-        answers = [*answers, stored(exchange(requests, buckets, step), "tree-answers")]
-    return answers
+    asking = _with_answers(groups, answers, parts) if answers else groups.select("chunk", "words", "counts")
+    requests = asking.mapInPandas(ask, _ASKED)
+    return stored(context_states(requests, step) if step and step % 2 == 0 else word_counts(requests, step), "tree-answers")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -234,18 +260,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     with 0.1 added to each count) and ``score`` (the tree's log10 probability).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
-    groups = stored(texts.mapInPandas(_groups, _GROUP_SCHEMA), "word-groups")
-
-    def learned(frames):
-        for frame in frames:
-            yield pd.DataFrame({"n": [int(np.frombuffer(c, dtype="<u4").sum()) for c in frame["counts"]], "docs": frame["ends"].map(len)})
-
-    size = groups.select("counts", "ends").mapInPandas(learned, "n long, docs long").agg(F.sum("n"), F.sum("docs")).first()
-    total, n_docs = size[0] or 0, size[1] or 0
-    buckets = 1 << max(0, (n_docs // 2000).bit_length())
-    counted = stored(word_counts(groups, buckets), "word-counts")
-    root = Root(total, counted.agg(F.sum("types")).first()[0] or 0)
-    answers = grow(groups, [counted], root, buckets)
+    # About two groups for each task, however many there are.
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (2 * GROUP_BYTES)
+    with shuffles_released(docs.sparkSession):
+        groups = stored_by(texts.mapInPandas(_groups, _GROUP_SCHEMA), "word-groups", "chunk", parts)
+        total, n_docs = (n or 0 for n in groups.agg(F.sum("learned"), F.sum(F.size("ends"))).first())
+        buckets = 1 << max(0, (n_docs // 4000).bit_length())
+        answers = [exchange(groups, [], None, buckets, parts)]
+        root = Root(total, answers[0].agg(F.sum("types")).first()[0] or 0)
+        while len(answers) <= 2 * MAX_CONTEXT:
+            answers.append(exchange(groups, answers, root, buckets, parts))
 
     def score(frames):
         smoothing = root.train_tokens + 0.1 * (root.types + 1)
@@ -267,7 +291,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     }
                 )
 
-    return _with_answers(groups, answers).mapInPandas(
+    return _with_answers(groups, answers, parts).mapInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -4,12 +4,14 @@ import itertools
 import re
 from collections import Counter
 from math import log, log10
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import suffix_tree as st
+from ledgerlens.llm.storage import RELEASE_SHUFFLES, shuffles_released, stored_by
 
 
 def tokens_of(text):
@@ -102,6 +104,30 @@ def test_rare_contexts_count_in_large_corpora_too(make_docs):
     assert row["score"] > log10(6 / 500_000) + 2 * log10(0.85)
 
 
+def test_groups_ask_only_for_words_whose_parts_are_common():
+    words, ends = np.arange(1, 101, dtype="<u8"), [100]
+    counts = np.where(np.arange(100) < 10, 9, 1).astype("<u8")
+    answer = {"step": 0, "bucket": 0, "first": counts.tobytes(), "second": b""}
+    row = SimpleNamespace(
+        answers=[answer], tokens=np.arange(100, dtype="<u4").tobytes(), words=words.tobytes(), ends=ends, held_out=[False]
+    )
+    # Of 99 pairs of neighbours, nine have two common words.
+    assert len(st.follow(row, st.Root(180, 100), 1)[0]) == 9
+
+
+def test_groups_stay_in_place_and_shuffles_are_released(spark):
+    numbers = spark.range(50).select("id", F.col("id").cast("string").alias("chunk"))
+    kept = stored_by(numbers, "test-groups", "chunk", 3)
+    joined = kept.join(numbers.drop("id").repartition(3, "chunk").hint("merge"), "chunk")
+    assert joined.count() == 50
+    # Only the other side is shuffled.
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    with shuffles_released(spark):
+        assert spark.conf.get(RELEASE_SHUFFLES) == "true"
+    assert spark.conf.get(RELEASE_SHUFFLES) == before
+
+
 def test_held_out_texts_are_likelier_than_by_single_words(spark, medium_dir):
     rows = st.document_scores(spark, medium_dir).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
