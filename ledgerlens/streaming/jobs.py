@@ -6,20 +6,21 @@ restart resumes without loss or double counting, and is run here with an
 ``availableNow`` trigger: process everything that has landed, then stop.
 
 Results that are revised as late rows arrive (per user-day activity, hourly
-counts) are written by ``foreachBatch`` as versioned updates: every
-micro-batch appends the keys it changed, tagged with its batch id, into a
-folder of its own attempt.  Readers keep the latest version of each key, so a
-micro-batch replayed after a failure writes the same rows again and nothing
-is counted twice, and no file is ever deleted.  ``compact_versioned_updates``
-writes a snapshot of the latest versions so that readers skip the older
-folders.
+counts) are kept as additive updates: ``foreachBatch`` sums up each
+micro-batch's own rows per key and appends the sums, tagged with the batch id,
+into a folder of its own attempt.  Readers add up the updates of each key,
+from one attempt per batch, so a micro-batch replayed after a failure is not
+counted twice, and no file is ever deleted.  No key is kept in memory between
+micro-batches, so a batch costs what its rows cost, however long the stream
+has run.  ``compact_versioned_updates`` writes the sums so far as a snapshot, so that
+readers skip the older folders.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import MONEY_SUM, exact_mean, hour_start, utc_hour, utc_instant, zero_money_sum
@@ -39,12 +40,13 @@ UPDATE_ATTEMPT_PREFIX = "run-"
 SNAPSHOT_ATTEMPT_PREFIX = "snapshot-"
 
 
-def _write_versioned_updates(out_dir: str):
-    """A foreachBatch writer appending the batch's changed keys under batch id and attempt."""
+def _write_updates(out_dir: str, keys: list[str], **sums: Column):
+    """A foreachBatch writer appending the batch's sums per key under batch id and attempt."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{UPDATE_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
+        updates = batch.groupBy(*keys).agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+        updates.write.mode("errorifexists").parquet(f"{out_dir}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -63,33 +65,34 @@ def _live_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     return updates.filter((F.col("batch_id") > through) | ((F.col("batch_id") == through) & is_snapshot))
 
 
-def _latest_versions(spark: SparkSession, out_dir: str, keys: list[str], keep_version: bool = False) -> DataFrame:
-    """The last written version of every key (NULL keys form their own groups)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.col("attempt").desc())
-    latest = _live_versions(spark, out_dir).withColumn("_rank", F.row_number().over(newest))
-    latest = latest.filter(F.col("_rank") == 1).drop("_rank")
-    return latest if keep_version else latest.drop("batch_id", "attempt")
+def _summed_updates(live: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of every key (NULL keys form their own groups) over one attempt of each batch."""
+    attempts = live.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    sums = [field for field in live.schema if field.name not in {*keys, "batch_id", "attempt"}]
+    return (
+        live.join(F.broadcast(attempts), ["batch_id", "attempt"])
+        .groupBy(*keys)
+        .agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums])
+    )
 
 
 def compact_versioned_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
-    """Write the latest version of every key as a snapshot at the newest batch id; returns that id.
+    """Write the sums of every key as a snapshot at the newest batch id; returns that id.
 
     Readers then start from the snapshot and the batches after it.  Earlier
     folders stay where they are (nothing is deleted); a retention policy on
     the storage can expire them.
     """
-    latest = _latest_versions(spark, out_dir, keys, keep_version=True)
-    through = latest.agg(F.max("batch_id")).first()[0]
+    live = _live_versions(spark, out_dir)
+    through = live.agg(F.max("batch_id")).first()[0]
     if through is None:
         return None
     attempt = f"{SNAPSHOT_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
-    latest.drop("batch_id", "attempt").write.mode("errorifexists").parquet(
-        f"{out_dir}/batch_id={through}/attempt={attempt}"
-    )
+    _summed_updates(live, keys).write.mode("errorifexists").parquet(f"{out_dir}/batch_id={through}/attempt={attempt}")
     return int(through)
 
 
-ACTIVITY_STATE_KEYS = ["user_id", "activity_date", "side"]
+ACTIVITY_STATE_KEYS = ["user_id", "activity_date", "side", "event_type"]
 HOURLY_STATE_KEYS = ["window_start", "event_type", "user_id"]
 
 
@@ -144,21 +147,16 @@ def stream_hourly_event_counts(
 ) -> DataFrame:
     """Count app events per hour and event type, counting late rows in their own hour.
 
-    The stream keeps, per (hour, event type, user), the number of events;
-    each micro-batch writes the keys it changed.  Every late row updates its
-    own hour; with no lateness limit nothing is dropped.  The hourly counts
-    and distinct users are then one aggregation over the latest versions.
+    Each micro-batch adds its number of events per (hour, event type, user).
+    Every late row counts in its own hour; with no lateness limit nothing is
+    dropped.  The hourly counts and distinct users come from the summed updates.
     """
     raw = _read_stream(spark, source_dir, APP_EVENTS_SCHEMA, files_per_trigger)
     staged = staging.stg_app_events(raw).filter(F.col("created_at").isNotNull())
-    hour = hour_start(F.col("created_at"))
-    counts = staged.groupBy(hour.alias("window_start"), "event_type", "user_id").agg(
-        F.count(F.lit(1)).alias("n_events")
-    )
+    events = staged.select(hour_start(F.col("created_at")).alias("window_start"), "event_type", "user_id")
     query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_versioned_updates(updates_dir))
+        events.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_write_updates(updates_dir, HOURLY_STATE_KEYS, n_events=F.lit(1)))
         .trigger(availableNow=True)
         .start()
     )
@@ -167,8 +165,8 @@ def stream_hourly_event_counts(
 
 
 def hourly_counts_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    latest = _latest_versions(spark, updates_dir, HOURLY_STATE_KEYS)
-    hourly = latest.groupBy("window_start", "event_type").agg(
+    per_user = _summed_updates(_live_versions(spark, updates_dir), HOURLY_STATE_KEYS)
+    hourly = per_user.groupBy("window_start", "event_type").agg(
         F.sum("n_events").cast("long").alias("n_events"), F.count("user_id").cast("long").alias("n_users")
     )
     start = F.col("window_start").cast("timestamp_ntz")
@@ -194,25 +192,19 @@ def stream_user_activity(
 ) -> DataFrame:
     """Maintain the per user-day activity table from the event and transaction streams.
 
-    Both streams are staged, unioned into one shape and aggregated per
-    (user, day, side) as the batch model does, with the distinct event types
-    kept as a set (a handful per user-day).  No row is dropped for lateness.
+    Both streams are staged and unioned into one shape as in the batch model.
+    Each micro-batch adds its sums per (user, day, side) and event type, of
+    which a user-day has a handful.  No row is dropped for lateness.
     """
     events = staging.stg_app_events(_read_stream(spark, events_dir, APP_EVENTS_SCHEMA, files_per_trigger))
     transactions = staging.stg_transactions(
         _read_stream(spark, transactions_dir, TRANSACTIONS_SCHEMA, files_per_trigger)
     )
     inputs = activity_inputs(events, transactions)
-    state = inputs.groupBy("user_id", "activity_date", "side").agg(
-        F.sum("is_event").cast("long").alias("n_events"),
-        F.collect_set("event_type").alias("event_types"),
-        F.sum(1 - F.col("is_event")).cast("long").alias("n_transactions"),
-        F.sum("amount").alias("total_amount"),
-    )
+    sums = {"n_events": F.col("is_event"), "n_transactions": 1 - F.col("is_event"), "total_amount": F.col("amount")}
     query = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_write_versioned_updates(updates_dir))
+        inputs.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_write_updates(updates_dir, ACTIVITY_STATE_KEYS, **sums))
         .trigger(availableNow=True)
         .start()
     )
@@ -221,12 +213,18 @@ def stream_user_activity(
 
 
 def user_activity_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    latest = _latest_versions(spark, updates_dir, ACTIVITY_STATE_KEYS)
-    return latest.select(
+    per_type = _summed_updates(_live_versions(spark, updates_dir), ACTIVITY_STATE_KEYS)
+    activity = per_type.groupBy("user_id", "activity_date", "side").agg(
+        F.sum("n_events").cast("long").alias("n_events"),
+        F.count("event_type").cast("long").alias("unique_event_types"),
+        F.sum("n_transactions").cast("long").alias("n_transactions"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+    return activity.select(
         "user_id",
         "activity_date",
         "n_events",
-        F.size("event_types").cast("long").alias("unique_event_types"),
+        "unique_event_types",
         "n_transactions",
         F.coalesce(F.col("total_amount").cast(MONEY_SUM), zero_money_sum()).alias("total_amount"),
         F.coalesce(exact_mean("total_amount", "n_transactions"), F.lit(0.0)).alias("avg_transaction_amount"),

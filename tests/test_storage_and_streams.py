@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import time
 
@@ -126,6 +127,18 @@ def test_streamed_activity_equals_batch_and_survives_restart(spark, small_dir, r
     assert _rows(again) == _rows(batch)
 
 
+def test_streamed_activity_counts_a_repeated_batch_once_and_keeps_no_state(spark, small_dir, tmp_path):
+    events = _land(spark, small_dir, "app_events", f"{tmp_path}/landing")
+    tx = _land(spark, small_dir, "bank_transactions", f"{tmp_path}/landing")
+    updates = tmp_path / "updates"
+    streams.stream_user_activity(spark, events, tx, str(updates), f"{tmp_path}/checkpoint", files_per_trigger=1)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    for attempt in (updates / "batch_id=1").glob("attempt=*"):
+        shutil.copytree(attempt, attempt.with_name("attempt=run-0"))
+    batch = BankModels(load_raw_tables_from(spark, small_dir)).int_user_activity
+    assert _rows(streams.user_activity_from_updates(spark, str(updates))) == _rows(batch)
+
+
 def test_streamed_dedup_and_hourly_counts(spark, small_dir, root):
     tx = _land(spark, small_dir, "bank_transactions", f"{root}/landing2")
     out = f"{root}/stream-dedup"
